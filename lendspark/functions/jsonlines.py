@@ -16,6 +16,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's functions to Python workers by value, so executors need
@@ -45,7 +46,13 @@ def classify_line(text: str | None) -> tuple[str | None, str | None]:
     return None, key
 
 
-@pandas_udf("struct<reason:string,message_key:string>")
+CHECK_TYPE = T.StructType([
+    T.StructField("reason", T.StringType()),
+    T.StructField("message_key", T.StringType()),
+])
+
+
+@pandas_udf(CHECK_TYPE)
 def _classify(lines: pd.Series) -> pd.DataFrame:
     out = [classify_line(t) for t in lines]
     return pd.DataFrame(out, columns=["reason", "message_key"])

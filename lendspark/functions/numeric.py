@@ -12,3 +12,33 @@ def round_half_up(c, places: int) -> Column:
 def rate(numerator, denominator, places: int = 4) -> Column:
     """numerator / denominator rounded to `places`; NULL when the denominator is 0 or NULL."""
     return F.round(F.try_divide(numerator.cast("double"), denominator.cast("double")), places)
+
+
+# Exact type for sums and means that are rounded for reporting: nine decimals
+# hold any double written with a few decimals; Spark adds such decimals on
+# 64-bit integers while they fit, so the exact path stays fast.
+EXACT_DECIMAL = "decimal(28,9)"
+
+
+def _exact(agg, c, places: int, divisor: int = 1) -> Column:
+    """Aggregate in exact decimal arithmetic, rounded half up; non-finite inputs keep double semantics."""
+    c = F.col(c) if isinstance(c, str) else c
+    d = c.cast("double")
+    non_finite = F.sum(F.when(F.isnan(d) | (F.abs(d) == float("inf")), 1).otherwise(0)) > 0
+    exact_value = agg(c.try_cast(EXACT_DECIMAL))
+    double_value = agg(d)
+    if divisor != 1:
+        exact_value = exact_value / F.lit(divisor)
+        double_value = double_value / F.lit(float(divisor))
+    exact = F.round(exact_value, places).cast("double")
+    return F.when(non_finite, F.round(double_value, places)).otherwise(exact)
+
+
+def exact_sum(c, places: int = 2, divisor: int = 1) -> Column:
+    """Sum (divided by `divisor`) rounded half away from zero, independent of row order."""
+    return _exact(F.sum, c, places, divisor)
+
+
+def exact_avg(c, places: int = 2) -> Column:
+    """Mean rounded half away from zero, independent of the order rows are added in."""
+    return _exact(F.avg, c, places)

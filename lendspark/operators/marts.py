@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.numeric import rate
+from lendspark.functions.numeric import exact_avg, exact_sum, rate
 
 
 def _measures() -> dict[str, Column]:
@@ -19,12 +19,12 @@ def _measures() -> dict[str, Column]:
         "approved_count": F.sum("is_approved").cast("bigint"),
         "rejected_count": F.sum("is_rejected").cast("bigint"),
         "manual_review_count": F.sum("is_manual_review").cast("bigint"),
-        "requested_amount_total": F.round(F.sum("requested_amount"), 2),
-        "approved_amount_total": F.round(F.sum("approved_amount"), 2),
-        "avg_requested_amount": F.round(F.avg("requested_amount"), 2),
-        "avg_approved_amount": F.round(F.avg("approved_amount"), 2),
-        "avg_credit_score": F.round(F.avg("credit_score"), 2),
-        "avg_processing_time_sec": F.round(F.avg("processing_time_sec"), 2),
+        "requested_amount_total": exact_sum("requested_amount"),
+        "approved_amount_total": exact_sum("approved_amount"),
+        "avg_requested_amount": exact_avg("requested_amount"),
+        "avg_approved_amount": exact_avg("approved_amount"),
+        "avg_credit_score": exact_avg("credit_score"),
+        "avg_processing_time_sec": exact_avg("processing_time_sec"),
     }
 
 
@@ -97,7 +97,7 @@ def review_workload_by_day(clean: DataFrame) -> DataFrame:
     reviewed = F.col("employee_review_flag") == F.lit(True)
     return clean.groupBy("event_date").agg(
         F.count(F.when(reviewed, 1)).alias("reviewed_count"),
-        F.round(F.coalesce(F.sum(F.when(reviewed, F.col("processing_time_sec"))), F.lit(0.0)) / 3600.0, 2)
+        F.coalesce(exact_sum(F.when(reviewed, F.col("processing_time_sec")), divisor=3600), F.lit(0.0))
         .alias("review_hours"),
         F.sum("is_manual_review").cast("bigint").alias("manual_review_count"),
     )
