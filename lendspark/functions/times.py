@@ -26,12 +26,16 @@ def is_strict_local_time(c) -> Column:
 
 
 def strict_local_time(c) -> Column:
-    """Timestamp of a strict local time text, taken as UTC; NULL when it does not parse."""
+    """Timestamp of a strict local time text, taken as UTC; NULL when it does not parse.
+
+    The shape check rejects every lenient form Spark's string-to-timestamp
+    cast would accept; what passes is cast with an explicit `Z` zone, which
+    validates the calendar (no 30 February, no hour 24) and ignores the
+    session time zone. The cast is Spark's built-in parser, cheaper per row
+    than a pattern-based parse.
+    """
     c = _col(c)
-    return F.when(
-        c.rlike(LOCAL_TIME_SHAPE),
-        F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
-    )
+    return F.when(c.rlike(LOCAL_TIME_SHAPE), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def strict_local_date(c) -> Column:

@@ -108,6 +108,26 @@ def flatten_loan_events(messages: DataFrame, processed_at: Column | None = None,
     return explode_documents(parsed_messages(messages, iso_format), processed_at).select(*FLAT_EVENT_COLUMNS)
 
 
+def parse_for_strict_split(messages: DataFrame) -> DataFrame:
+    """Non-blank messages with their strict parse and a malformed flag."""
+    decoded = drop_blank_payloads(decode_messages(messages))
+    parsed = decoded.select("*", parse_event(F.col("raw_json"), strict=True).alias("event"))
+    return parsed.withColumn(
+        "_malformed", F.col("event").isNull() | F.col("event")[CORRUPT_COLUMN].isNotNull())
+
+
+def split_parsed(parsed: DataFrame, processed_at: Column | None = None,
+                 iso_format: str = ISO_ZONED_FORMAT) -> tuple[DataFrame, DataFrame]:
+    """(flat rows of well-formed messages, quarantine rows) from `parse_for_strict_split`."""
+    good = parsed.where(~F.col("_malformed")).select(
+        *message_fields(iso_format), F.col("event")["documents"].alias("documents"),
+        "kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
+    flat = explode_documents(good, processed_at).select(*FLAT_EVENT_COLUMNS)
+    quarantine = parsed.where(F.col("_malformed")).select(
+        "kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "raw_json")
+    return flat, quarantine
+
+
 def flatten_loan_events_strict(messages: DataFrame, processed_at: Column | None = None,
                                iso_format: str = ISO_ZONED_FORMAT) -> tuple[DataFrame, DataFrame]:
     """(flat rows of well-formed messages, quarantine of malformed messages).
@@ -116,17 +136,7 @@ def flatten_loan_events_strict(messages: DataFrame, processed_at: Column | None
     field holds a value of the wrong type. The quarantine keeps topic,
     partition, offset and the raw text.
     """
-    decoded = drop_blank_payloads(decode_messages(messages))
-    parsed = decoded.select("*", parse_event(F.col("raw_json"), strict=True).alias("event"))
-    malformed = F.col("event").isNull() | F.col("event")[CORRUPT_COLUMN].isNotNull()
-    tagged = parsed.withColumn("_malformed", malformed)
-    good = tagged.where(~F.col("_malformed")).select(
-        *message_fields(iso_format), F.col("event")["documents"].alias("documents"),
-        "kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
-    flat = explode_documents(good, processed_at).select(*FLAT_EVENT_COLUMNS)
-    quarantine = tagged.where(F.col("_malformed")).select(
-        "kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "raw_json")
-    return flat, quarantine
+    return split_parsed(parse_for_strict_split(messages), processed_at, iso_format)
 
 
 def message_replays(messages: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lendspark.operators import calls as call_ops
 from lendspark.operators import marts
 from lendspark.operators.applications import clean_applications, split_quarantine
-from lendspark.operators.events import flatten_loan_events, flatten_loan_events_strict, offset_range
+from lendspark.operators.events import flatten_loan_events, offset_range
 from lendspark.operators.lines import payload_stats, publishable_messages
 from lendspark.operators.quality import key_violations
 from lendspark.schemas import CALL_COLUMNS, CALL_SCHEMA, CLEAN_SCHEMA
@@ -119,11 +119,21 @@ def run_call_upsert(spark: SparkSession, updates: DataFrame, table_path: str, re
 
 
 def run_strict_flatten(messages: DataFrame, output: str) -> tuple[str, str]:
-    """Flatten well-formed messages and quarantine malformed ones; return both folder paths."""
-    flat, quarantine = flatten_loan_events_strict(messages)
-    flat_path, quarantine_path = f"{output}/flat", f"{output}/quarantine"
-    write_parquet(flat, flat_path)
-    write_parquet(quarantine, quarantine_path)
+    """Flatten well-formed messages and quarantine malformed ones; return both folder paths.
+
+    Both outputs come from one parse: the decoded, parsed messages are
+    persisted (spilling to disk as needed) for the two writes, then released.
+    """
+    from pyspark import StorageLevel
+    from lendspark.operators.events import parse_for_strict_split, split_parsed
+    parsed = parse_for_strict_split(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        flat, quarantine = split_parsed(parsed)
+        flat_path, quarantine_path = f"{output}/flat", f"{output}/quarantine"
+        write_parquet(flat, flat_path)
+        write_parquet(quarantine, quarantine_path)
+    finally:
+        parsed.unpersist()
     return flat_path, quarantine_path
 
 
