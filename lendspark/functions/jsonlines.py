@@ -52,12 +52,17 @@ CHECK_TYPE = T.StructType([
 ])
 
 
-@pandas_udf(CHECK_TYPE)
-def _classify(lines: pd.Series) -> pd.DataFrame:
+def _classify_batch(lines: pd.Series) -> pd.DataFrame:
     out = [classify_line(t) for t in lines]
     return pd.DataFrame(out, columns=["reason", "message_key"])
 
 
+# Marked non-deterministic so the optimizer evaluates it once per line and
+# lets both the filter and the projection read that one result, instead of
+# copying the call into each.
+_classify = pandas_udf(_classify_batch, CHECK_TYPE).asNondeterministic()
+
+
 def line_check(line: Column) -> Column:
     """Struct of (reason, message_key) for a line column."""
     return _classify(line)

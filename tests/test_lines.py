@@ -45,3 +45,32 @@ def test_publish_rejects_whole_files(spark):
 def test_payload_stats_empty(spark):
     stats = ops.payload_stats(ops.keyed_messages(lines_df(spark, ["[1]"]))).first()
     assert (stats.messages_count, stats.payload_bytes, stats.payload_mib) == (0, 0, 0.0)
+
+
+def test_lines_reports_match_python_at_scale(spark):
+    """Brute force over collected lines with Python's json module."""
+    import json
+
+    from lendspark.sources.tables import read_table
+    from tests.conftest import sf_dir
+    table = read_table(spark, sf_dir("sf0.01"), "loan_event_lines")
+    expected_bad, expected_msgs = set(), set()
+    for r in table.collect():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if text == "":
+            continue
+        try:
+            value = json.loads(text)
+        except ValueError:
+            expected_bad.add((r.file_name, r.line_number, "not_json"))
+            continue
+        if not isinstance(value, dict):
+            expected_bad.add((r.file_name, r.line_number, "not_object"))
+        elif value.get("application_id") is not None and not isinstance(value["application_id"], str):
+            expected_bad.add((r.file_name, r.line_number, "bad_key"))
+        else:
+            expected_msgs.add((r.file_name, r.line_number, value.get("application_id"), len(text.encode("utf-8"))))
+    got_bad = {(r.file_name, r.line_number, r.reason) for r in ops.invalid_json_lines(table).collect()}
+    got_msgs = {(r.file_name, r.line_number, r.message_key, r.payload_bytes)
+                for r in ops.keyed_messages(table).collect()}
+    assert got_bad == expected_bad and got_msgs == expected_msgs

@@ -1,5 +1,7 @@
 """Each report with reference SQL returns the same multiset of rows as DuckDB at sf0.01."""
 
+import os
+
 import pytest
 
 from lendspark.plans import applications, calls, events, reference_sql, reference_sql_names
@@ -16,9 +18,15 @@ for module in (applications, calls, events):
 RUN_TIME_COLUMNS = {"processed_at"}
 
 
+ODD_DIR = sf_dir("odd")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, name):
-    tables = sf_dir("sf0.01")
+def test_matches_reference_sql(spark, name, folder):
+    tables = sf_dir(folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     df = REPORTS[name](spark, tables)
     cols, expected = duck_rows(tables, reference_sql(name))
     assert df.columns == cols
