@@ -22,7 +22,7 @@ from lendspark.operators import calls as call_ops
 from lendspark.operators import marts
 from lendspark.operators.applications import clean_applications, split_quarantine
 from lendspark.operators.events import flatten_loan_events, offset_range
-from lendspark.operators.lines import payload_stats, publishable_messages
+from lendspark.operators.lines import payload_stats
 from lendspark.operators.quality import key_violations
 from lendspark.schemas import CALL_COLUMNS, CALL_SCHEMA, CLEAN_SCHEMA
 from lendspark.sources import keyed_table
@@ -149,18 +149,34 @@ class PublishResult:
     stats: DataFrame
 
 
+# Rejected files whose names may be broadcast to every task.
+MAX_BROADCAST_FILES = 100_000
+
+
 def run_publish(spark: SparkSession, lines: DataFrame, outbox: str | None = None, report_dir: str | None = None,
-                kafka: dict[str, str] | None = None, topic: str = "loan-events") -> PublishResult:
+                kafka: dict[str, str] | None = None, topic: str = "loan-events",
+                max_broadcast_files: int = MAX_BROADCAST_FILES) -> PublishResult:
     """Validate every line first; publish the files with no invalid line; report the rest.
 
+    Each line is checked once: the checked lines are persisted (spilling to
+    disk as needed) for the report, the rejected-file list and the publish.
+    The rejected files are counted and broadcast to the anti join when their
+    number is within `max_broadcast_files`; beyond that the join shuffles.
     Messages go to Kafka when `kafka` options are given, else to a Parquet
-    outbox in the Kafka record layout. The validated messages are
-    checkpointed so the publish, the report and the stats reuse one check.
+    outbox in the Kafka record layout.
     """
+    from pyspark import StorageLevel
+
+    from lendspark.operators.lines import invalid_of, kept_lines, messages_of
     from lendspark.sources.topics import publish, publish_to_archive
-    messages, invalid = publishable_messages(lines)
-    messages = messages.checkpoint()
-    invalid = invalid.checkpoint()
+    checked = kept_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        invalid = invalid_of(checked).checkpoint()
+        bad_files = invalid.select("file_name").distinct().checkpoint()
+        side = F.broadcast(bad_files) if bad_files.count() <= max_broadcast_files else bad_files
+        messages = messages_of(checked).join(side, "file_name", "left_anti").checkpoint()
+    finally:
+        checked.unpersist()
     if kafka:
         publish(messages, kafka, topic)
     elif outbox:
@@ -179,20 +195,6 @@ def run_export(spark: SparkSession, source: str, target: str, schema) -> DataFra
     return export_summary(spark, target)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files with their file name and 1-based line number.
-
-    The line number needs the file's order: rows are numbered within each
-    file by their position in the scan, one shuffle by file name.
-    """
-    from pyspark.sql import Window
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_pos"))
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_number"), "line")
-
-
 def main(argv: list[str] | None = None) -> None:
     from lendspark.session import build_session
     from lendspark.sources.topics import kafka_options, read_topic
@@ -236,6 +238,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "publish":
         opts = kafka_options(args.bootstrap_servers, args.username, args.password,
                              truststore=args.ssl_truststore)
+        from lendspark.sources.text import read_lines
         result = run_publish(spark, read_lines(spark, args.input), report_dir=args.report,
                              kafka=opts, topic=args.topic)
         result.stats.show(truncate=False)

@@ -74,3 +74,17 @@ def test_lines_reports_match_python_at_scale(spark):
     got_msgs = {(r.file_name, r.line_number, r.message_key, r.payload_bytes)
                 for r in ops.keyed_messages(table).collect()}
     assert got_bad == expected_bad and got_msgs == expected_msgs
+
+
+def test_read_lines_numbers_lines_across_splits(spark, tmp_path):
+    from lendspark.sources.text import read_lines
+    for n in range(3):
+        (tmp_path / f"f{n}.jsonl").write_text("\n".join(f"{n}:{i + 1}" for i in range(500)) + "\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for limit in (0, 100):
+            rows = read_lines(spark, str(tmp_path), max_broadcast_splits=limit).collect()
+            assert len(rows) == 1500
+            assert all(r.line == f"{r.file_name[-7]}:{r.line_number}" for r in rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
