@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.plans._inputs import cleaned, table
+from lendspark.plans._inputs import cleaned
 from lendspark.schemas import CLEAN_SCHEMA, FLAT_EVENT_SCHEMA
 from lendspark.session import use_utc, work_dir
 from lendspark.sources.parquet import read_committed_parts, read_date_range, write_partitioned
