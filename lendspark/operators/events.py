@@ -234,3 +234,41 @@ def offset_range(messages: DataFrame, ranges: dict[int, tuple[int, int]] | tuple
     for part, (start, end) in ranges.items():
         cond = cond | ((F.col("partition") == part) & (F.col("offset") >= start) & (F.col("offset") < end))
     return messages.where(cond)
+
+
+def event_risk_level_mismatches(parsed: DataFrame) -> DataFrame:
+    """Messages whose scoring risk level differs, as exact text, from the band of their score.
+
+    Message grain (documents not split); re-sent messages are listed each time.
+    """
+    from lendspark.functions.status import risk_band
+    return (parsed.where(F.col("scoring_score").isNotNull() & F.col("scoring_risk_level").isNotNull())
+            .select("kafka_partition", "kafka_offset", "application_id", "scoring_score", "scoring_risk_level",
+                    risk_band("scoring_score").alias("expected_risk_level"))
+            .where(F.col("scoring_risk_level") != F.col("expected_risk_level")))
+
+
+def document_verification(parsed: DataFrame) -> DataFrame:
+    """Per application, the document statuses of its most recently received message.
+
+    The latest message is chosen as in `latest_per_application` (one
+    map-side-merged `max_by`); its document list is then counted with array
+    functions, so documents are never exploded or shuffled.
+    """
+    keyed = parsed.where(F.col("application_id").isNotNull())
+    latest = keyed.groupBy("application_id").agg(
+        F.max_by(F.struct("documents_count", "documents"), recency_key()).alias("_latest"))
+    docs = F.col("_latest")["documents"]
+
+    def with_status(status):
+        return F.coalesce(F.size(F.filter(docs, lambda d: d["status"] == status)), F.lit(0)).cast("int")
+
+    counted = latest.select(
+        "application_id",
+        F.col("_latest")["documents_count"].alias("documents_count"),
+        with_status("verified").alias("verified_documents"),
+        with_status("pending").alias("pending_documents"),
+        with_status("rejected").alias("rejected_documents"))
+    return counted.withColumn(
+        "all_verified",
+        (F.col("documents_count") > 0) & (F.col("verified_documents") == F.col("documents_count")))

@@ -78,3 +78,13 @@ def loan_events_offset_backfill(spark: SparkSession, tables_dir: str) -> DataFra
     out = work_dir(spark, "offset-backfill")
     run_offset_backfill(table(spark, tables_dir, "loan_messages"), BACKFILL_OFFSETS, out)
     return spark.read.parquet(out)
+
+
+def event_risk_level_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan-event messages whose scoring risk level disagrees with the band of their score."""
+    return ops.event_risk_level_mismatches(message_rows(spark, tables_dir))
+
+
+def document_verification_by_application(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document statuses of each application's latest event and whether all are verified."""
+    return ops.document_verification(message_rows(spark, tables_dir))

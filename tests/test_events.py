@@ -113,3 +113,25 @@ def test_offset_range(spark):
     m = messages(spark, [event()] * 5, partition=0).unionByName(messages(spark, [event()] * 5, partition=1))
     assert ops.offset_range(m, (1, 3)).count() == 4
     assert ops.offset_range(m, {1: (0, 5)}).count() == 5
+
+
+def test_document_verification_uses_latest_message(spark):
+    t0 = dt.datetime(2026, 5, 2, 12, 0, 0)
+    old = [{"type": "passport", "status": "verified"}]
+    new = [{"type": "passport", "status": "verified"}, {"type": "bank_statement", "status": "pending"},
+           {"type": "utility_bill", "status": None}]
+    m = (messages(spark, [event("loan_1", documents=old)], 0, 0, t0 - dt.timedelta(hours=1))
+         .unionByName(messages(spark, [event("loan_1", documents=new), event("loan_2", documents=old),
+                                       event("loan_3", documents=[])], 0, 1, t0)))
+    got = {r.application_id: (r.documents_count, r.verified_documents, r.pending_documents,
+                              r.rejected_documents, r.all_verified)
+           for r in ops.document_verification(ops.parsed_messages(m)).collect()}
+    assert got == {"loan_1": (3, 1, 1, 0, False), "loan_2": (1, 1, 0, 0, True), "loan_3": (0, 0, 0, 0, False)}
+
+
+def test_event_risk_level_mismatches(spark):
+    values = [event(scoring={"score": 700, "risk_level": "medium"}), event(scoring={"score": 700, "risk_level": "low"}),
+              event(scoring={"score": None, "risk_level": "low"}), event(scoring={"score": 500, "risk_level": "High"})]
+    got = [(r.kafka_offset, r.expected_risk_level) for r in ops.event_risk_level_mismatches(
+        ops.parsed_messages(messages(spark, values))).collect()]
+    assert got == [(1, "medium"), (3, "high")]
