@@ -14,31 +14,49 @@ def rate(numerator, denominator, places: int = 4) -> Column:
     return F.round(F.try_divide(numerator.cast("double"), denominator.cast("double")), places)
 
 
-# Exact type for sums and means that are rounded for reporting: nine decimals
-# hold any double written with a few decimals; Spark adds such decimals on
-# 64-bit integers while they fit, so the exact path stays fast.
-EXACT_DECIMAL = "decimal(28,9)"
-
-
-def _exact(agg, c, places: int, divisor: int = 1) -> Column:
-    """Aggregate in exact decimal arithmetic, rounded half up; non-finite inputs keep double semantics."""
-    c = F.col(c) if isinstance(c, str) else c
-    d = c.cast("double")
-    non_finite = F.sum(F.when(F.isnan(d) | (F.abs(d) == float("inf")), 1).otherwise(0)) > 0
-    exact_value = agg(c.try_cast(EXACT_DECIMAL))
-    double_value = agg(d)
-    if divisor != 1:
-        exact_value = exact_value / F.lit(divisor)
-        double_value = double_value / F.lit(float(divisor))
-    exact = F.round(exact_value, places).cast("double")
-    return F.when(non_finite, F.round(double_value, places)).otherwise(exact)
+# Exact sums and means for reporting. Each finite value is split into its
+# whole part and its fraction in millionths, and both are summed as 64-bit
+# integers: integer addition does not depend on the order rows arrive in, so
+# the result is the same however the rows are split across tasks, and it runs
+# at the speed of a plain numeric sum. The parts are combined in decimal once
+# per group. Values are taken to 6 decimal places; an integer sum that would
+# overflow stops the query instead of wrapping.
+MICROS = 1_000_000
+OVERFLOW_MESSAGE = "exact sum overflowed 64-bit integer parts"
+
+
+def _exact_parts(c):
+    d = (F.col(c) if isinstance(c, str) else c).cast("double")
+    finite = ~(F.isnan(d) | (F.abs(d) == float("inf")))
+    whole = F.when(finite, F.floor(d))
+    # The fraction is in [0, 1), so adding one half and truncating rounds it
+    # half up in plain double arithmetic.
+    fraction = F.when(finite, ((d - F.floor(d)) * MICROS + 0.5).cast("bigint"))
+    return d, finite, whole, fraction
+
+
+def _exact(c, places: int, mean: bool, divisor: int = 1) -> Column:
+    d, finite, whole, fraction = _exact_parts(c)
+    whole_sum, fraction_sum = F.try_sum(whole), F.try_sum(fraction)
+    n = F.count(F.when(finite, 1))
+    overflow = (n > 0) & (whole_sum.isNull() | fraction_sum.isNull())
+    micros = (whole_sum.cast("decimal(38,0)") * F.lit(MICROS).cast("decimal(7,0)")
+              + fraction_sum.cast("decimal(38,0)"))
+    scale = F.lit(MICROS * divisor).cast("decimal(20,0)")
+    denominator = n.cast("decimal(20,0)") * scale if mean else scale
+    exact = F.round(micros / denominator, places).cast("double")
+    double_value = (F.avg(d) if mean else F.sum(d)) / F.lit(float(divisor))
+    any_non_finite = F.count(F.when(d.isNotNull() & ~finite, 1)) > 0
+    return (F.when(any_non_finite, F.round(double_value, places))
+            .when(overflow, F.raise_error(F.lit(OVERFLOW_MESSAGE)).cast("double"))
+            .otherwise(exact))
 
 
 def exact_sum(c, places: int = 2, divisor: int = 1) -> Column:
     """Sum (divided by `divisor`) rounded half away from zero, independent of row order."""
-    return _exact(F.sum, c, places, divisor)
+    return _exact(c, places, mean=False, divisor=divisor)
 
 
 def exact_avg(c, places: int = 2) -> Column:
-    """Mean rounded half away from zero, independent of the order rows are added in."""
-    return _exact(F.avg, c, places)
+    """Mean of the non-NULL values rounded half away from zero, independent of row order."""
+    return _exact(c, places, mean=True)

@@ -151,3 +151,14 @@ def test_rolling_window_uses_calendar_days(spark):
     rows = marts.rolling_approval_rate(ops.clean_applications(raw)).collect()
     assert [(r.applications_7d, r.approved_7d) for r in rows] == [(1, 1), (2, 1), (2, 0), (1, 0)]
     assert rows[1]["rolling_approval_rate"] == 0.5
+
+
+def test_exact_sums_of_negative_and_fractional_values(spark):
+    from lendspark.functions.numeric import exact_avg, exact_sum
+    df = spark.createDataFrame([(-1.25,), (0.005,), (2.0,), (None,), (1e9 + 0.1,)], "x double")
+    row = df.agg(exact_sum("x").alias("s"), exact_avg("x").alias("a"), exact_sum("x", 4, 3600).alias("h")).first()
+    assert row.s == 1000000000.86  # 1e9 + 0.855 rounds half up
+    assert row.a == 250000000.21  # 1000000000.855 / 4 = 250000000.21375
+    assert row.h == 277777.7780
+    nan = spark.createDataFrame([(1.0,), (float("nan"),)], "x double").agg(exact_avg("x").alias("a")).first()
+    assert nan.a != nan.a
