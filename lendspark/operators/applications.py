@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.status import RECOGNIZED_DECISIONS, decision_flags, risk_band
-from lendspark.functions.times import strict_local_date, strict_local_month, strict_local_time
+from lendspark.functions.times import strict_local_time, utc_date
 from lendspark.schemas import APPLICATION_COLUMNS, CLEAN_COLUMNS
 
 # Measures that count as zero when missing (NaN is kept as NaN).
@@ -16,17 +16,20 @@ ZERO_FILLED_MEASURES = ("requested_amount", "approved_amount", "processing_time_
 def clean_applications(raw: DataFrame) -> DataFrame:
     """Add parsed time, day, month and 0/1 decision flags; fill missing measures with 0.0.
 
-    One narrow projection: no row is dropped, trimmed or deduplicated, so it
-    runs inside the scan's stage with no shuffle.
+    Narrow projections only: no row is dropped, trimmed or deduplicated, so it
+    runs inside the scan's stage with no shuffle. The time is parsed once in
+    its own projection (the optimizer keeps a non-trivial expression that is
+    used several times in one place), and day and month derive from it.
     """
-    ts = strict_local_time("event_time")
+    with_time = raw.select(*APPLICATION_COLUMNS, strict_local_time("event_time").alias("event_timestamp"))
+    ts = F.col("event_timestamp")
     filled = {m: F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in ZERO_FILLED_MEASURES}
     flags = decision_flags("decision_status")
-    return raw.select(
+    return with_time.select(
         *[filled.get(c, F.col(c)) for c in APPLICATION_COLUMNS],
-        ts.alias("event_timestamp"),
-        strict_local_date("event_time").alias("event_date"),
-        strict_local_month("event_time").alias("event_month"),
+        ts,
+        utc_date(ts).alias("event_date"),
+        F.when(ts.isNotNull(), F.substring("event_time", 1, 7)).alias("event_month"),
         *[flags[name].alias(name) for name in ("is_approved", "is_rejected", "is_manual_review")],
     )
 
