@@ -39,23 +39,25 @@ def drop_blank_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("raw_json").rlike(NON_BLANK))
 
 
-def parse_event(raw: Column, strict: bool = False) -> Column:
-    """Parse a payload against the event shape.
+def with_event(decoded: DataFrame) -> DataFrame:
+    """Add `event`, the payload `raw_json` parsed against the event shape.
 
     Spark's JSON reader returns partial results: a field of the wrong type is
     NULL alone. Text that is not one complete JSON object (truncated, a
-    scalar, an array) gives NULL for every field: the parse is gated on
-    `json_object_keys`, which is NULL unless the whole value is an object.
-    Without the gate a truncated object would keep the fields read before the
-    cut, and only when the optimizer has not pruned the schema. With
-    `strict`, the struct also carries `_corrupt_record`, set to the raw text
-    when a field had the wrong type.
+    scalar, an array) must give NULL for every field, but a truncated object
+    would keep the fields read before the cut (and only when the optimizer
+    has not pruned the schema). The reader marks every message it could not
+    parse cleanly in `event._corrupt_record`; only those few are checked with
+    `json_object_keys`, which is NULL unless the whole value is an object, and
+    they keep their partial fields only when it is. The parse runs in its own
+    projection, so it happens once per message even though the JSON reader
+    runs outside whole-stage code generation.
     """
-    whole_object = F.json_object_keys(raw).isNotNull()
-    if not strict:
-        return F.when(whole_object, F.from_json(raw, EVENT_SCHEMA))
     schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    return F.when(whole_object, F.from_json(raw, schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))
+    parsed = decoded.select(
+        "*", F.from_json(F.col("raw_json"), schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("_parsed"))
+    complete = F.col("_parsed")[CORRUPT_COLUMN].isNull() | F.json_object_keys(F.col("raw_json")).isNotNull()
+    return parsed.select(*decoded.columns, F.when(complete, F.col("_parsed")).alias("event"))
 
 
 def message_fields(iso_format: str = ISO_ZONED_FORMAT) -> list[Column]:
@@ -78,8 +80,7 @@ def message_fields(iso_format: str = ISO_ZONED_FORMAT) -> list[Column]:
 
 def parsed_messages(messages: DataFrame, iso_format: str = ISO_ZONED_FORMAT) -> DataFrame:
     """One row per non-blank message: event fields plus kafka_* metadata and the parsed documents."""
-    decoded = drop_blank_payloads(decode_messages(messages))
-    parsed = decoded.select("*", parse_event(F.col("raw_json")).alias("event"))
+    parsed = with_event(drop_blank_payloads(decode_messages(messages)))
     return parsed.select(*message_fields(iso_format), F.col("event")["documents"].alias("documents"),
                          "kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
 
@@ -110,8 +111,7 @@ def flatten_loan_events(messages: DataFrame, processed_at: Column | None = None,
 
 def parse_for_strict_split(messages: DataFrame) -> DataFrame:
     """Non-blank messages with their strict parse and a malformed flag."""
-    decoded = drop_blank_payloads(decode_messages(messages))
-    parsed = decoded.select("*", parse_event(F.col("raw_json"), strict=True).alias("event"))
+    parsed = with_event(drop_blank_payloads(decode_messages(messages)))
     return parsed.withColumn(
         "_malformed", F.col("event").isNull() | F.col("event")[CORRUPT_COLUMN].isNotNull())
 
@@ -146,9 +146,9 @@ def message_replays(messages: DataFrame) -> DataFrame:
     equal (id, payload) pairs map-side, so a hot re-sent id shrinks to its
     few distinct payloads before the shuffle by id.
     """
-    text = F.col("value").cast("string")
-    keyed = (messages.where(text.rlike(NON_BLANK))
-             .select(parse_event(text)["application_id"].alias("application_id"), "timestamp", "value")
+    decoded = messages.select("value", "timestamp", F.col("value").cast("string").alias("raw_json"))
+    keyed = (with_event(drop_blank_payloads(decoded))
+             .select(F.col("event")["application_id"].alias("application_id"), "timestamp", "value")
              .where(F.col("application_id").isNotNull()))
     return (keyed.groupBy("application_id").agg(
         F.count(F.lit(1)).alias("messages_count"),
