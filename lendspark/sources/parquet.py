@@ -17,20 +17,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-# Tasks that share one partition value; a hot value (say a third of all rows)
-# is spread over this many writers instead of one.
-WRITERS_PER_PARTITION = 8
-
-
-def cluster_for_write(df: DataFrame, partition_by: list[str],
-                      writers_per_partition: int = WRITERS_PER_PARTITION) -> DataFrame:
-    """Shuffle rows so each task holds few partition values, each value over several tasks.
-
-    The spread key is a hash of the whole row: deterministic, so a retried
-    task gets the same rows.
+def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by partition value for a partitioned write, with bounded task sizes.
+
+    The `rebalance` hint asks adaptive execution for a shuffle by the
+    partition columns whose output partitions are sized to
+    `spark.sql.adaptive.advisoryPartitionSizeInBytes`: a hot value (say a third
+    of all rows) is split over as many writers as its size needs, and small
+    values are packed together, so each task writes few, well-sized files.
     """
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_by], spread)
+    return df.hint("rebalance", *partition_by)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
