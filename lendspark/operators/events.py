@@ -109,11 +109,25 @@ def flatten_loan_events(messages: DataFrame, processed_at: Column | None = None,
     return explode_documents(parsed_messages(messages, iso_format), processed_at).select(*FLAT_EVENT_COLUMNS)
 
 
+# Names of the event's text fields (top level, customer, scoring, documents).
+TEXT_FIELDS = ["application_id", "customer_id", "region", "risk_level", "type", "status",
+               "decision_status", "submitted_at"]
+# A text field whose value starts like a number, boolean, list or object. Spark's
+# JSON reader keeps such a value as its text, so it is found on the raw payload.
+NON_TEXT_VALUE = r'"(' + "|".join(TEXT_FIELDS) + r')"[ \t\r\n]*:[ \t\r\n]*[-0-9tf\[{]'
+
+
 def parse_for_strict_split(messages: DataFrame) -> DataFrame:
-    """Non-blank messages with their strict parse and a malformed flag."""
+    """Non-blank messages with their parse and a malformed flag.
+
+    Malformed: not one JSON object, a field the reader could not convert
+    (`_corrupt_record`), or a text field holding a non-text value.
+    """
     parsed = with_event(drop_blank_payloads(decode_messages(messages)))
     return parsed.withColumn(
-        "_malformed", F.col("event").isNull() | F.col("event")[CORRUPT_COLUMN].isNotNull())
+        "_malformed",
+        F.col("event").isNull() | F.col("event")[CORRUPT_COLUMN].isNotNull()
+        | F.col("raw_json").rlike(NON_TEXT_VALUE))
 
 
 def split_parsed(parsed: DataFrame, processed_at: Column | None = None,

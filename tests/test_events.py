@@ -75,10 +75,13 @@ def test_charts_count_applications_once(spark):
 
 
 def test_strict_flatten_splits_every_message_once(spark):
-    values = [event(), event(loan={"amount": "x", "term_months": 1}), "42", "{bad", "  ", None, "{}"]
+    values = [event(), event(loan={"amount": "x", "term_months": 1}), "42", "{bad", "  ", None, "{}",
+              event(application_id=5), event(customer={"customer_id": "c", "region": True}),
+              event(documents=[{"type": ["passport"], "status": "verified"}]), event(notes='"type": 5'),
+              event(customer=None, documents=None)]
     flat, quarantine = ops.flatten_loan_events_strict(messages(spark, values))
-    assert sorted(r.kafka_offset for r in flat.collect()) == [0, 6]
-    assert sorted(r.kafka_offset for r in quarantine.collect()) == [1, 2, 3]
+    assert sorted(r.kafka_offset for r in flat.collect()) == [0, 6, 10, 11]
+    assert sorted(r.kafka_offset for r in quarantine.collect()) == [1, 2, 3, 7, 8, 9]
 
 
 def test_latest_event_prefers_time_then_partition_then_offset(spark):
