@@ -87,3 +87,21 @@ def upsert(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str
                 .unionByName(tagged.where(F.col(key).isNull()))
                 .select(*columns, F.when(F.col("_incoming") == 1, "updates").otherwise("records").alias("source")))
     return merged, rejected
+
+
+def load_catalog_table(spark: SparkSession, rows: DataFrame, table_name: str, key: str,
+                       schema: T.StructType, location: str | None = None) -> DataFrame:
+    """Create a Parquet catalog table if absent and insert `rows` when the key check is clean.
+
+    The check covers the table's current rows and the incoming ones; the
+    violations are returned (empty when the rows were inserted) and nothing is
+    written when there are any.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({columns}) USING parquet{where}")
+    existing = spark.table(table_name)
+    violations = cross_key_violations(existing, rows, key).checkpoint()
+    if violations.isEmpty():
+        rows.select(*schema.fieldNames()).write.insertInto(table_name)
+    return violations

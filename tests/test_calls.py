@@ -120,3 +120,14 @@ def test_load_job_fails_on_violations_and_loads_clean_rows(spark, tmp_path):
     from lendspark.sources.csv import read_csv_export
     back = read_csv_export(spark, snap, CALL_SCHEMA)
     assert back.exceptAll(good).count() == 0 and good.exceptAll(back).count() == 0
+
+
+def test_catalog_table_load(spark, tmp_path):
+    name = "calls_loaded_in_test"
+    location = str(tmp_path / "catalog_calls")
+    first = calls(spark, {"call_id": "a"}, {"call_id": "b"})
+    assert keyed_table.load_catalog_table(spark, first, name, "call_id", CALL_SCHEMA, location).count() == 0
+    again = keyed_table.load_catalog_table(spark, calls(spark, {"call_id": "b"}), name, "call_id", CALL_SCHEMA)
+    assert [(r.call_id, r.existing_rows, r.incoming_rows) for r in again.collect()] == [("b", 1, 1)]
+    assert spark.table(name).count() == 2
+    spark.sql(f"DROP TABLE {name}")
