@@ -49,13 +49,17 @@ def with_event(decoded: DataFrame) -> DataFrame:
     has not pruned the schema). The reader marks every message it could not
     parse cleanly in `event._corrupt_record`; only those few are checked with
     `json_object_keys`, which is NULL unless the whole value is an object, and
-    they keep their partial fields only when it is. The parse runs in its own
-    projection, so it happens once per message even though the JSON reader
-    runs outside whole-stage code generation.
+    they keep their partial fields only when it is.
+
+    The parse is the costly step, so it must run once per message. It is
+    produced by a one-element `inline` generator: the optimizer does not push
+    a filter on generated columns below the generator, so a later filter on
+    an event field (say `submitted_at IS NOT NULL`) cannot copy the parse into
+    the scan's filter and run it twice.
     """
     schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = decoded.select(
-        "*", F.from_json(F.col("raw_json"), schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("_parsed"))
+    parse = F.from_json(F.col("raw_json"), schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    parsed = decoded.select("*", F.inline(F.array(F.struct(parse.alias("_parsed")))))
     complete = F.col("_parsed")[CORRUPT_COLUMN].isNull() | F.json_object_keys(F.col("raw_json")).isNotNull()
     return parsed.select(*decoded.columns, F.when(complete, F.col("_parsed")).alias("event"))
 
