@@ -25,6 +25,7 @@ from lendspark.operators.events import flatten_loan_events, offset_range
 from lendspark.operators.lines import payload_stats
 from lendspark.operators.quality import key_violations
 from lendspark.schemas import CALL_COLUMNS, CALL_SCHEMA, CLEAN_SCHEMA
+from lendspark.session import shared_dir
 from lendspark.sources import keyed_table
 from lendspark.sources.csv import read_applications_csv, read_csv, write_csv
 from lendspark.sources.parquet import read_committed_parts, write_parquet
@@ -81,6 +82,7 @@ def run_call_load(spark: SparkSession, rows: DataFrame, table_path: str, snapsho
     With any NULL or repeated call_id across the table and the new rows,
     nothing is written; `fail` raises `KeyViolation` in that case.
     """
+    shared_dir(spark)
     existing = keyed_table.read_or_empty(spark, table_path, CALL_SCHEMA)
     both = existing.select(*CALL_COLUMNS).unionByName(rows.select(*CALL_COLUMNS))
     violations = key_violations(both, "call_id").checkpoint()
@@ -109,6 +111,7 @@ def run_call_upsert(spark: SparkSession, updates: DataFrame, table_path: str, re
     table is replaced, so the overwrite does not read the files it deletes.
     Returns the table path.
     """
+    shared_dir(spark)
     existing = spark.read.schema(CALL_SCHEMA).parquet(table_path)
     merged, rejected = keyed_table.upsert(existing, updates, "call_id", CALL_COLUMNS)
     merged = merged.checkpoint()
@@ -169,6 +172,7 @@ def run_publish(spark: SparkSession, lines: DataFrame, outbox: str | None = None
 
     from lendspark.operators.lines import invalid_of, kept_lines, messages_of
     from lendspark.sources.topics import publish, publish_to_archive
+    shared_dir(spark)
     checked = kept_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         invalid = invalid_of(checked).checkpoint()

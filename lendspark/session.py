@@ -36,7 +36,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder named by spark.checkpoint.dir.
+    """The cluster-shared folder named by spark.checkpoint.dir, also used by `DataFrame.checkpoint()`.
 
     On a local master with no setting, a fresh temporary folder is registered
     as the checkpoint folder; on a cluster the setting is required, since a

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from lendspark.session import shared_dir
+
 
 class KeyViolation(RuntimeError):
     """Raised when a load would leave a NULL or repeated key in the table."""
@@ -48,6 +50,7 @@ def checked_append(spark: SparkSession, incoming: DataFrame, path: str, key: str
     Returns the violations, materialized once. When there are any, nothing is
     written and `KeyViolation` is raised by `require_clean`.
     """
+    shared_dir(spark)
     existing = read_or_empty(spark, path, schema)
     violations = cross_key_violations(existing, incoming, key).checkpoint()
     if violations.isEmpty():
@@ -100,6 +103,7 @@ def load_catalog_table(spark: SparkSession, rows: DataFrame, table_name: str, ke
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({columns}) USING parquet{where}")
+    shared_dir(spark)
     existing = spark.table(table_name)
     violations = cross_key_violations(existing, rows, key).checkpoint()
     if violations.isEmpty():

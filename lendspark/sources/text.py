@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendspark.session import shared_dir
+
 # Splits whose line offsets may be broadcast to every task (one small row each).
 MAX_BROADCAST_SPLITS = 200_000
 
@@ -21,6 +23,7 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_splits: int = MAX_B
     `max_broadcast_splits`, otherwise by a shuffle join whose partitions are
     bounded by split size. No file is ever gathered into one task.
     """
+    shared_dir(spark)
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
