@@ -118,3 +118,67 @@ def test_partitioned_write_and_overwrite(spark, tmp_path):
     assert after.where("event_date = '2026-05-03'").count() == 1
     assert after.where("event_date = '2026-05-01'").count() == 2
     assert after.where("event_date is null").count() == 1
+
+
+def brute_force_csv_row(line: str) -> tuple:
+    """One application row by the ingest rules, written out by hand."""
+    import re
+    cells, cell, quoted, i = [], [], False, 0
+    while i < len(line):
+        ch = line[i]
+        if quoted:
+            if ch == '"' and i + 1 < len(line) and line[i + 1] == '"':
+                cell.append('"')
+                i += 1
+            elif ch == '"':
+                quoted = False
+            else:
+                cell.append(ch)
+        elif ch == '"' and not cell:
+            quoted = True
+        elif ch == ",":
+            cells.append("".join(cell))
+            cell = []
+        else:
+            cell.append(ch)
+        i += 1
+    cells.append("".join(cell))
+    cells = (cells + [""] * 14)[:14]
+
+    def integer(t):
+        return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) and -2**31 <= int(t) < 2**31 else None
+
+    def double(t):
+        ok = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t)
+        return float(t) if ok else None
+
+    def boolean(t):
+        return {"true": True, "false": False}.get(t.lower())
+
+    kinds = "ssssSdiissdsbd"
+    out = []
+    for kind, t in zip(kinds, cells):
+        if t == "":
+            out.append(None)
+        elif kind in "sS":
+            out.append(t)
+        else:
+            out.append({"d": double, "i": integer, "b": boolean}[kind](t))
+    return tuple(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_ingest_matches_brute_force(spark, folder):
+    from lendspark.sources.tables import read_table
+    from tests.conftest import sf_dir
+    if not os.path.isdir(sf_dir(folder)):
+        pytest.skip(f"no {folder} tables")
+    table = read_table(spark, sf_dir(folder), "application_csv")
+    expected = []
+    for r in table.collect():
+        text = r.line[:-1] if r.line.endswith("\r") else r.line
+        if r.line_number > 1 and text != "":
+            expected.append(brute_force_csv_row(text))
+    got = [tuple(r) for r in parse_csv_lines(table).collect()]
+    from tests.compare import diff_multisets
+    assert not diff_multisets(got, expected)
