@@ -24,11 +24,13 @@ def call_time_range(calls: DataFrame) -> DataFrame:
 
 
 def calls_by_region(calls: DataFrame) -> DataFrame:
+    """Calls per region code (exact text, NULL its own group), largest first."""
     return (calls.groupBy("region_code").agg(F.count(F.lit(1)).alias("calls_count"))
             .orderBy(F.col("calls_count").desc(), F.col("region_code").asc_nulls_first()))
 
 
 def calls_by_status(calls: DataFrame) -> DataFrame:
+    """Calls and unrounded mean duration per call status, largest first."""
     return (calls.groupBy("call_status")
             .agg(F.count(F.lit(1)).alias("calls_count"), F.avg("duration_sec").alias("avg_duration_sec"))
             .orderBy(F.col("calls_count").desc(), F.col("call_status").asc_nulls_first()))
@@ -40,6 +42,7 @@ def preview(df: DataFrame, n: int = 10, order_by: list | None = None) -> DataFra
 
 
 def campaign_response_rates(calls: DataFrame) -> DataFrame:
+    """Calls, answered and interested calls per campaign, with answer and interest rates to 4 places."""
     answered = F.col("call_status") == ANSWERED
     interested = answered & (F.col("client_response") == INTERESTED)
     agg = calls.groupBy("campaign_type").agg(
@@ -61,6 +64,7 @@ def calls_by_day(calls: DataFrame) -> DataFrame:
 
 
 def top_clients_by_calls(calls: DataFrame, n: int = 20) -> DataFrame:
+    """The n clients called most often (ties by id), with their answered calls."""
     counts = (calls.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
         F.count(F.lit(1)).alias("calls_count"),
         F.count(F.when(F.col("call_status") == ANSWERED, 1)).alias("answered_count")))

@@ -17,10 +17,12 @@ def distinct_applications_by(df: DataFrame, key: str, out: str = "applications_c
 
 
 def applications_by_status(clean: DataFrame) -> DataFrame:
+    """Distinct applications per decision status."""
     return distinct_applications_by(clean, "decision_status")
 
 
 def applications_by_day(clean: DataFrame) -> DataFrame:
+    """Distinct applications per event date."""
     return distinct_applications_by(clean, "event_date")
 
 

@@ -202,6 +202,7 @@ def latest_per_application(parsed: DataFrame) -> DataFrame:
 
 
 def latest_event_per_application(messages: DataFrame) -> DataFrame:
+    """Fields of each application's most recently received message."""
     return latest_per_application(parsed_messages(messages))
 
 
@@ -218,6 +219,7 @@ def late_events(parsed: DataFrame, threshold_seconds: int = LATE_THRESHOLD_SECON
 
 
 def late_events_report(messages: DataFrame, threshold_seconds: int = LATE_THRESHOLD_SECONDS) -> DataFrame:
+    """Messages that reached the topic more than the threshold after submission."""
     return late_events(parsed_messages(messages), threshold_seconds)
 
 

@@ -74,48 +74,59 @@ def decision_status_values_profile(spark: SparkSession, tables_dir: str) -> Data
 
 
 def applications_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard chart: distinct applications per decision status."""
     return charts.applications_by_status(cleaned(spark, tables_dir))
 
 
 def applications_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard chart: distinct applications per event date."""
     return charts.applications_by_day(cleaned(spark, tables_dir))
 
 
 def approval_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard chart: mean approval flag times 100 per risk level."""
     return charts.approval_by_risk(cleaned(spark, tables_dir))
 
 
 def avg_amount_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard chart: mean zero-filled requested amount per product type."""
     return charts.avg_amount_by_product(cleaned(spark, tables_dir))
 
 
 def daily_approval_rate_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day rolling rows, approvals and approval rate per dated day."""
     return marts.rolling_approval_rate(cleaned(spark, tables_dir), days=7)
 
 
 def applications_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer rows, distinct applications, approvals, requested total and time span."""
     return customers.applications_by_customer(cleaned(spark, tables_dir))
 
 
 def top_customers_by_requested_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 customers with the largest requested total, ranked."""
     return customers.top_customers_by_requested_amount(table(spark, tables_dir, "applications"), n=100)
 
 
 def review_workload_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed applications, their processing hours and manual-review decisions per date."""
     return marts.review_workload_by_day(cleaned(spark, tables_dir))
 
 
 def approx_distinct_applications_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct applications per event date."""
     return approx.approx_distinct(cleaned(spark, tables_dir), "event_date", "application_id",
                                   "approx_applications")
 
 
 def approx_distinct_customers_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct customers per region code."""
     return approx.approx_distinct(table(spark, tables_dir, "applications"), "region_code", "customer_id",
                                   "approx_customers")
 
 
 def approx_processing_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile processing time per channel."""
     rows = table(spark, tables_dir, "applications").where(
         F.col("processing_time_sec").isNotNull() & ~F.isnan("processing_time_sec"))
     return approx.approx_quantiles(rows, "channel", "processing_time_sec", [0.5, 0.9, 0.99],

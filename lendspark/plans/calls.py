@@ -12,50 +12,62 @@ from lendspark.session import work_dir
 
 
 def call_records_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post-load check: rows in the call table."""
     return ops.row_count(table(spark, tables_dir, "call_records"))
 
 
 def call_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post-load check: smallest and largest call_time as text."""
     return ops.call_time_range(table(spark, tables_dir, "call_records"))
 
 
 def calls_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post-load check: calls per region, largest first."""
     return ops.calls_by_region(table(spark, tables_dir, "call_records"))
 
 
 def calls_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post-load check: calls and mean duration per status, largest first."""
     return ops.calls_by_status(table(spark, tables_dir, "call_records"))
 
 
 def call_records_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post-load check: any ten rows of the call table."""
     return ops.preview(table(spark, tables_dir, "call_records").select(*CALL_COLUMNS), 10)
 
 
 def campaign_response_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer and interest rates per campaign."""
     return ops.campaign_response_rates(table(spark, tables_dir, "call_records"))
 
 
 def calls_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, talk time and follow-ups per call date and status."""
     return ops.calls_by_day(table(spark, tables_dir, "call_records"))
 
 
 def top_clients_by_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 clients called most often, with their answered calls."""
     return ops.top_clients_by_calls(table(spark, tables_dir, "call_records"), 20)
 
 
 def follow_up_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients needing a follow-up: how many records ask for one and the latest time."""
     return ops.follow_up_queue(table(spark, tables_dir, "call_records"))
 
 
 def call_time_format_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call records whose call_time is missing or not a strict zero-padded time."""
     return quality.time_format_violations(table(spark, tables_dir, "call_records"), "call_id", "call_time")
 
 
 def answered_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile talk time of answered calls per campaign."""
     return ops.answered_duration_percentiles(table(spark, tables_dir, "call_records"))
 
 
 def call_records_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct call rows with their number of copies."""
     return quality.exact_duplicates(table(spark, tables_dir, "call_records"), CALL_COLUMNS)
 
 

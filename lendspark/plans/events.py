@@ -26,44 +26,54 @@ def flatten_events_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard chart: distinct loan applications per scoring risk level."""
     return charts.events_by_risk(flat_events(spark, tables_dir))
 
 
 def documents_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard chart: flat rows with an application id per document status."""
     return charts.documents_by_status(flat_events(spark, tables_dir))
 
 
 def documents_by_type_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat rows and distinct applications per document type and status."""
     return charts.documents_by_type_status(flat_events(spark, tables_dir))
 
 
 def event_decisions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct applications and flat rows per UTC submission day and decision status."""
     return charts.event_decisions_by_day(flat_events(spark, tables_dir))
 
 
 def message_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications published in two or more messages, with payload and time spread."""
     return ops.message_replays(table(spark, tables_dir, "loan_messages"))
 
 
 def latest_event_per_application(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state per loan application from its latest message."""
     return ops.latest_per_application(message_rows(spark, tables_dir))
 
 
 def late_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that reached the topic more than 24 hours after submission."""
     return ops.late_events(message_rows(spark, tables_dir))
 
 
 def topic_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: counts, offset range, gaps, time range, NULL values and keys."""
     return ops.topic_offset_summary(table(spark, tables_dir, "loan_messages"))
 
 
 def approx_loan_amount_quantiles_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of the loan amount per scoring risk level, at message grain."""
     rows = message_rows(spark, tables_dir).where(F.col("loan_amount").isNotNull())
     return approx.approx_quantiles(rows, "scoring_risk_level", "loan_amount", [0.25, 0.5, 0.75],
                                    ["q25_amount", "q50_amount", "q75_amount"], "messages_count")
 
 
 def region_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Application rows, event applications and call rows per region code."""
     return region_summary(table(spark, tables_dir, "applications"), flat_events(spark, tables_dir),
                           table(spark, tables_dir, "call_records"))
 

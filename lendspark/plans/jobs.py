@@ -200,6 +200,7 @@ def run_export(spark: SparkSession, source: str, target: str, schema) -> DataFra
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry point for the jobs."""
     from lendspark.session import build_session
     from lendspark.sources.topics import kafka_options, read_topic
     from lendspark.streaming.events import flatten_to_parquet

@@ -10,14 +10,17 @@ from lendspark.session import work_dir
 
 
 def invalid_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event lines that would stop a publish, with the reason."""
     return ops.invalid_json_lines(table(spark, tables_dir, "loan_event_lines"))
 
 
 def keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid non-empty event line as a keyed message with its byte size."""
     return ops.keyed_messages(table(spark, tables_dir, "loan_event_lines"))
 
 
 def payload_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, payload bytes and MiB of the valid event lines."""
     return ops.payload_stats(ops.keyed_messages(table(spark, tables_dir, "loan_event_lines")))
 
 

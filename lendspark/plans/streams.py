@@ -39,12 +39,14 @@ def loan_events_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_late_event_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the late-event alert stream; return the alert sink's rows."""
     output, checkpoint = _folders(spark, "late-alerts")
     stream_jobs.late_alerts_to_parquet(_messages_stream(spark, tables_dir), output, checkpoint)
     return spark.read.parquet(output)
 
 
 def stream_decision_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the hourly decision counts; return the current count per hour and status."""
     output, checkpoint = _folders(spark, "hourly-decisions")
     stream_jobs.decision_counts_hourly(_messages_stream(spark, tables_dir), output, checkpoint)
     return read_changelog(spark, output, ["window_start", "decision_status"]).select(
@@ -52,6 +54,7 @@ def stream_decision_counts_hourly(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_running_totals_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the region totals; return the current totals per region."""
     output, checkpoint = _folders(spark, "region-totals")
     stream_jobs.running_totals_by_region(_messages_stream(spark, tables_dir), output, checkpoint)
     return read_changelog(spark, output, ["region_code"]).select(
@@ -59,24 +62,28 @@ def stream_running_totals_by_region(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stream_document_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the document-status counts; return the current count per status."""
     output, checkpoint = _folders(spark, "document-status")
     stream_jobs.document_status_counts(_messages_stream(spark, tables_dir), output, checkpoint)
     return read_changelog(spark, output, ["document_status"]).select("document_status", "documents_count")
 
 
 def stream_dedup_by_application(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the first-seen stream; return one row per application id."""
     output, checkpoint = _folders(spark, "dedup")
     stream_jobs.dedup_by_application(_messages_stream(spark, tables_dir), output, checkpoint)
     return spark.read.parquet(output)
 
 
 def stream_upsert_latest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the keyed upsert; return the resolved table."""
     output, checkpoint = _folders(spark, "latest-events")
     stream_jobs.upsert_latest_events(_messages_stream(spark, tables_dir), output, checkpoint)
     return stream_jobs.read_latest_events(spark, output)
 
 
 def stream_watermarked_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the watermarked window counts; return the finalized windows."""
     output, checkpoint = _folders(spark, "window-counts")
     stream_jobs.watermarked_window_counts(_messages_stream(spark, tables_dir), output, checkpoint)
     return spark.read.parquet(output)

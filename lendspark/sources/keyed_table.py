@@ -60,6 +60,7 @@ def checked_append(spark: SparkSession, incoming: DataFrame, path: str, key: str
 
 
 def require_clean(violations: DataFrame) -> None:
+    """Raise `KeyViolation` when any violation was found."""
     if not violations.isEmpty():
         raise KeyViolation("key check failed; nothing was written")
 
