@@ -57,10 +57,7 @@ def _classify_batch(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["reason", "message_key"])
 
 
-# Marked non-deterministic so the optimizer evaluates it once per line and
-# lets both the filter and the projection read that one result, instead of
-# copying the call into each.
-_classify = pandas_udf(_classify_batch, CHECK_TYPE).asNondeterministic()
+_classify = pandas_udf(_classify_batch, CHECK_TYPE)
 
 
 def line_check(line: Column) -> Column:
