@@ -107,3 +107,10 @@ def call_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged_path = run_call_upsert(spark, table(spark, tables_dir, "call_updates").select(*CALL_COLUMNS),
                                   path, f"{out}/rejected")
     return spark.read.parquet(merged_path)
+
+
+def call_updates_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per call id with one version in each table: which columns the update changes."""
+    from lendspark.sources.keyed_table import change_report
+    return change_report(table(spark, tables_dir, "call_records"), table(spark, tables_dir, "call_updates"),
+                         "call_id", CALL_COLUMNS)

@@ -110,3 +110,30 @@ def load_catalog_table(spark: SparkSession, rows: DataFrame, table_name: str, ke
     if violations.isEmpty():
         rows.select(*schema.fieldNames()).write.insertInto(table_name)
     return violations
+
+
+def single_versions(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Rows of `df` whose non-NULL key has exactly one distinct row (identical copies count once)."""
+    distinct_rows = df.select(*columns).dropDuplicates(columns)
+    per_key = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"),
+                                             F.first(F.struct(*columns)).alias("_row"))
+    return (per_key.where(F.col(key).isNotNull() & (F.col("_versions") == 1))
+            .select(*[F.col("_row")[c].alias(c) for c in columns]))
+
+
+def change_report(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per key with one version in each input: the columns whose value the incoming row changes.
+
+    Each side is first reduced to one row per unambiguous key, so the join is
+    one-to-one and never pairs up repeated versions. Values compare NULL-safely
+    and exactly.
+    """
+    old = single_versions(existing, key, columns)
+    new = single_versions(incoming, key, columns)
+    value_columns = [c for c in columns if c != key]
+    joined = old.alias("o").join(new.alias("n"), key)
+    changed = F.filter(
+        F.array(*[F.when(~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")), F.lit(c)) for c in value_columns]),
+        lambda x: x.isNotNull())
+    return joined.select(key, changed.alias("changed_columns")).withColumn(
+        "changes_count", F.size("changed_columns"))

@@ -131,3 +131,14 @@ def test_catalog_table_load(spark, tmp_path):
     assert [(r.call_id, r.existing_rows, r.incoming_rows) for r in again.collect()] == [("b", 1, 1)]
     assert spark.table(name).count() == 2
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_change_report_skips_ambiguous_ids(spark):
+    existing = calls(spark, {"call_id": "a", "duration_sec": 1}, {"call_id": "a", "duration_sec": 1},
+                     {"call_id": "b"}, {"call_id": "c"}, {"call_id": "c", "call_status": "missed"},
+                     {"call_id": None})
+    incoming = calls(spark, {"call_id": "a", "duration_sec": 2, "follow_up_required": None}, {"call_id": "b"},
+                     {"call_id": "c"}, {"call_id": None, "duration_sec": 5})
+    got = {r.call_id: (r.changed_columns, r.changes_count)
+           for r in keyed_table.change_report(existing, incoming, "call_id", CALL_COLUMNS).collect()}
+    assert got == {"a": (["duration_sec", "follow_up_required"], 2), "b": ([], 0)}
