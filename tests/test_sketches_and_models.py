@@ -112,3 +112,17 @@ def test_segments_cover_every_customer(spark):
     customers = cleaned(spark, TABLES).where("customer_id is not null").select("customer_id").distinct().count()
     assert seg.count() == customers
     assert seg.select("segment").distinct().count() > 1
+
+
+def test_saved_model_scores_the_same(spark, tmp_path):
+    import datetime as dt
+
+    from lendspark.operators import ml
+    clean = cleaned(spark, TABLES)
+    cutoff = dt.date(2026, 7, 1)
+    path = str(tmp_path / "model")
+    model = ml.train_approval_model(clean, cutoff, path)
+    first = ml.score_approvals(model, clean, cutoff).orderBy("application_id", "approval_probability").collect()
+    again = ml.score_approvals(ml.load_approval_model(path), clean, cutoff).orderBy(
+        "application_id", "approval_probability").collect()
+    assert [tuple(r) for r in first] == [tuple(r) for r in again]
