@@ -88,3 +88,14 @@ def test_read_lines_numbers_lines_across_splits(spark, tmp_path):
             assert all(r.line == f"{r.file_name[-7]}:{r.line_number}" for r in rows)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_publish_job_reports_observed_stats(spark, tmp_path):
+    from lendspark.plans.jobs import run_publish
+    df = lines_df(spark, ['{"application_id": "a"}', "[1]"], "bad.jsonl").unionByName(
+        lines_df(spark, ['{"application_id": "é"}', '{"application_id": "b"}'], "good.jsonl"))
+    result = run_publish(spark, df, outbox=str(tmp_path / "topic"), report_dir=str(tmp_path / "report"))
+    stats = result.stats.first()
+    assert (stats.messages_count, stats.payload_bytes, stats.payload_mib) == (2, 47, 0.0)
+    assert spark.read.parquet(str(tmp_path / "topic")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "report" / "invalid_lines")).count() == 1
