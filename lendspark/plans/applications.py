@@ -65,7 +65,7 @@ def applications_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lendspark.plans.jobs import run_quarantine
     out = work_dir(spark, "applications-quarantine")
     usable_path, quarantine_path = run_quarantine(table(spark, tables_dir, "applications"), out)
-    return spark.read.parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path).select(*APPLICATION_COLUMNS, "reason")
 
 
 def decision_status_values_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lendspark.operators import calls as call_ops
 from lendspark.operators import marts
-from lendspark.operators.applications import clean_applications, split_quarantine
+from lendspark.operators.applications import clean_applications
 from lendspark.operators.events import flatten_loan_events, offset_range
 from lendspark.operators.lines import payload_stats
 from lendspark.operators.quality import key_violations
@@ -51,16 +51,19 @@ def run_batch(spark: SparkSession, input_path: str, output: str) -> DataFrame:
 
 
 def run_quarantine(raw: DataFrame, output: str) -> tuple[str, str]:
-    """Write usable rows and quarantined rows (with reason) to two tables; return their paths.
+    """Write usable rows and quarantined rows (with reason) in one pass; return the two table paths.
 
-    Both outputs are narrow filters of the input (no shuffle); each table is
-    one write job over the scan.
+    Each row is tagged once and the tagged rows are written as one dataset
+    partitioned by outcome, so the input is scanned once and no shuffle is
+    needed: `<output>/outcome=usable` and `<output>/outcome=quarantine` are
+    the two tables (the usable one carries an all-NULL `reason`).
     """
-    usable, quarantined = split_quarantine(raw)
-    usable_path, quarantine_path = f"{output}/usable", f"{output}/quarantine"
-    write_parquet(usable, usable_path)
-    write_parquet(quarantined, quarantine_path)
-    return usable_path, quarantine_path
+    from lendspark.operators.applications import quarantine_reason
+    from lendspark.schemas import APPLICATION_COLUMNS
+    tagged = raw.select(*APPLICATION_COLUMNS, quarantine_reason().alias("reason"))
+    tagged = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "usable").otherwise("quarantine"))
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(output)
+    return f"{output}/outcome=usable", f"{output}/outcome=quarantine"
 
 
 @dataclass
@@ -107,13 +110,14 @@ def run_call_load(spark: SparkSession, rows: DataFrame, table_path: str, snapsho
 def run_call_upsert(spark: SparkSession, updates: DataFrame, table_path: str, rejected_path: str) -> str:
     """Merge a batch into the call table; write ambiguous ids' rows to `rejected_path`.
 
-    The merged rows are checkpointed to the shared checkpoint folder before the
-    table is replaced, so the overwrite does not read the files it deletes.
+    The per-key merge state is checkpointed once and both outputs derive from
+    it; the merged rows are checkpointed to the shared checkpoint folder before
+    the table is replaced, so the overwrite does not read the files it deletes.
     Returns the table path.
     """
     shared_dir(spark)
     existing = spark.read.schema(CALL_SCHEMA).parquet(table_path)
-    merged, rejected = keyed_table.upsert(existing, updates, "call_id", CALL_COLUMNS)
+    merged, rejected = keyed_table.upsert(existing, updates, "call_id", CALL_COLUMNS, materialize=True)
     merged = merged.checkpoint()
     rejected = rejected.checkpoint()
     write_parquet(rejected, rejected_path)

@@ -65,14 +65,17 @@ def require_clean(violations: DataFrame) -> None:
         raise KeyViolation("key check failed; nothing was written")
 
 
-def upsert(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def upsert(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str],
+           materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(merged rows with their source, rejected rows) of merging `incoming` into `existing`.
 
     Identical rows within one input count once. A key is ambiguous when it is
     NULL or has two different rows within one input; all its rows from both
     inputs are rejected. Otherwise the incoming row wins over the existing one.
     Two shuffles: whole-row dedup, then one aggregate per key whose buffers
-    (counts and one max_by row) merge map-side, so hot keys stay cheap.
+    (counts and one max_by row) merge map-side, so hot keys stay cheap. With
+    `materialize`, that per-key state is checkpointed once so the merged and
+    rejected outputs do not each recompute it.
     """
     tagged = (existing.select(*columns, F.lit(0).alias("_incoming"))
               .unionByName(incoming.select(*columns, F.lit(1).alias("_incoming"))))
@@ -82,6 +85,8 @@ def upsert(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str
         F.sum("_incoming").alias("_n_incoming"),
         F.max_by(F.struct(*columns), F.col("_incoming")).alias("_row"),
         F.max("_incoming").alias("_from_incoming"))
+    if materialize:
+        per_key = per_key.checkpoint()
     ambiguous = F.col(key).isNull() | (F.col("_n_existing") > 1) | (F.col("_n_incoming") > 1)
     merged = per_key.where(~ambiguous).select(
         *[F.col("_row")[c].alias(c) for c in columns],

@@ -162,3 +162,12 @@ def test_exact_sums_of_negative_and_fractional_values(spark):
     assert row.h == 277777.7780
     nan = spark.createDataFrame([(1.0,), (float("nan"),)], "x double").agg(exact_avg("x").alias("a")).first()
     assert nan.a != nan.a
+
+
+def test_quarantine_job_writes_both_tables_in_one_pass(spark, tmp_path):
+    from lendspark.plans.jobs import run_quarantine
+    raw = applications(spark, {"application_id": None}, {"event_time": "bad"}, {}, {})
+    usable_path, quarantine_path = run_quarantine(raw, str(tmp_path / "q"))
+    assert spark.read.parquet(usable_path).select(*APPLICATION_COLUMNS).exceptAll(raw).count() == 0
+    assert spark.read.parquet(usable_path).count() == 2
+    assert sorted(r.reason for r in spark.read.parquet(quarantine_path).collect()) == ["bad_time", "missing_id"]
