@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.operators import calls as call_ops
@@ -185,32 +185,20 @@ def run_publish(spark: SparkSession, lines: DataFrame, outbox: str | None = None
         messages = messages_of(checked).join(side, "file_name", "left_anti").checkpoint()
     finally:
         checked.unpersist()
-    if kafka or outbox:
-        # The write itself counts messages and bytes, so the report needs no second pass.
-        observation = Observation("published")
-        observed = messages.observe(observation, F.count(F.lit(1)).alias("messages_count"),
-                                    F.coalesce(F.sum("payload_bytes"), F.lit(0)).cast("bigint").alias("payload_bytes"))
-        if kafka:
-            publish(observed, kafka, topic)
-        else:
-            publish_to_archive(observed, outbox, topic)
-        stats = stats_frame(spark, observation.get)
-    else:
-        stats = payload_stats(messages)
+    if kafka:
+        publish(messages, kafka, topic)
+    elif outbox:
+        publish_to_archive(messages, outbox, topic)
+    # Counted from the checkpointed messages (a small extra pass). DataFrame.observe
+    # would count during the write, but in this Spark version an observation left on
+    # the session breaks later RDD-based jobs (MLlib) with a serialization error.
+    stats = payload_stats(messages)
     if report_dir:
         write_parquet(invalid, f"{report_dir}/invalid_lines")
         write_parquet(stats, f"{report_dir}/stats")
     return PublishResult(messages, invalid, stats)
 
 
-def stats_frame(spark: SparkSession, metrics: dict) -> DataFrame:
-    """One-row publish summary from observed counts, MiB rounded half up to 2 places."""
-    from decimal import ROUND_HALF_UP, Decimal
-    count, size = int(metrics.get("messages_count", 0)), int(metrics.get("payload_bytes", 0))
-    mib = float((Decimal(size) / Decimal(1048576)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-    return spark.createDataFrame([(count, size, mib)], "messages_count bigint, payload_bytes bigint, payload_mib double")
-
-
 def run_export(spark: SparkSession, source: str, target: str, schema) -> DataFrame:
     """Committed Parquet parts of `source` -> CSV dataset at `target`; returns the export summary."""
     from lendspark.sources.csv import export_summary

@@ -90,7 +90,7 @@ def test_read_lines_numbers_lines_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_publish_job_reports_observed_stats(spark, tmp_path):
+def test_publish_job_reports_stats(spark, tmp_path):
     from lendspark.plans.jobs import run_publish
     df = lines_df(spark, ['{"application_id": "a"}', "[1]"], "bad.jsonl").unionByName(
         lines_df(spark, ['{"application_id": "é"}', '{"application_id": "b"}'], "good.jsonl"))
