@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendspark.functions.messages import documents_count, payload_text
+from lendspark.functions.messages import processed_at as processing_time
 from lendspark.functions.times import ISO_ZONED_FORMAT, iso_zoned_time
 from lendspark.schemas import EVENT_SCHEMA, FLAT_EVENT_COLUMNS
 
@@ -27,7 +29,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_timestamp"),
-        F.col("value").cast("string").alias("raw_json"))
+        payload_text("value").alias("raw_json"))
 
 
 def drop_blank_payloads(decoded: DataFrame) -> DataFrame:
@@ -75,8 +77,7 @@ def message_fields(iso_format: str = ISO_ZONED_FORMAT) -> list[Column]:
         e["loan"]["term_months"].alias("loan_term_months"),
         e["scoring"]["score"].alias("scoring_score"),
         e["scoring"]["risk_level"].alias("scoring_risk_level"),
-        # -1 when the list is missing or unreadable, under either ANSI setting.
-        F.coalesce(F.size(e["documents"]), F.lit(-1)).alias("documents_count"),
+        documents_count(e["documents"]).alias("documents_count"),
         e["decision_status"].alias("decision_status"),
         iso_zoned_time(e["submitted_at"], iso_format).alias("submitted_at"),
     ]
@@ -91,7 +92,7 @@ def parsed_messages(messages: DataFrame, iso_format: str = ISO_ZONED_FORMAT) ->
 
 def explode_documents(parsed: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """One row per listed document; one NULL-document row for an empty, NULL or missing list."""
-    stamp = processed_at if processed_at is not None else F.current_timestamp()
+    stamp = processed_at if processed_at is not None else processing_time()
     exploded = parsed.select("*", F.explode_outer("documents").alias("doc"))
     return exploded.select(
         "application_id", "customer_id", "region_code", "loan_amount", "loan_term_months",

@@ -138,3 +138,10 @@ def test_event_risk_level_mismatches(spark):
     got = [(r.kafka_offset, r.expected_risk_level) for r in ops.event_risk_level_mismatches(
         ops.parsed_messages(messages(spark, values))).collect()]
     assert got == [(1, "medium"), (3, "high")]
+
+
+def test_fixed_clock_for_processed_at(spark):
+    from lendspark.functions.messages import processed_at
+    clock = dt.datetime(2026, 5, 3, 0, 0, 0)
+    rows = ops.flatten_loan_events(messages(spark, [event()]), processed_at(clock)).collect()
+    assert [r.processed_at for r in rows] == [clock]
