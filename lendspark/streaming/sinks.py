@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 
 def drain(writer: DataStreamWriter, timeout_sec: float | None = None) -> StreamingQuery:
@@ -24,24 +25,63 @@ def drain(writer: DataStreamWriter, timeout_sec: float | None = None) -> Streami
 
 
 class ChangelogSink:
-    """foreachBatch target: write each micro-batch to `<path>/batch_id=<id>`."""
+    """foreachBatch target: write each micro-batch to `<path>/batch_id=<id>`.
 
-    def __init__(self, path: str, transform=None):
+    With `compact_every` (and the `keys` and `order` the table resolves by),
+    every that many batches the sink replaces the batch's folder with the
+    resolved current rows of all batches so far and records the batch id in
+    `<path>/_snapshots`. Readers then start from the latest snapshot, so a read
+    costs one snapshot plus the batches after it. Earlier folders are left in
+    place. A compaction builds only on snapshots older than its own batch, so
+    replaying a batch after a failure gives the same snapshot again.
+    """
+
+    def __init__(self, path: str, transform=None, keys: list[str] | None = None,
+                 order: Column | None = None, compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.transform = transform
+        self.keys = keys
+        self.order = order
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.transform(batch) if self.transform else batch
         out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.compact_every and self.keys and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = batch.sparkSession
+            # Checkpointed first: the folder it is written to is one of its inputs.
+            resolved = read_changelog(spark, self.path, self.keys, self.order, upto=batch_id).checkpoint()
+            resolved.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+            spark.createDataFrame([(batch_id,)], "snapshot bigint").write.mode("append").parquet(
+                f"{self.path}/_snapshots")
+
+
+def _latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{path}/_snapshots")
+    except AnalysisException:
+        return None
+    if before is not None:
+        snaps = snaps.where(F.col("snapshot") < before)
+    return snaps.agg(F.max("snapshot")).first()[0]
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str], order: Column | None = None) -> DataFrame:
+def read_changelog(spark: SparkSession, path: str, keys: list[str], order: Column | None = None,
+                   upto: int | None = None) -> DataFrame:
     """Current row per key: the one with the greatest `order` (default: the latest batch).
 
-    `max_by` merges map-side, so a key updated in many batches costs one
-    partial row per input partition.
+    Reads the latest snapshot (if any) and the batches after it, up to `upto`
+    inclusive; the batch filter is on the partition column, so other folders
+    are not read. `max_by` merges map-side, so a key updated in many batches
+    costs one partial row per input partition.
     """
+    path = path.rstrip("/")
     log = spark.read.parquet(path)
+    start = _latest_snapshot(spark, path, before=upto)
+    if start is not None:
+        log = log.where(F.col("batch_id") >= start)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     rank = order if order is not None else F.col("batch_id")
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_row"))
