@@ -45,6 +45,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def polynomial_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums of values scaled by rising powers of the base; `unscaled` differences are position-free hashes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(_BASE, len(values)), out=sums[1:])
+    return sums
+
+
+def unscaled(differences: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hashes of the ranges that begin at `start`, from the differences of their running sums."""
+    return mix(differences * _power_table(_BASE_INVERSE, int(start[-1]) + 1 if len(start) else 1)[start])
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and row offsets of a string column; NULL rows are empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -86,10 +98,8 @@ class Words:
         self.end = edges[1:][inside] if len(space) else np.zeros(0, np.int64)
         self.first = np.searchsorted(self.start, bounds)
         values = (_BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES)[self.data]
-        values *= _power_table(_BASE, len(values)) if len(values) else values
-        sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values, out=sums[1:])
-        self.hash = mix((sums[self.end] - sums[self.start]) * _power_table(_BASE_INVERSE, len(values) + 1)[self.start])
+        sums = polynomial_sums(values)
+        self.hash = unscaled(sums[self.end] - sums[self.start], self.start)
 
     def shingles(self, size: int) -> np.ndarray:
         """Hash of the `size` words that start at each word, whatever text they end in."""
@@ -106,9 +116,8 @@ class Words:
         n = len(self.hash) - size + 1
         if n <= 0:
             return np.zeros(0, np.uint64)
-        sums = np.zeros(len(self.hash) + 1, np.uint64)
-        np.cumsum(self.hash * _power_table(_BASE, len(self.hash)), out=sums[1:])
-        return mix((sums[size:] - sums[:-size]) * _power_table(_BASE_INVERSE, n))
+        sums = polynomial_sums(self.hash)
+        return unscaled(sums[size:] - sums[:-size], np.arange(n))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
