@@ -25,7 +25,7 @@ from lendspark.llm.scratch import Scratch
 from lendspark.llm.words import mix, shingle_sets, text_buffers
 from lendspark.sources.tables import read_table
 
-MINIMA = 256
+MINIMA = 512
 BAND_ROWS = 4
 BANDS = 24  # a pair of similarity 0.8 shares no band once in 300,000 times
 BLOCK = 1000
