@@ -23,14 +23,14 @@ from lendspark.llm.vectors import distinct_vectors, rows_of, usable_vectors
 from lendspark.sources.tables import read_table
 
 DEGREE = 30  # neighbours kept per vector
-TREES = 8
+TREES = 12
 LEAF = 2000
 PROPOSALS = 10  # new neighbours that one vector can propose to each of its own
 ROUNDS = 10
-SETTLED = 0.03  # ends the rounds once a smaller share of the graph's links is new
-BEAM = 80  # candidates kept per query
-EXPANDED = 25  # of which so many are followed in each hop
-HOPS = 4
+SETTLED = 0.02  # ends the rounds once a smaller share of the graph's links is new
+BEAM = 100  # candidates kept per query
+EXPANDED = 30  # of which so many are followed in each hop
+HOPS = 5
 _PAIR = "array<struct<s:int,id:long>>"
 
 

@@ -138,8 +138,10 @@ def quality_scores(docs: DataFrame, model: NeighbourVote | None) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` that a classifier fitted on its labelled documents accepts, in their own columns."""
-    scored = quality_scores(docs.withColumn("text", F.col("text").cast("string")), fit_quality(docs, labels))
-    return scored.where("predicted = 1").select(*[c for c in docs.columns if c in scored.columns])
+    rest = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("rest")
+    scored = quality_scores(docs.select(F.col("text").cast("string").alias("text"), rest), fit_quality(docs, labels))
+    return scored.where("predicted = 1").select(
+        *[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
