@@ -1,67 +1,64 @@
-"""Validation of JSON-lines payloads before they are published.
-
-A line must be exactly one JSON object as Python's standard `json` module
-reads it: surrounding blanks allowed, NaN and Infinity accepted, a repeated
-name taking its last value, trailing text rejected. No JVM function has this
-grammar (Spark's readers accept trailing text and reject NaN or repeated
-names in places), so the check runs as an Arrow-batched pandas UDF; it sees
-one line at a time and keeps nothing between lines.
+"""Strict JSON parsing with Spark's own reader.
+
+The reader stops at the end of the first value, so it takes text that goes on
+after it, or that ends early, for a whole object. Each text is therefore read
+as the first element of a list whose second element carries a hash of the
+text: only a text that is exactly one value leaves both elements in place.
+NaN, Infinity and repeated names (the last value counts) are accepted; numbers,
+texts and nesting may be of any size.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
-# Ship this module's functions to Python workers by value, so executors need
-# no installed copy of the package to run the check.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+NO_LIMIT = str(2**31 - 1)
+JSON_OPTIONS = {"allowSingleQuotes": "false", "maxNumLen": NO_LIMIT, "maxNestingDepth": NO_LIMIT, "maxStringLen": NO_LIMIT}
 
 # Reasons a non-empty line cannot be published.
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
 BAD_KEY = "bad_key"
 KEY_FIELD = "application_id"
+_SEAL = "_seal"
 
 
-def classify_line(text: str | None) -> tuple[str | None, str | None]:
-    """(reason or None, message key or None) for one line with its carriage return removed."""
-    if text is None or text == "":
-        return None, None
-    try:
-        value = json.loads(text)
-    except ValueError:
-        return NOT_JSON, None
-    if not isinstance(value, dict):
-        return NOT_OBJECT, None
-    key = value.get(KEY_FIELD)
-    if key is not None and not isinstance(key, str):
-        return BAD_KEY, None
-    return None, key
-
+def once(value: Column, use) -> Column:
+    """`use(value)`, computing `value` a single time however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-CHECK_TYPE = T.StructType([
-    T.StructField("reason", T.StringType()),
-    T.StructField("message_key", T.StringType()),
-])
 
+def one_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of a text that is exactly one JSON object; NULL for any other text.
 
-def _classify_batch(lines: pd.Series) -> pd.DataFrame:
-    out = [classify_line(t) for t in lines]
-    return pd.DataFrame(out, columns=["reason", "message_key"])
+    A field of the wrong type is NULL alone, except that a text field takes a
+    number, boolean, list or object as its JSON text.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), F.sha1(text), F.lit('"}]'))
+    rows = T.ArrayType(T.StructType([*schema.fields, T.StructField(_SEAL, T.StringType())]))
+    return once(F.from_json(sealed, rows, JSON_OPTIONS), lambda parsed: F.when(
+        (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_SEAL] == F.sha1(text)), F.get(parsed, F.lit(0))))
 
 
-_classify = pandas_udf(_classify_batch, CHECK_TYPE)
+def _one_value(text: Column) -> Column:
+    """Whether a text is one JSON value of any kind; very deep lists count as none."""
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), F.sha1(text), F.lit('"]'))
+    return once(F.from_json(sealed, T.ArrayType(T.StringType()), JSON_OPTIONS), lambda parsed: F.coalesce(
+        (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == F.sha1(text)), F.lit(False)))
 
 
 def line_check(line: Column) -> Column:
-    """Struct of (reason, message_key) for a line column."""
-    return _classify(line)
-
-
+    """Struct of (reason, message_key) for a line: why it cannot be published, or its key. Both NULL for an empty line."""
+    key = T.StructType([T.StructField(KEY_FIELD, T.VariantType())])
+
+    def checked(parsed: Column) -> Column:
+        kind = F.schema_of_variant(parsed[KEY_FIELD])
+        reason = (F.when(F.length(line) == 0, F.lit(None).cast("string"))
+                  .when(parsed.isNull(), F.when(_one_value(line), NOT_OBJECT).otherwise(NOT_JSON))
+                  .when(~kind.isin("STRING", "VOID"), BAD_KEY))
+        text = F.when(kind == "STRING", F.variant_get(parsed[KEY_FIELD], "$", "string"))
+        return F.struct(F.when(line.isNotNull(), reason).alias("reason"), text.alias("message_key"))
+
+    return once(one_object(line, key), checked)

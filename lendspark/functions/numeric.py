@@ -14,42 +14,42 @@ def rate(numerator, denominator, places: int = 4) -> Column:
     return F.round(F.try_divide(numerator.cast("double"), denominator.cast("double")), places)
 
 
-# Exact sums and means for reporting. Each finite value is split into its
-# whole part and its fraction in millionths, and both are summed as 64-bit
-# integers: integer addition does not depend on the order rows arrive in, so
-# the result is the same however the rows are split across tasks, and it runs
-# at the speed of a plain numeric sum. The parts are combined in decimal once
-# per group. Values are taken to 6 decimal places; an integer sum that would
-# overflow stops the query instead of wrapping.
+# Exact sums and means for reporting. Each value is split into its whole part
+# and its fraction in millionths, and both are summed as 64-bit integers:
+# integer addition does not depend on the order rows arrive in, so the result is
+# the same however the rows are split across tasks, and it runs at the speed of
+# a plain numeric sum. The parts are combined and rounded once per group.
+# Groups with infinite, NaN or huge values, or whose sums outgrow 64 bits, are
+# summed as doubles instead.
 MICROS = 1_000_000
-OVERFLOW_MESSAGE = "exact sum overflowed 64-bit integer parts"
+EXACT_BELOW = 1e15
 
 
-def _exact_parts(c):
-    d = (F.col(c) if isinstance(c, str) else c).cast("double")
-    finite = ~(F.isnan(d) | (F.abs(d) == float("inf")))
-    whole = F.when(finite, F.floor(d))
-    # The fraction is in [0, 1), so adding one half and truncating rounds it
-    # half up in plain double arithmetic.
-    fraction = F.when(finite, ((d - F.floor(d)) * MICROS + 0.5).cast("bigint"))
-    return d, finite, whole, fraction
+def _round_once(numerator: Column, denominator: Column, places: int) -> Column:
+    """numerator / denominator of whole decimals, rounded half away from zero in one step."""
+    twice = F.abs(numerator) * F.lit(2 * 10 ** places).cast("decimal(6,0)") + denominator
+    divisor = denominator * F.lit(2).cast("decimal(1,0)")
+    rounded = ((twice - twice % divisor) / divisor).cast("double") / float(10 ** places)
+    return F.when(numerator < 0, -rounded).otherwise(rounded)
 
 
 def _exact(c, places: int, mean: bool, divisor: int = 1) -> Column:
-    d, finite, whole, fraction = _exact_parts(c)
+    d = (F.col(c) if isinstance(c, str) else c).cast("double")
+    exact = F.abs(d) < EXACT_BELOW
+    whole = F.when(exact, F.floor(d))
+    # The fraction is in [0, 1), so adding one half and truncating rounds it
+    # half up in plain double arithmetic.
+    fraction = F.when(exact, ((d - F.floor(d)) * MICROS + 0.5).cast("bigint"))
     whole_sum, fraction_sum = F.try_sum(whole), F.try_sum(fraction)
-    n = F.count(F.when(finite, 1))
-    overflow = (n > 0) & (whole_sum.isNull() | fraction_sum.isNull())
-    micros = (whole_sum.cast("decimal(38,0)") * F.lit(MICROS).cast("decimal(7,0)")
-              + fraction_sum.cast("decimal(38,0)"))
-    scale = F.lit(MICROS * divisor).cast("decimal(20,0)")
-    denominator = n.cast("decimal(20,0)") * scale if mean else scale
-    exact = F.round(micros / denominator, places).cast("double")
+    n = F.count(d)
+    micros = (whole_sum.cast("decimal(20,0)") * F.lit(MICROS).cast("decimal(7,0)")
+              + fraction_sum.cast("decimal(20,0)")).cast("decimal(27,0)")
+    scale = F.lit(MICROS * divisor).cast("decimal(14,0)")
+    denominator = (n.cast("decimal(13,0)") * scale if mean else scale).cast("decimal(27,0)")
     double_value = (F.avg(d) if mean else F.sum(d)) / F.lit(float(divisor))
-    any_non_finite = F.count(F.when(d.isNotNull() & ~finite, 1)) > 0
-    return (F.when(any_non_finite, F.round(double_value, places))
-            .when(overflow, F.raise_error(F.lit(OVERFLOW_MESSAGE)).cast("double"))
-            .otherwise(exact))
+    inexact = (F.count(F.when(~exact, 1)) > 0) | whole_sum.isNull() | fraction_sum.isNull()
+    return F.when(n > 0, F.when(inexact, F.round(double_value, places))
+                  .otherwise(_round_once(micros, denominator, places)))
 
 
 def exact_sum(c, places: int = 2, divisor: int = 1) -> Column:

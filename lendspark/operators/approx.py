@@ -39,14 +39,16 @@ AUDIT_OTHER_FRACTION = 0.10
 
 
 def stratified_sample(df: DataFrame, key: str, fractions: dict[str, float],
-                      other_fraction: float, seed: int) -> DataFrame:
+                      other_fraction: float, seed: int, row_id: list[str]) -> DataFrame:
     """Keep each row independently with its stratum's fraction (Bernoulli sampling).
 
-    Like `DataFrame.sampleBy`, the draw is `rand(seed)` per row, so the same
-    seed and the same input files give the same rows; unlike it, values
-    outside `fractions` (and NULL) share `other_fraction`.
+    The draw is a hash of the seed and the columns `row_id`, which tell rows
+    apart, so the same seed and input give the same rows however the files are
+    split into tasks. Values outside `fractions` (and NULL) share
+    `other_fraction`. The columns of `row_id` are dropped.
     """
     fraction = F.lit(other_fraction)
     for value, f in fractions.items():
         fraction = F.when(F.col(key) == value, F.lit(f)).otherwise(fraction)
-    return df.where(F.rand(seed) < fraction)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *row_id), F.lit(1 << 40)) / float(1 << 40)
+    return df.where(draw < fraction).drop(*row_id)

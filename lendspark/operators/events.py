@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendspark.functions.jsonlines import JSON_OPTIONS, one_object
 from lendspark.functions.messages import documents_count, payload_text
 from lendspark.functions.messages import processed_at as processing_time
 from lendspark.functions.times import ISO_ZONED_FORMAT, iso_zoned_time
@@ -41,17 +42,39 @@ def drop_blank_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("raw_json").rlike(NON_BLANK))
 
 
-def with_event(decoded: DataFrame) -> DataFrame:
-    """Add `event`, the payload `raw_json` parsed against the event shape.
+# Names of the event's text fields (top level, customer, scoring, documents).
+TEXT_FIELDS = ["application_id", "customer_id", "region", "risk_level", "type", "status",
+               "decision_status", "submitted_at"]
+# A name of a text field before a value that starts like a number, boolean, list or object.
+NON_TEXT_VALUE = r'"(' + "|".join(TEXT_FIELDS) + r')"[ \t\r\n]*:[ \t\r\n]*[-0-9tfNI\[{]'
+
+
+def _kinds_kept(kind: T.DataType) -> T.DataType:
+    """The type with a VARIANT in place of every text, so that the kind of each value can be told."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _kinds_kept(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_kinds_kept(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
 
-    Spark's JSON reader returns partial results: a field of the wrong type is
-    NULL alone. Text that is not one complete JSON object (truncated, a
-    scalar, an array) must give NULL for every field, but a truncated object
-    would keep the fields read before the cut (and only when the optimizer
-    has not pruned the schema). The reader marks every message it could not
-    parse cleanly in `event._corrupt_record`; only those few are checked with
-    `json_object_keys`, which is NULL unless the whole value is an object, and
-    they keep their partial fields only when it is.
+
+def _only_texts(value: Column, kind: T.DataType) -> Column:
+    """A value parsed as `_kinds_kept(kind)` in its own type; text fields that held anything else are NULL."""
+    if isinstance(kind, T.StructType):
+        fields = [_only_texts(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _only_texts(x, kind.elementType))
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    return value
+
+
+def _with_parses(decoded: DataFrame) -> DataFrame:
+    """Add `_lenient`, the parsed payload, and `event`, the same without text fields that hold other values.
+
+    Spark's reader keeps a number or list in a text field as its text. The few
+    payloads where that may have happened are parsed again in a way that tells.
 
     The parse is the costly step, so it must run once per message. It is
     produced by a one-element `inline` generator: the optimizer does not push
@@ -59,11 +82,23 @@ def with_event(decoded: DataFrame) -> DataFrame:
     an event field (say `submitted_at IS NOT NULL`) cannot copy the parse into
     the scan's filter and run it twice.
     """
-    schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parse = F.from_json(F.col("raw_json"), schema, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    parsed = decoded.select("*", F.inline(F.array(F.struct(parse.alias("_parsed")))))
-    complete = F.col("_parsed")[CORRUPT_COLUMN].isNull() | F.json_object_keys(F.col("raw_json")).isNotNull()
-    return parsed.select(*decoded.columns, F.when(complete, F.col("_parsed")).alias("event"))
+    raw = F.col("raw_json")
+    parsed = decoded.select("*", F.inline(F.array(F.struct(
+        one_object(raw, EVENT_SCHEMA).alias("_lenient")))))
+    exact = _only_texts(one_object(raw, _kinds_kept(EVENT_SCHEMA)), EVENT_SCHEMA).cast(EVENT_SCHEMA)
+    plain = F.when(F.col("_lenient").isNotNull(), F.struct(*[F.col("_lenient")[f.name].alias(f.name)
+                                                              for f in EVENT_SCHEMA.fields])).cast(EVENT_SCHEMA)
+    return parsed.select(*decoded.columns, F.inline(F.array(F.struct(
+        plain.alias("_lenient"), F.when(raw.rlike(NON_TEXT_VALUE), exact).otherwise(plain).alias("event")))))
+
+
+def with_event(decoded: DataFrame) -> DataFrame:
+    """Add `event`, the payload `raw_json` parsed against the event shape.
+
+    A payload that is not exactly one JSON object gives NULL; a field of the
+    wrong type is NULL alone; unknown fields are ignored.
+    """
+    return _with_parses(decoded).drop("_lenient")
 
 
 def message_fields(iso_format: str = ISO_ZONED_FORMAT) -> list[Column]:
@@ -114,25 +149,20 @@ def flatten_loan_events(messages: DataFrame, processed_at: Column | None = None,
     return explode_documents(parsed_messages(messages, iso_format), processed_at).select(*FLAT_EVENT_COLUMNS)
 
 
-# Names of the event's text fields (top level, customer, scoring, documents).
-TEXT_FIELDS = ["application_id", "customer_id", "region", "risk_level", "type", "status",
-               "decision_status", "submitted_at"]
-# A text field whose value starts like a number, boolean, list or object. Spark's
-# JSON reader keeps such a value as its text, so it is found on the raw payload.
-NON_TEXT_VALUE = r'"(' + "|".join(TEXT_FIELDS) + r')"[ \t\r\n]*:[ \t\r\n]*[-0-9tf\[{]'
-
-
 def parse_for_strict_split(messages: DataFrame) -> DataFrame:
     """Non-blank messages with their parse and a malformed flag.
 
-    Malformed: not one JSON object, a field the reader could not convert
-    (`_corrupt_record`), or a text field holding a non-text value.
+    Malformed: not one JSON object, or a known field holding a value of the
+    wrong type. The reader notes values it could not convert in a column of
+    its own, and a text field with another value differs between the parses.
     """
-    parsed = with_event(drop_blank_payloads(decode_messages(messages)))
-    return parsed.withColumn(
-        "_malformed",
-        F.col("event").isNull() | F.col("event")[CORRUPT_COLUMN].isNotNull()
-        | F.col("raw_json").rlike(NON_TEXT_VALUE))
+    schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    read = F.from_json("raw_json", schema, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    parsed = _with_parses(drop_blank_payloads(decode_messages(messages)))
+    noted = parsed.select("*", F.inline(F.array(F.struct(read.alias("_read")))))
+    return noted.withColumn(
+        "_malformed", F.col("event").isNull() | F.col("_read")[CORRUPT_COLUMN].isNotNull()
+        | ~F.col("event").eqNullSafe(F.col("_lenient"))).drop("_lenient", "_read")
 
 
 def split_parsed(parsed: DataFrame, processed_at: Column | None = None,
@@ -161,17 +191,18 @@ def flatten_loan_events_strict(messages: DataFrame, processed_at: Column | None
 def message_replays(messages: DataFrame) -> DataFrame:
     """Application ids found in two or more messages, with payload and broker-time spread.
 
-    Payloads are compared as exact bytes. The distinct count first collapses
+    Payloads are compared by the SHA-256 of their bytes. The distinct count first collapses
     equal (id, payload) pairs map-side, so a hot re-sent id shrinks to its
     few distinct payloads before the shuffle by id.
     """
-    decoded = messages.select("value", "timestamp", F.col("value").cast("string").alias("raw_json"))
+    decoded = messages.select(F.sha2("value", 256).alias("digest"), "timestamp",
+                              F.col("value").cast("string").alias("raw_json"))
     keyed = (with_event(drop_blank_payloads(decoded))
-             .select(F.col("event")["application_id"].alias("application_id"), "timestamp", "value")
+             .select(F.col("event")["application_id"].alias("application_id"), "timestamp", "digest")
              .where(F.col("application_id").isNotNull()))
     return (keyed.groupBy("application_id").agg(
         F.count(F.lit(1)).alias("messages_count"),
-        F.count_distinct("value").alias("distinct_payloads"),
+        F.count_distinct("digest").alias("distinct_payloads"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"))
         .where(F.col("messages_count") >= 2))

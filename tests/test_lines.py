@@ -1,4 +1,6 @@
-from lendspark.functions.jsonlines import classify_line
+from pyspark.sql import functions as F
+
+from lendspark.functions.jsonlines import line_check
 from lendspark.operators import lines as ops
 from lendspark.schemas import LINE_SCHEMA
 
@@ -7,19 +9,32 @@ def lines_df(spark, texts, file_name="f1.jsonl"):
     return spark.createDataFrame([(file_name, i + 1, t) for i, t in enumerate(texts)], LINE_SCHEMA)
 
 
-def test_classify_line_grammar():
-    assert classify_line("") == (None, None)
-    assert classify_line('  {"application_id": "a"}  ') == (None, "a")
-    assert classify_line('{"application_id": "a", "application_id": "b"}') == (None, "b")
-    assert classify_line('{"x": NaN, "y": Infinity}') == (None, None)
-    assert classify_line('{"application_id": null}') == (None, None)
-    assert classify_line("   ")[0] == "not_json"
-    assert classify_line('{"a": 1} trailing')[0] == "not_json"
-    assert classify_line('{"a": ')[0] == "not_json"
-    assert classify_line("[1]")[0] == "not_object"
-    assert classify_line('"text"')[0] == "not_object"
-    assert classify_line("null")[0] == "not_object"
-    assert classify_line('{"application_id": 5}')[0] == "bad_key"
+CHECKS = {
+    "": (None, None),
+    '  {"application_id": "a"}  ': (None, "a"),
+    '{"application_id": "a", "application_id": "b"}': (None, "b"),
+    '{"x": NaN, "y": Infinity}': (None, None),
+    '{"application_id": null}': (None, None),
+    '{"application_id": "k", "\\ud800": 1}': (None, "k"),
+    '{"application_id": "k", "n": ' + "9" * 5000 + "}": (None, "k"),
+    '{"application_id": "k", "n": ' + "[" * 3000 + "]" * 3000 + "}": (None, "k"),
+    "   ": ("not_json", None),
+    '{"a": 1} trailing': ("not_json", None),
+    '{"a": 1}, {"a": 2}': ("not_json", None),
+    '{"a": 1}], [{"a": 2}': ("not_json", None),
+    "{'a': 1}": ("not_json", None),
+    '{"a": ': ("not_json", None),
+    "[1]": ("not_object", None),
+    '"text"': ("not_object", None),
+    "null": ("not_object", None),
+    '{"application_id": 5}': ("bad_key", None),
+}
+
+
+def test_line_check(spark):
+    """Made-up lines around what counts as one JSON object."""
+    rows = spark.createDataFrame([(t,) for t in CHECKS], "line string").select("line", line_check(F.col("line")).alias("c"))
+    assert {r.line: tuple(r.c) for r in rows.collect()} == CHECKS
 
 
 def test_invalid_lines_and_keyed_messages(spark):
