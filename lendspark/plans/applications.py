@@ -138,8 +138,10 @@ AUDIT_SEED = 20260501
 
 def stratified_sample_by_status(spark: SparkSession, tables_dir: str, seed: int = AUDIT_SEED) -> DataFrame:
     """Repeatable audit sample: 1% approved, 5% rejected and manual review, 10% the rest."""
-    return approx.stratified_sample(table(spark, tables_dir, "applications").select(*APPLICATION_COLUMNS),
-                                    "decision_status", approx.AUDIT_FRACTIONS, approx.AUDIT_OTHER_FRACTION, seed)
+    rows = table(spark, tables_dir, "applications").select(
+        *APPLICATION_COLUMNS, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return approx.stratified_sample(rows, "decision_status", approx.AUDIT_FRACTIONS, approx.AUDIT_OTHER_FRACTION, seed,
+                                    ["_file", "_row"])
 
 
 # Applications dated before this day train the classifier; later ones are scored.

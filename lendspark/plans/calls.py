@@ -95,7 +95,7 @@ def call_updates_checked_append(spark: SparkSession, tables_dir: str) -> DataFra
     path = f"{work_dir(spark, 'call-append')}/calls"
     table(spark, tables_dir, "call_records").select(*CALL_COLUMNS).write.parquet(path)
     return checked_append(spark, table(spark, tables_dir, "call_updates").select(*CALL_COLUMNS),
-                          path, "call_id", CALL_SCHEMA)
+                          path, "call_id", CALL_SCHEMA, fail=False)
 
 
 def call_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendspark.operators import calls as call_ops
 from lendspark.operators import marts
@@ -110,15 +111,16 @@ def run_call_load(spark: SparkSession, rows: DataFrame, table_path: str, snapsho
 def run_call_upsert(spark: SparkSession, updates: DataFrame, table_path: str, rejected_path: str) -> str:
     """Merge a batch into the call table; write ambiguous ids' rows to `rejected_path`.
 
-    The per-key merge state is checkpointed once and both outputs derive from
-    it; the merged rows are checkpointed to the shared checkpoint folder before
-    the table is replaced, so the overwrite does not read the files it deletes.
-    Returns the table path.
+    Rows rejected by earlier merges stay rejected, so a batch can be merged
+    again. The per-key merge state is checkpointed once; the table is replaced
+    straight from it. The rejected rows, which read the table and the earlier
+    rejections, are checkpointed before either is replaced. Returns the table path.
     """
     shared_dir(spark)
     existing = spark.read.schema(CALL_SCHEMA).parquet(table_path)
-    merged, rejected = keyed_table.upsert(existing, updates, "call_id", CALL_COLUMNS, materialize=True)
-    merged = merged.checkpoint()
+    held = keyed_table.read_or_empty(
+        spark, rejected_path, T.StructType([*CALL_SCHEMA.fields, T.StructField("source", T.StringType())]))
+    merged, rejected = keyed_table.upsert(existing, updates, "call_id", CALL_COLUMNS, materialize=True, held=held)
     rejected = rejected.checkpoint()
     write_parquet(rejected, rejected_path)
     write_parquet(merged, table_path)
@@ -199,11 +201,16 @@ def run_publish(spark: SparkSession, lines: DataFrame, outbox: str | None = None
     return PublishResult(messages, invalid, stats)
 
 
-def run_export(spark: SparkSession, source: str, target: str, schema) -> DataFrame:
-    """Committed Parquet parts of `source` -> CSV dataset at `target`; returns the export summary."""
+def run_export(spark: SparkSession, source: str, target: str, schema, single_file: bool = False) -> DataFrame:
+    """Committed Parquet parts of `source` -> CSV dataset at `target`, in one file if asked.
+
+    The report of rows, columns, names and MiB is written beside it, to
+    `<target>_report`, and returned.
+    """
     from lendspark.sources.csv import export_summary
-    write_csv(read_committed_parts(spark, source, schema), target)
-    return export_summary(spark, target)
+    write_csv(read_committed_parts(spark, source, schema), target, single_file)
+    write_parquet(export_summary(spark, target), f"{target}_report")
+    return spark.read.parquet(f"{target}_report")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -224,16 +231,17 @@ def main(argv: list[str] | None = None) -> None:
         q.add_argument("--topic", required=True)
         q.add_argument("--username")
         q.add_argument("--password")
+        q.add_argument("--ssl-truststore", help="truststore file, or a PEM file with the certificate authority")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--starting-offsets", default="earliest")
     s.add_argument("--max-offsets-per-trigger", type=int, default=200_000)
     p.add_argument("--input", required=True)
-    p.add_argument("--ssl-truststore")
     p.add_argument("--report", required=True)
     e = sub.add_parser("export")
     e.add_argument("--source", required=True)
     e.add_argument("--target", required=True)
+    e.add_argument("--single-file", action="store_true")
     c = sub.add_parser("calls")
     c.add_argument("--input", required=True)
     c.add_argument("--table", required=True)
@@ -244,7 +252,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "batch":
         run_batch(spark, args.input, args.output)
     elif args.job == "stream":
-        opts = kafka_options(args.bootstrap_servers, args.username, args.password)
+        opts = kafka_options(args.bootstrap_servers, args.username, args.password, truststore=args.ssl_truststore)
         stream = read_topic(spark, opts, args.topic, args.starting_offsets, args.max_offsets_per_trigger)
         flatten_to_parquet(stream, args.output, args.checkpoint)
     elif args.job == "publish":
@@ -255,7 +263,7 @@ def main(argv: list[str] | None = None) -> None:
                              kafka=opts, topic=args.topic)
         result.stats.show(truncate=False)
     elif args.job == "export":
-        run_export(spark, args.source, args.target, None).show(truncate=False)
+        run_export(spark, args.source, args.target, None, args.single_file).show(truncate=False)
     elif args.job == "calls":
         rows = read_csv(spark, args.input, CALL_SCHEMA)
         result = run_call_load(spark, rows, args.table, args.snapshot)

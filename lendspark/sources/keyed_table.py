@@ -29,7 +29,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Write an empty table with `schema` at `path` unless one is already there."""
     try:
-        spark.read.schema(schema).parquet(path).inputFiles()
+        spark.read.schema(schema).parquet(path)
     except AnalysisException:
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
@@ -44,11 +44,11 @@ def cross_key_violations(existing: DataFrame, incoming: DataFrame, key: str) ->
 
 
 def checked_append(spark: SparkSession, incoming: DataFrame, path: str, key: str,
-                   schema: T.StructType) -> DataFrame:
+                   schema: T.StructType, fail: bool = True) -> DataFrame:
     """Append `incoming` only when the key check across existing and incoming rows is clean.
 
-    Returns the violations, materialized once. When there are any, nothing is
-    written and `KeyViolation` is raised by `require_clean`.
+    When there are violations, nothing is written and `KeyViolation` is raised;
+    without `fail` they are returned instead, materialized once.
     """
     shared_dir(spark)
     existing = read_or_empty(spark, path, schema)
@@ -56,6 +56,8 @@ def checked_append(spark: SparkSession, incoming: DataFrame, path: str, key: str
     if violations.isEmpty():
         create_if_absent(spark, path, schema)
         incoming.select(*schema.fieldNames()).write.mode("append").parquet(path)
+    elif fail:
+        require_clean(violations)
     return violations
 
 
@@ -66,12 +68,15 @@ def require_clean(violations: DataFrame) -> None:
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str],
-           materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+           materialize: bool = False, held: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(merged rows with their source, rejected rows) of merging `incoming` into `existing`.
 
     Identical rows within one input count once. A key is ambiguous when it is
     NULL or has two different rows within one input; all its rows from both
     inputs are rejected. Otherwise the incoming row wins over the existing one.
+    `held` are the rejected rows of earlier merges (`columns` and source): their
+    keys stay ambiguous and their rows stay rejected, so merging a batch again
+    changes nothing.
     Two shuffles: whole-row dedup, then one aggregate per key whose buffers
     (counts and one max_by row) merge map-side, so hot keys stay cheap. With
     `materialize`, that per-key state is checkpointed once so the merged and
@@ -79,15 +84,18 @@ def upsert(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str
     """
     tagged = (existing.select(*columns, F.lit(0).alias("_incoming"))
               .unionByName(incoming.select(*columns, F.lit(1).alias("_incoming"))))
-    distinct_rows = tagged.dropDuplicates(columns + ["_incoming"])
+    distinct_rows = tagged.dropDuplicates(columns + ["_incoming"]).withColumn("_held", F.lit(False))
+    if held is not None:
+        distinct_rows = distinct_rows.unionByName(
+            held.select(*columns, F.lit(0).alias("_incoming"), F.lit(True).alias("_held")))
     per_key = distinct_rows.groupBy(key).agg(
         F.sum(1 - F.col("_incoming")).alias("_n_existing"),
         F.sum("_incoming").alias("_n_incoming"),
         F.max_by(F.struct(*columns), F.col("_incoming")).alias("_row"),
-        F.max("_incoming").alias("_from_incoming"))
+        F.max("_incoming").alias("_from_incoming"), F.max("_held").alias("_was_held"))
     if materialize:
         per_key = per_key.checkpoint()
-    ambiguous = F.col(key).isNull() | (F.col("_n_existing") > 1) | (F.col("_n_incoming") > 1)
+    ambiguous = F.col(key).isNull() | (F.col("_n_existing") > 1) | (F.col("_n_incoming") > 1) | F.col("_was_held")
     merged = per_key.where(~ambiguous).select(
         *[F.col("_row")[c].alias(c) for c in columns],
         F.when(F.col("_from_incoming") == 1, "updates").otherwise("records").alias("source"))
@@ -95,6 +103,11 @@ def upsert(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str
     rejected = (tagged.join(bad_keys, key, "left_semi")
                 .unionByName(tagged.where(F.col(key).isNull()))
                 .select(*columns, F.when(F.col("_incoming") == 1, "updates").otherwise("records").alias("source")))
+    if held is not None:
+        # Rows of this batch that an earlier merge already rejected are counted once.
+        now = incoming.select(*columns, F.lit("updates").alias("source")).distinct().alias("now")
+        same = [F.col(f"old.{c}").eqNullSafe(F.col(f"now.{c}")) for c in [*columns, "source"]]
+        rejected = rejected.unionByName(held.alias("old").join(now, same, "left_anti").select(*columns, "source"))
     return merged, rejected
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendspark.operators.applications import clean_applications
 from lendspark.schemas import APPLICATION_SCHEMA
-from lendspark.sources.csv import CSV_READ_OPTIONS
+from lendspark.sources.csv import CSV_READ_OPTIONS, cells_schema, typed_cells
 from lendspark.streaming.sinks import drain
 
 
@@ -19,10 +19,10 @@ def ingest_applications_csv(spark: SparkSession, landing: str, output: str, chec
     skips them; cells bind by position exactly as the batch job reads them.
     """
     reader = (spark.readStream.options(**CSV_READ_OPTIONS).option("header", "true")
-              .option("enforceSchema", "true").schema(APPLICATION_SCHEMA))
+              .option("enforceSchema", "true").schema(cells_schema(APPLICATION_SCHEMA)))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    cleaned = clean_applications(reader.csv(landing))
+    cleaned = clean_applications(typed_cells(reader.csv(landing), APPLICATION_SCHEMA))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
     return drain(writer)

@@ -9,16 +9,18 @@ one from the highest batch (or by an explicit recency order).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 
-def drain(writer: DataStreamWriter, timeout_sec: float | None = None) -> StreamingQuery:
+def drain(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source limits allow, then stop."""
     query = writer.trigger(availableNow=True).start()
-    query.awaitTermination(timeout_sec) if timeout_sec else query.awaitTermination()
+    query.awaitTermination()
     if query.exception():
         raise query.exception()
     return query
@@ -28,12 +30,11 @@ class ChangelogSink:
     """foreachBatch target: write each micro-batch to `<path>/batch_id=<id>`.
 
     With `compact_every` (and the `keys` and `order` the table resolves by),
-    every that many batches the sink replaces the batch's folder with the
-    resolved current rows of all batches so far and records the batch id in
-    `<path>/_snapshots`. Readers then start from the latest snapshot, so a read
-    costs one snapshot plus the batches after it. Earlier folders are left in
-    place. A compaction builds only on snapshots older than its own batch, so
-    replaying a batch after a failure gives the same snapshot again.
+    every that many batches the sink writes the resolved current rows of all
+    batches so far to a new folder and then records it in `<path>/_snapshots`.
+    Readers start from the latest recorded snapshot, so a read costs one snapshot
+    plus the batches after it. No folder that readers may use is written again
+    but that of a replayed batch, whose rows stay the same.
     """
 
     def __init__(self, path: str, transform=None, keys: list[str] | None = None,
@@ -49,21 +50,20 @@ class ChangelogSink:
         out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         if self.compact_every and self.keys and batch_id > 0 and batch_id % self.compact_every == 0:
             spark = batch.sparkSession
-            # Checkpointed first: the folder it is written to is one of its inputs.
-            resolved = read_changelog(spark, self.path, self.keys, self.order, upto=batch_id).checkpoint()
-            resolved.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-            spark.createDataFrame([(batch_id,)], "snapshot bigint").write.mode("append").parquet(
+            folder = f"_snapshot-{batch_id}-{uuid.uuid4().hex[:12]}"
+            read_changelog(spark, self.path, self.keys, self.order, upto=batch_id).write.parquet(f"{self.path}/{folder}")
+            spark.createDataFrame([(batch_id, folder)], "snapshot bigint, folder string").write.mode("append").parquet(
                 f"{self.path}/_snapshots")
 
 
-def _latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+def _latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> Row | None:
     try:
         snaps = spark.read.parquet(f"{path}/_snapshots")
     except AnalysisException:
         return None
     if before is not None:
         snaps = snaps.where(F.col("snapshot") < before)
-    return snaps.agg(F.max("snapshot")).first()[0]
+    return snaps.orderBy(F.desc("snapshot"), "folder").first()
 
 
 def read_changelog(spark: SparkSession, path: str, keys: list[str], order: Column | None = None,
@@ -79,7 +79,8 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], order: Colum
     log = spark.read.parquet(path)
     start = _latest_snapshot(spark, path, before=upto)
     if start is not None:
-        log = log.where(F.col("batch_id") >= start)
+        saved = spark.read.parquet(f"{path}/{start.folder}").withColumn("batch_id", F.lit(start.snapshot))
+        log = log.where(F.col("batch_id") > start.snapshot).unionByName(saved)
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
@@ -87,8 +88,3 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], order: Colum
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
 
-
-def compact_changelog(spark: SparkSession, path: str, keys: list[str], target: str,
-                      order: Column | None = None) -> None:
-    """Write the resolved current rows of a changelog to `target` as one table."""
-    read_changelog(spark, path, keys, order).write.mode("overwrite").parquet(target)

@@ -83,11 +83,26 @@ def test_checked_append(spark, tmp_path):
     first = calls(spark, {"call_id": "a"}, {"call_id": "b"})
     assert keyed_table.checked_append(spark, first, path, "call_id", CALL_SCHEMA).count() == 0
     bad = calls(spark, {"call_id": "b"}, {"call_id": "c"})
-    v = keyed_table.checked_append(spark, bad, path, "call_id", CALL_SCHEMA).collect()
+    v = keyed_table.checked_append(spark, bad, path, "call_id", CALL_SCHEMA, fail=False).collect()
     assert [(r.call_id, r.existing_rows, r.incoming_rows) for r in v] == [("b", 1, 1)]
     assert spark.read.parquet(path).count() == 2
     with pytest.raises(keyed_table.KeyViolation):
-        keyed_table.require_clean(keyed_table.checked_append(spark, bad, path, "call_id", CALL_SCHEMA))
+        keyed_table.checked_append(spark, bad, path, "call_id", CALL_SCHEMA)
+
+
+def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
+    from lendspark.plans.jobs import run_call_upsert
+    table, rejected = str(tmp_path / "t"), str(tmp_path / "r")
+    calls(spark, {"call_id": "a", "duration_sec": 1}, {"call_id": "a", "duration_sec": 2}, {"call_id": "b"},
+          {"call_id": None}).write.parquet(table)
+    batch = calls(spark, {"call_id": "a", "duration_sec": 3}, {"call_id": "c"}, {"call_id": "c"}, {"call_id": None})
+    seen = []
+    for _ in range(2):
+        run_call_upsert(spark, batch, table, rejected)
+        seen.append([sorted(map(str, spark.read.parquet(p).drop("source" if p == table else "").collect()))
+                     for p in (table, rejected)])
+    assert seen[0] == seen[1]
+    assert len(seen[0][0]) == 2 and len(seen[0][1]) == 5
 
 
 def test_upsert(spark):
