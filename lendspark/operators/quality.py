@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,36 +33,32 @@ BLANK_TEXT = r"^[ \t\r\n]*$"
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs, blank texts and distinct non-NULL values.
+    """Per column of a simple type: rows, NULLs, blank texts and distinct non-NULL values.
 
-    One pass builds all counters; distinct counts are exact. The result is
-    reshaped with `stack` into one row per column, in schema order.
+    Each row gives one narrow (column, value) pair per column. Equal pairs are
+    counted, merging before the shuffle, and all four measures follow from
+    these counts.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"{f.name}__null"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count(F.when(c.rlike(BLANK_TEXT), 1)).alias(f"{f.name}__blank"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"{f.name}__blank"))
-        value = c
+    def comparable(f: T.StructField) -> Column:
+        value = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            # Compare doubles by value: -0.0 equals 0.0 and every NaN is one value.
-            value = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        aggs.append(F.count_distinct(value).alias(f"{f.name}__distinct"))
-    wide = df.agg(*aggs)
-    n = len(df.schema.fields)
-    parts = []
-    for f in df.schema.fields:
-        parts += [f"'{f.name}'", f"`{f.name}__null`", f"`{f.name}__blank`", f"`{f.name}__distinct`"]
-    stacked = wide.selectExpr(
-        f"stack({n}, {', '.join(parts)}) as (column_name, null_count, blank_count, distinct_count)",
-        "_rows as rows_count")
-    return stacked.select("column_name", "rows_count",
-                          F.col("null_count").cast("bigint").alias("null_count"),
-                          F.col("blank_count").cast("bigint").alias("blank_count"),
-                          F.col("distinct_count").cast("bigint").alias("distinct_count"))
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # -0.0 equals 0.0
+        return value.cast("string")
+
+    def pairs(value) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), value(f).alias("value"))
+                                  for f in df.schema.fields]))
+
+    counted = df.select(pairs(comparable)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A count of zero for each column, so that an empty table is profiled too.
+    none = df.sparkSession.range(1).select(pairs(lambda f: F.lit(None).cast("string"))).withColumn("n", F.lit(0))
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    blank = F.col("column_name").isin(texts) & F.col("value").rlike(BLANK_TEXT)
+    return counted.unionByName(none).groupBy("column_name").agg(
+        F.sum("n").alias("rows_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank_count"),
+        F.count("value").alias("distinct_count"))
 
 
 def time_format_violations(df: DataFrame, id_col: str, time_col: str) -> DataFrame:
