@@ -19,7 +19,8 @@ def ingest_applications_csv(spark: SparkSession, landing: str, output: str, chec
     skips them; cells bind by position exactly as the batch job reads them.
     """
     reader = (spark.readStream.options(**CSV_READ_OPTIONS).option("header", "true")
-              .option("enforceSchema", "true").schema(cells_schema(APPLICATION_SCHEMA)))
+              .option("enforceSchema", "true").option("recursiveFileLookup", "true")
+              .schema(cells_schema(APPLICATION_SCHEMA)))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     cleaned = clean_applications(typed_cells(reader.csv(landing), APPLICATION_SCHEMA))
