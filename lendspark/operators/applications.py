@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendspark.functions.numeric import rate
 from lendspark.functions.status import RECOGNIZED_DECISIONS, decision_flags, risk_band
 from lendspark.functions.times import strict_local_time, utc_date
-from lendspark.schemas import APPLICATION_COLUMNS, CLEAN_COLUMNS
+from lendspark.schemas import APPLICATION_COLUMNS
 
 # Measures that count as zero when missing (NaN is kept as NaN).
 ZERO_FILLED_MEASURES = ("requested_amount", "approved_amount", "processing_time_sec")
@@ -75,6 +76,27 @@ def decision_status_profile(raw: DataFrame) -> DataFrame:
                     F.lower(trimmed).alias("normalized")))
 
 
-def clean_column_order(df: DataFrame) -> DataFrame:
-    """Select the 20 cleaned columns in their fixed order."""
-    return df.select(*CLEAN_COLUMNS)
+def approval_by_score_band(clean: DataFrame, points: int = 50) -> DataFrame:
+    """Applications, approvals and approval rate per product and band of so many credit-score points."""
+    score = F.col("credit_score").cast("bigint")
+    return (clean.groupBy((score - F.pmod(score, F.lit(points))).alias("score_from"), "product_type")
+            .agg(F.count(F.lit(1)).alias("applications_count"), F.sum("is_approved").alias("approved_count"))
+            .withColumn("approval_rate", rate(F.col("approved_count"), F.col("applications_count"))))
+
+
+def decision_history(clean: DataFrame) -> DataFrame:
+    """Periods in which each application kept one decision status; the current one has no end.
+
+    Of several records at one time the greatest status counts, NULL lowest.
+    That step merges repeats before the shuffle, so the window sees an
+    application at most once per second.
+    """
+    records = (clean.where(F.col("application_id").isNotNull() & F.col("event_timestamp").isNotNull())
+               .groupBy("application_id", F.col("event_timestamp").alias("valid_from"))
+               .agg(F.max("decision_status").alias("decision_status")))
+    by_time = Window.partitionBy("application_id").orderBy("valid_from")
+    status = F.col("decision_status")
+    changed = (F.row_number().over(by_time) == 1) | ~status.eqNullSafe(F.lag(status).over(by_time))
+    return (records.withColumn("changed", changed).where("changed")
+            .select("application_id", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"),
+                    "decision_status"))

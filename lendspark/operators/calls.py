@@ -41,19 +41,30 @@ def preview(df: DataFrame, n: int = 10, order_by: list | None = None) -> DataFra
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def campaign_response_rates(calls: DataFrame) -> DataFrame:
-    """Calls, answered and interested calls per campaign, with answer and interest rates to 4 places."""
+def _response_rates(calls: DataFrame, *groups: str) -> DataFrame:
+    """Calls, answered and interested calls per group, with answer and interest rates to 4 places."""
     answered = F.col("call_status") == ANSWERED
     interested = answered & (F.col("client_response") == INTERESTED)
-    agg = calls.groupBy("campaign_type").agg(
+    agg = calls.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("calls_count"),
         F.count(F.when(answered, 1)).alias("answered_count"),
         F.count(F.when(interested, 1)).alias("interested_count"))
-    return agg.select("campaign_type", "calls_count", "answered_count", "interested_count",
+    return agg.select(*groups, "calls_count", "answered_count", "interested_count",
                       rate(F.col("answered_count"), F.col("calls_count")).alias("answer_rate"),
                       rate(F.col("interested_count"), F.col("answered_count")).alias("interest_rate"))
 
 
+def campaign_response_rates(calls: DataFrame) -> DataFrame:
+    """Answer and interest rates per campaign."""
+    return _response_rates(calls, "campaign_type")
+
+
+def call_outcomes_by_hour(calls: DataFrame) -> DataFrame:
+    """Answer and interest rates per hour of day and campaign; unparsed times form a NULL hour."""
+    hour = F.when(strict_local_time("call_time").isNotNull(), F.substring("call_time", 12, 2).cast("int"))
+    return _response_rates(calls.withColumn("call_hour", hour), "call_hour", "campaign_type")
+
+
 def calls_by_day(calls: DataFrame) -> DataFrame:
     """Calls, talk time and follow-ups per (call date, status); unparsed times form a NULL date."""
     return (calls.withColumn("call_date", strict_local_date("call_time"))

@@ -108,6 +108,16 @@ def top_customers_by_requested_amount(spark: SparkSession, tables_dir: str) -> D
     return customers.top_customers_by_requested_amount(table(spark, tables_dir, "applications"), n=100)
 
 
+def approval_by_score_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval rate per 50-point credit-score band and product."""
+    return ops.approval_by_score_band(cleaned(spark, tables_dir))
+
+
+def application_decision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when until when each application held each decision status."""
+    return ops.decision_history(cleaned(spark, tables_dir))
+
+
 def review_workload_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewed applications, their processing hours and manual-review decisions per date."""
     return marts.review_workload_by_day(cleaned(spark, tables_dir))

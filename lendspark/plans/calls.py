@@ -41,6 +41,11 @@ def campaign_response_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.campaign_response_rates(table(spark, tables_dir, "call_records"))
 
 
+def call_outcomes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer and interest rates per hour of day and campaign, for scheduling calls."""
+    return ops.call_outcomes_by_hour(table(spark, tables_dir, "call_records"))
+
+
 def calls_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls, talk time and follow-ups per call date and status."""
     return ops.calls_by_day(table(spark, tables_dir, "call_records"))

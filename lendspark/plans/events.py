@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendspark.operators import approx, charts
 from lendspark.operators import events as ops
+from lendspark.operators.latency import arrival_delays, delay_percentiles
 from lendspark.operators.regions import region_activity_summary as region_summary
 from lendspark.plans._inputs import flat_events, message_rows, table
 from lendspark.session import work_dir
@@ -60,6 +61,12 @@ def late_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_events(message_rows(spark, tables_dir))
 
 
+def event_application_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile seconds from submission to first arrival, per submission day."""
+    return delay_percentiles(arrival_delays(message_rows(spark, tables_dir)),
+                             {"median_delay_sec": 0.5, "p95_delay_sec": 0.95})
+
+
 def topic_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: counts, offset range, gaps, time range, NULL values and keys."""
     return ops.topic_offset_summary(table(spark, tables_dir, "loan_messages"))
