@@ -10,21 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.numeric import exact_avg, exact_sum, rate
+from lendspark.functions.numeric import exact_parts, exact_sum, exact_value, merged_parts, rate
 
 
-def _measures() -> dict[str, Column]:
+SUMMED = ["requested_amount", "approved_amount", "credit_score", "processing_time_sec"]
+
+
+def _counts() -> dict[str, Column]:
     return {
         "applications_count": F.count(F.lit(1)),
         "approved_count": F.sum("is_approved").cast("bigint"),
         "rejected_count": F.sum("is_rejected").cast("bigint"),
         "manual_review_count": F.sum("is_manual_review").cast("bigint"),
-        "requested_amount_total": exact_sum("requested_amount"),
-        "approved_amount_total": exact_sum("approved_amount"),
-        "avg_requested_amount": exact_avg("requested_amount"),
-        "avg_approved_amount": exact_avg("approved_amount"),
-        "avg_credit_score": exact_avg("credit_score"),
-        "avg_processing_time_sec": exact_avg("processing_time_sec"),
+    }
+
+
+def _measures() -> dict[str, Column]:
+    return {
+        **{name: F.col(name) for name in _counts()},
+        "requested_amount_total": exact_value(F.col("requested_amount")),
+        "approved_amount_total": exact_value(F.col("approved_amount")),
+        **{f"avg_{name}": exact_value(F.col(name), mean=True) for name in SUMMED},
     }
 
 
@@ -45,21 +51,46 @@ CHANNEL_MEASURES = [
 ]
 
 
-def approval_mart(clean: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Group cleaned rows by `keys` (NULL is its own group) and add approval_rate."""
+# The marts that the batch job writes: their group columns and measures.
+MARTS = {
+    "agg_by_region_product": (["region_code", "product_type", "risk_level"], REGION_PRODUCT_MEASURES),
+    "agg_by_day": (["event_date"], PERIOD_MEASURES),
+    "agg_by_channel": (["channel", "employee_review_flag"], CHANNEL_MEASURES),
+}
+
+
+def group_totals(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of cleaned rows (NULL is its own group) the unrounded totals behind every measure."""
+    return clean.groupBy(*keys).agg(*[total.alias(name) for name, total in _counts().items()],
+                                    *[exact_parts(name).alias(name) for name in SUMMED])
+
+
+def merge_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group from the `group_totals` of separate inputs, as if these had been one."""
+    return totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _counts()],
+                                     *[merged_parts(name).alias(name) for name in SUMMED])
+
+
+def mart_of_totals(totals: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """The measures and approval_rate per group, rounded from its totals."""
     defs = _measures()
-    agg = clean.groupBy(*keys).agg(*[defs[m].alias(m) for m in measures])
-    return agg.withColumn("approval_rate", rate(F.col("approved_count"), F.col("applications_count")))
+    return totals.select(*keys, *[defs[m].alias(m) for m in measures],
+                         rate(F.col("approved_count"), F.col("applications_count")).alias("approval_rate"))
+
+
+def approval_mart(clean: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Group cleaned rows by `keys` and add approval_rate."""
+    return mart_of_totals(group_totals(clean, keys), keys, measures)
 
 
 def agg_by_region_product(clean: DataFrame) -> DataFrame:
     """Approval mart by region, product and risk level."""
-    return approval_mart(clean, ["region_code", "product_type", "risk_level"], REGION_PRODUCT_MEASURES)
+    return approval_mart(clean, *MARTS["agg_by_region_product"])
 
 
 def agg_by_day(clean: DataFrame) -> DataFrame:
     """Daily mart, ascending by date with the unparsed-time group first."""
-    return (approval_mart(clean, ["event_date"], PERIOD_MEASURES)
+    return (approval_mart(clean, *MARTS["agg_by_day"])
             .orderBy(F.col("event_date").asc_nulls_first()))
 
 
@@ -71,7 +102,7 @@ def agg_by_month(clean: DataFrame) -> DataFrame:
 
 def agg_by_channel(clean: DataFrame) -> DataFrame:
     """Approval mart by channel and employee review flag."""
-    return approval_mart(clean, ["channel", "employee_review_flag"], CHANNEL_MEASURES)
+    return approval_mart(clean, *MARTS["agg_by_channel"])
 
 
 def rolling_approval_rate(clean: DataFrame, days: int = 7) -> DataFrame:

@@ -72,7 +72,7 @@ def read_committed_parts(spark: SparkSession, path: str, schema: T.StructType |
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(path)
-    if not df.inputFiles():
+    if df.isEmpty() and not df.inputFiles():  # the paths are only listed for a folder without rows
         raise FileNotFoundError(f"no committed part files under {path}")
     return df
 
