@@ -33,7 +33,7 @@ BLANK_TEXT = r"^[ \t\r\n]*$"
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column of a simple type: rows, NULLs, blank texts and distinct non-NULL values.
+    """Per column of a simple type, in table order: rows, NULLs, blank texts and distinct non-NULL values.
 
     Each row gives one narrow (column, value) pair per column. Equal pairs are
     counted, merging before the shuffle, and all four measures follow from
@@ -58,7 +58,8 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.sum("n").alias("rows_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
         F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank_count"),
-        F.count("value").alias("distinct_count"))
+        F.count("value").alias("distinct_count")).orderBy(
+            F.array_position(F.array(*map(F.lit, df.columns)), F.col("column_name")))
 
 
 def time_format_violations(df: DataFrame, id_col: str, time_col: str) -> DataFrame:
