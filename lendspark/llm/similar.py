@@ -1,13 +1,15 @@
-"""Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
+"""Near-duplicate embeddings by hash tables of random hyperplanes.
 
-A rotation learned on a sample turns vectors into balanced binary codes. Each
-table indexes all codes by its own choice of bits. Vectors that meet in a
-bucket and have close codes are compared by cosine on the original vectors, in
-blocks, so only counts and one link per vector leave a task.
+Each table deals vectors into buckets by the sides of its own random planes on
+which they lie. Vectors that meet in a bucket are compared by cosine, in
+blocks, so only counts and one link per vector leave a task. The number of
+tables follows from the number of planes, so that a pair at the threshold is
+missed equally rarely in tables of any size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,67 +17,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.arrow import groups
+from lendspark.llm.arrow import groups, list_array
 from lendspark.llm.components import connected_components
 from lendspark.llm.scratch import Scratch
 from lendspark.llm.vectors import distinct_vectors, rows_of, usable_vectors
 from lendspark.sources.tables import read_table
 
-SAMPLE_ROWS = 10_000
-TABLES = 20
+MISSED = 1e-4  # chance that a pair exactly at the threshold meets in no table
+BUCKET = 500  # vectors per bucket if they are spread evenly
 BLOCK = 1000
 _seed = 11
 
 
-def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 30) -> np.ndarray:
-    """Projection (dimensions x bits) whose signs are balanced codes: principal axes, then alternating rotations."""
-    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    axes = np.linalg.eigh(sample.T @ sample)[1][:, ::-1][:, :bits]
-    projected = sample @ axes
-    turn = np.linalg.qr(np.random.default_rng(_seed).standard_normal((axes.shape[1],) * 2))[0]
-    for _ in range(rounds):
-        u, _, v = np.linalg.svd(np.where(projected @ turn >= 0, 1.0, -1.0).T @ projected)
-        turn = (u @ v).T
-    return axes @ turn
+def table_shape(count: int, cosine: float) -> tuple[int, int]:
+    """Planes per table and number of tables for `count` vectors."""
+    planes = max(0, math.ceil(math.log2(max(count, 1) / BUCKET)))
+    meet = (1 - math.acos(cosine) / math.pi) ** planes
+    return planes, 1 if meet == 1 else math.ceil(math.log(MISSED) / math.log1p(-meet))
 
 
-def _coded(projection: np.ndarray, masks: np.ndarray):
-    places = np.uint64(1) << np.arange(projection.shape[1], dtype=np.uint64)
-
+def _hashed(planes: int, tables: int):
+    """Adds `buckets`, the bucket of each vector in every table."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            code = (rows_of(batch.column("vector")).astype(np.float64) @ projection >= 0) @ places
-            for table, mask in enumerate(masks):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(code.view(np.int64)), pa.array(np.full(len(code), table, np.int32)),
-                     pa.array((code & mask).view(np.int64))], ["id", "code", "index", "bucket"])
+            if not batch.num_rows:
+                continue
+            vectors = rows_of(batch.column("vector")).astype(np.float64)
+            normals = np.random.default_rng(_seed).standard_normal((vectors.shape[1], tables * planes))
+            sides = (vectors @ normals >= 0).reshape(len(vectors), tables, planes)
+            buckets = sides @ (1 << np.arange(planes, dtype=np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, list_array(buckets.ravel(), np.full(len(vectors), tables))],
+                [*batch.schema.names, "buckets"])
     return run
 
 
-def _linked(masks: np.ndarray, cosine: float, reach: int):
+def _linked(cosine: float):
     """(id, links, least): linked rows of other vectors, counted once over all tables, and a link towards the smallest id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["index", "bucket", "i", "j"]):
             i, j, table = (group[c][0].as_py() for c in ("i", "j", "index"))
-            ids, code, copies, block = (group[c].to_numpy() for c in ("id", "code", "copies", "block"))
-            code = code.view(np.uint64)
-            a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
-            apart = code[a][:, None] ^ code[b]
-            x, y = np.nonzero((np.bitwise_count(apart) <= reach) & (ids[a][:, None] != ids[b]))
-            if not len(x):
-                continue
+            ids, copies, block = (group[c].to_numpy() for c in ("id", "copies", "block"))
             vectors = rows_of(group["vector"]).astype(np.float64)
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            near = (vectors[a] @ vectors[b].T)[x, y] >= cosine
-            x, y = x[near], y[near]
-            seen = np.zeros(len(x), bool)
-            for mask in masks[:table]:
-                seen |= (apart[x, y] & mask) == 0
-            fresh = ~seen
+            a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
+            x, y = np.nonzero((vectors[a] @ vectors[b].T >= cosine) & (ids[a][:, None] != ids[b]))
             x, y = a[x], b[y]
-            links = np.bincount(x[fresh], copies[y[fresh]], len(ids)).astype(np.int64)
+            buckets = rows_of(group["buckets"])
+            for earlier in range(table):
+                fresh = buckets[x, earlier] != buckets[y, earlier]
+                x, y = x[fresh], y[fresh]
+            if not len(x):
+                continue
+            links = np.bincount(x, copies[y], len(ids)).astype(np.int64)
             if i != j:
-                links += np.bincount(y[fresh], copies[x[fresh]], len(ids)).astype(np.int64)
+                links += np.bincount(y, copies[x], len(ids)).astype(np.int64)
             least, before = ids.copy(), None
             while before is None or (least != before).any():
                 before = least.copy()
@@ -92,38 +88,29 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     Vectors with a cosine of at least `cosine` are linked; n_links counts the
     other rows a vector is linked with, component_id is the smallest vec_id it can
-    reach, and kept marks the row of that id. Pairs are looked for where their
-    codes agree in all bits of a table, which finds nearly all close pairs and
-    fewer near the threshold. Vectors that cannot be compared (see
-    `usable_vectors`) are linked with nothing; a row without vec_id is kept.
+    reach, and kept marks the row of that id. A pair exactly at the threshold is
+    missed with a chance of `MISSED`, whatever the number of rows, and closer pairs
+    more rarely. Vectors that cannot be compared (see `usable_vectors`) are linked
+    with nothing; a row without vec_id is kept.
     """
     spark = rows.sparkSession
     scratch = Scratch(spark, "similar-vectors")
     valid = usable_vectors(rows)
     classes = scratch.save(distinct_vectors(valid, 1).select("id", "vector", "copies"))
-    sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
-    count = classes.count()
-    links = spark.createDataFrame([], "id long, links long, least long")
-    if count:
-        matrix = rows_of(sample).astype(np.float64)
-        projection = learn_rotation(matrix, min(64, matrix.shape[1]))
-        bits = projection.shape[1]
-        chosen = min(bits, max(8, int(np.log2(count)) - 2))
-        rng = np.random.default_rng(_seed)
-        masks = np.array([sum(1 << int(b) for b in rng.choice(bits, chosen, replace=False)) for _ in range(TABLES)],
-                         np.uint64)
-        entries = scratch.save(classes.select("id", "vector").mapInArrow(
-            _coded(projection, masks), "id long, code long, index int, bucket long"))
-        sizes = entries.groupBy("index", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-        blocks = F.ceil(F.col("n") / BLOCK)
-        members = (entries.join(sizes, ["index", "bucket"]).join(classes, "id")
-                   .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-                   .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-                   .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-        keys = ["index", "bucket", "i", "j"]
-        links = scratch.save(members.select(*keys, "id", "code", "vector", "copies", "block")
-                             .repartition(*keys).sortWithinPartitions(*keys)
-                             .mapInArrow(_linked(masks, cosine, int(0.33 * bits)), "id long, links long, least long"))
+    planes, tables = table_shape(classes.count(), cosine)
+    hashed = scratch.save(classes.mapInArrow(
+        _hashed(planes, tables), "id long, vector array<float>, copies long, buckets array<long>"))
+    entries = hashed.select("*", F.posexplode("buckets").alias("index", "bucket"))
+    large = entries.groupBy("index", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    members = (entries.join(large, ["index", "bucket"], "left")
+               .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+               .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
+    keys = ["index", "bucket", "i", "j"]
+    links = scratch.save(members.select(*keys, "id", "vector", "copies", "buckets", "block")
+                         .repartition(*keys).sortWithinPartitions(*keys)
+                         .mapInArrow(_linked(cosine), "id long, links long, least long"))
     joined = connected_components(links.select(F.col("id").alias("u"), F.col("least").alias("v")).distinct(), scratch)
     counted = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = (classes.join(counted, "id", "left").join(joined, "id", "left")

@@ -1,6 +1,7 @@
 """Embedding groups and nearest neighbours against all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,22 @@ def test_groups_equal_all_pairs(spark, table):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_are_found_in_tables_of_any_size(spark):
+    """Made-up pairs just above the threshold, among more and more random vectors."""
+    rng = np.random.default_rng(8)
+    for count in (2_000, 40_000):
+        x = rng.standard_normal((count, 64))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        aside = rng.standard_normal((1000, 64))
+        aside -= (aside * x[:1000]).sum(axis=1, keepdims=True) * x[:1000]
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        close = 0.901 * x[:1000] + (1 - 0.901 ** 2) ** 0.5 * aside
+        rows = spark.createDataFrame(pa.table({
+            "vec_id": np.arange(count + 1000), "embedding": list(np.concatenate([x, close]).astype(np.float32))}))
+        found = similar_vectors(rows).where((F.col("vec_id") >= count) & (F.col("component_id") == F.col("vec_id") - count))
+        assert found.count() >= 998
+
+
 def test_neighbours_with_ties(spark, table):
     x = np.array(made_up_vectors()[0], float)
     got = {}
