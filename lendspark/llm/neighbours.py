@@ -1,11 +1,8 @@
-"""Approximate nearest neighbours by inner product: an NN-descent graph and greedy search in it.
-
-The graph starts from exact neighbours within random-projection leaves. Each
-round joins every vector with the neighbours of its neighbours, in both
-directions, and keeps the nearest. Queries walk the finished graph for a few
-hops, always from the nearest vectors found so far, and the last candidates
-are ranked by the original vectors in double precision. On the way vectors are
-bytes, so that little is shuffled.
+"""Exact nearest neighbours by inner product.
+
+Queries are dealt into blocks and all vectors into slices. Every task streams
+one slice past one block and keeps only the nearest of each query, so what
+leaves a task does not grow with the slice.
 """
 
 from __future__ import annotations
@@ -17,147 +14,94 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendspark.llm.arrow import fixed_binary, groups
 from lendspark.llm.scratch import Scratch
 from lendspark.llm.vectors import distinct_vectors, rows_of, usable_vectors
 from lendspark.sources.tables import read_table
 
-DEGREE = 30  # neighbours kept per vector
-TREES = 12
-LEAF = 2000
-PROPOSALS = 10  # new neighbours that one vector can propose to each of its own
-ROUNDS = 10
-SETTLED = 0.02  # ends the rounds once a smaller share of the graph's links is new
-BEAM = 100  # candidates kept per query
-EXPANDED = 30  # of which so many are followed in each hop
-HOPS = 5
-_PAIR = "array<struct<s:int,id:long>>"
-
-
-def _codes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = column.to_pylist()
-    return np.frombuffer(b"".join(values), np.int8).reshape(len(values), -1).astype(np.float32)
-
-
-def _encode(scale: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = np.rint(rows_of(batch.column("vector")).astype(np.float64) * scale).astype(np.int8)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), fixed_binary(codes)], ["id", "code"])
-    return run
+QUERIES = 10_000  # about so many in a block
+SLICES = 32
+STEP = 500  # vectors compared with a block at once
+_KEYS = ["block", "slice", "held"]
 
 
-def _leaves(directions: np.ndarray, offsets: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = _codes(batch.column("code"))
-            for tree, (axes, middle) in enumerate(zip(directions, offsets)):
-                leaf = (codes @ axes > middle) @ (1 << np.arange(axes.shape[1]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("code"), pa.array(np.full(len(codes), tree, np.int32)),
-                     pa.array(leaf.astype(np.int64))], ["id", "code", "tree", "leaf"])
-    return run
-
-
-def _nearest_in_group(keys: list[str], keep: int):
-    """(u, s, id): for each vector of a group the `keep` nearest others that beat its worst neighbour so far."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Consecutive rows that agree in _KEYS, at most STEP at a time, with the values of these."""
+    for batch in batches:
+        keys = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in _KEYS], axis=1)
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:]):
+            for start in range(a, b, STEP):
+                yield tuple(keys[start].tolist()), batch.slice(start, min(STEP, b - start))
+
+
+class _Nearest:
+    """The `keep` nearest vectors of each query among those seen, equally near ones by id."""
+
+    def __init__(self, keep: int):
+        self.keep = keep
+        self.ids: list[np.ndarray] = []
+        self.vectors: list[np.ndarray] = []
+        self.queries = None
+
+    def ask(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids.append(ids)
+        self.vectors.append(vectors)
+
+    def see(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare vectors whose ids are larger than all seen before."""
+        if not self.ids:
+            return
+        if self.queries is None:
+            self.queries = np.concatenate(self.vectors)
+            self.row, self.score, self.id = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+            self.worst = np.full(len(self.queries), -np.inf)
+        near = self.queries @ vectors.T
+        better = near > self.worst[:, None]
+        if len(ids) > self.keep and np.isinf(self.worst).any():
+            better &= near >= np.partition(near, -self.keep, axis=1)[:, -self.keep, None]
+        row, column = np.nonzero(better)
+        if not len(row):
+            return
+        row, score = np.concatenate([self.row, row]), np.concatenate([self.score, near[row, column]])
+        id = np.concatenate([self.id, ids[column]])
+        order = np.lexsort((id, -score, row))
+        row, score, id = row[order], score[order], id[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        self.worst[row[place == self.keep - 1]] = score[place == self.keep - 1]
+        first = place < self.keep
+        self.row, self.score, self.id = row[first], score[first], id[first]
+
+    def result(self) -> Iterator[pa.RecordBatch]:
+        if self.queries is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(self.ids)[self.row]), pa.array(self.id)], ["query", "id"])
+
+
+def _compared(keep: int):
+    """(query, id): the `keep` nearest vectors of a slice for each query of a block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, keys):
-            ids, worst = group["id"].to_numpy(), group["worst"].to_numpy()
-            codes = _codes(group["code"])
-            near = codes @ codes.T
-            near[ids[:, None] == ids] = -np.inf
-            k = min(keep, len(ids) - 1)
-            if k < 1:
-                continue
-            best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-            score = np.take_along_axis(near, best, axis=1)
-            row, column = np.nonzero(score > worst[:, None])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row]), pa.array(score[row, column].astype(np.int32)), pa.array(ids[best[row, column]])],
-                ["u", "s", "id"])
+        at, nearest = None, _Nearest(keep)
+        for (block, part, held), rows in _runs(batches):
+            if (block, part) != at:
+                yield from nearest.result()
+                at, nearest = (block, part), _Nearest(keep)
+            take = nearest.see if held else nearest.ask
+            take(rows.column("id").to_numpy(), rows_of(rows.column("vector")).astype(np.float64))
+        yield from nearest.result()
     return run
 
 
-def _best(pairs: Column, keep: int) -> Column:
-    return F.slice(F.sort_array(F.array_distinct(pairs), asc=False), 1, keep)
-
-
-def _merged(graph: DataFrame, proposals: DataFrame) -> DataFrame:
-    """The graph with proposed neighbours (u, s, id), and how many of each vector's neighbours are new."""
-    added = proposals.groupBy("u").agg(_best(F.collect_list(F.struct("s", "id")), DEGREE).alias("added"))
-    both = _best(F.concat("near", F.coalesce("added", F.array().cast(_PAIR))), DEGREE)
-    return graph.join(added.withColumnRenamed("u", "id"), "id", "left").select(
-        "id", "code", both.alias("near"), F.size(F.array_except(both, F.col("near"))).alias("fresh"))
-
-
-def _both_ways(graph: DataFrame, seed: int) -> DataFrame:
-    """(v, id): the neighbours of each v, and about DEGREE of the vectors that have v as a neighbour."""
-    ahead = graph.select(F.col("id").alias("v"), F.explode("near.id").alias("id"))
-    back = ahead.select(F.col("id").alias("v"), F.col("v").alias("id"))
-    counts = back.groupBy("v").agg(F.count("*").alias("n"))
-    draw = F.pmod(F.xxhash64("v", "id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    return ahead.unionByName(back.join(counts, "v").where(draw * F.col("n") < DEGREE).drop("n")).distinct()
-
-
-def neighbour_graph(vectors: DataFrame, scratch: Scratch) -> DataFrame:
-    """(id, code, near): vectors as bytes with their nearest others, nearest first, for distinct `vectors` (id, vector)."""
-    largest = vectors.agg(F.max(F.array_max(F.transform("vector", lambda x: F.abs(x))))).first()[0] or 1.0
-    coded = scratch.save(vectors.mapInArrow(_encode(127 / largest), "id long, code binary"))
-    count = coded.count()
-    sample = coded.orderBy(F.xxhash64("id")).limit(5000).select("code").toArrow()["code"]
-    depth = max(0, int(np.ceil(np.log2(max(count, 1) / LEAF))))
-    dimensions = len(sample[0].as_py()) if len(sample) else 1
-    directions = np.random.default_rng(3).standard_normal((TREES, dimensions, depth)).astype(np.float32)
-    middles = np.median(_codes(sample) @ directions, axis=1) if len(sample) else np.zeros((TREES, depth))
-    leaves = coded.mapInArrow(_leaves(directions, middles), "id long, code binary, tree int, leaf long")
-    sizes = leaves.groupBy("tree", "leaf").agg(F.count("*").alias("n"))
-    keys = ["tree", "leaf", "part"]
-    placed = leaves.join(sizes, ["tree", "leaf"]).withColumn(
-        "part", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / (2 * LEAF)))).withColumn("worst", F.lit(-(1 << 31)))
-    first = (placed.repartition(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(_nearest_in_group(keys, DEGREE // 2), "u long, s int, id long"))
-    graph = scratch.save(_merged(coded.withColumn("near", F.array().cast(_PAIR)), first))
-    for turn in range(ROUNDS):
-        worst = F.when(F.size("near") == DEGREE, F.element_at("near", -1)["s"]).otherwise(-(1 << 31))
-        members = _both_ways(graph, turn).join(graph.select("id", "code", worst.alias("worst")), "id")
-        proposals = (members.repartition("v").sortWithinPartitions("v")
-                     .mapInArrow(_nearest_in_group(["v"], PROPOSALS), "u long, s int, id long"))
-        closer = scratch.save(_merged(graph, proposals))
-        scratch.discard(graph)
-        graph = closer
-        if (graph.agg(F.sum("fresh")).first()[0] or 0) < SETTLED * DEGREE * count:
-            break
-    return graph.drop("fresh")
-
-
-def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        score = np.einsum("ij,ij->i", _codes(batch.column("code")), _codes(batch.column("wanted"))) if len(batch) else []
-        yield pa.RecordBatch.from_arrays([batch.column("query"), pa.array(np.asarray(score, np.int32)), batch.column("id")],
-                                         ["query", "s", "id"])
-
-
-def _walk(graph: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFrame:
-    """(query, beam): the best candidates per query vector after greedy search from its own place in the graph."""
-    around = scratch.save(_both_ways(graph, ROUNDS).groupBy("v").agg(F.collect_list("id").alias("next")))
-    codes = graph.select("id", "code")
-    state = scratch.save(graph.join(starts, "id").select(
-        F.col("id").alias("query"), F.col("code").alias("wanted"), F.col("near").alias("beam"),
-        F.array("id").alias("followed")))
-    for _ in range(HOPS):
-        chosen = state.withColumn("chosen", F.slice(F.array_except("beam.id", "followed"), 1, EXPANDED))
-        found = (chosen.select("query", "wanted", "beam", F.explode("chosen").alias("v")).join(around, "v")
-                 .select("query", "wanted", F.explode(F.array_except("next", "beam.id")).alias("id"))
-                 .where("id != query").join(codes, "id").select("query", "wanted", "id", "code")
-                 .mapInArrow(_scored, "query long, s int, id long")
-                 .groupBy("query").agg(F.collect_set(F.struct("s", "id")).alias("found")))
-        further = scratch.save(chosen.join(found, "query", "left").select(
-            "query", "wanted", _best(F.concat("beam", F.coalesce("found", F.array().cast(_PAIR))), BEAM).alias("beam"),
-            F.concat("followed", "chosen").alias("followed")))
-        scratch.discard(state)
-        state = further
-    return state.select("query", "beam")
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
+    """(query, id): for each id of `queries` at least the `keep` nearest of the distinct `vectors` (id, vector), itself among them."""
+    blocks = max(1, -(-queries.count() // QUERIES))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = vectors.join(queries, "id").select(
+        "id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), every(SLICES).alias("slice"),
+        F.lit(0).alias("held"))
+    held = vectors.select(
+        "id", "vector", every(blocks).alias("block"),
+        F.pmod(F.xxhash64("id", F.lit(1)), F.lit(SLICES)).cast("int").alias("slice"), F.lit(1).alias("held"))
+    return (asked.unionByName(held).repartition(SLICES * blocks, "block", "slice").sortWithinPartitions(*_KEYS, "id")
+            .mapInArrow(_compared(keep), "query long, id long"))
 
 
 def nearest_neighbours(rows: DataFrame, queries: Column, count: int = 20) -> DataFrame:
@@ -165,18 +109,16 @@ def nearest_neighbours(rows: DataFrame, queries: Column, count: int = 20) -> Dat
 
     `rows` has vec_id and embedding; other columns can only be used in `queries`.
     Nearness is the inner product of the original vectors in double precision,
-    ties go to the smaller vec_id. Rows of one vector are one place in the graph,
-    so copies neither crowd it nor get lost. Vectors that cannot be compared
-    (see `usable_vectors`) are neither queries nor results.
+    ties go to the smaller vec_id. Every query is compared with all vectors, equal
+    ones once. Vectors that cannot be compared (see `usable_vectors`) are neither
+    queries nor results.
     """
     scratch = Scratch(rows.sparkSession, "neighbours")
     valid = usable_vectors(rows)
     classes = scratch.save(distinct_vectors(valid, count + 1))
     asked = scratch.save(usable_vectors(rows.where(queries)).distinct().join(
         classes.select("vector", F.col("id").alias("query")), "vector").select("query", F.col("id").alias("query_id")))
-    graph = neighbour_graph(classes.select("id", "vector"), scratch)
-    beams = _walk(graph, asked.select(F.col("query").alias("id")).distinct(), scratch)
-    pairs = beams.select("query", F.explode(F.concat("beam.id", F.array("query"))).alias("id"))
+    pairs = nearest_vectors(classes.select("id", "vector"), asked.select(F.col("query").alias("id")).distinct(), count + 1)
     vectors = classes.select("id", F.col("vector").cast("array<double>").alias("b"), "members")
     wanted = classes.select(F.col("id").alias("query"), F.col("vector").cast("array<double>").alias("a"))
     product = F.aggregate(F.zip_with("a", "b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)

@@ -69,5 +69,27 @@ def test_neighbours_with_ties(spark, table):
         assert sorted(ranks) == list(range(1, 21))
         assert all(abs(score - scores[i]) < 1e-9 for i, score in ranks.values())
         found += len(set(order) & {i for i, _ in ranks.values()})
-    assert found >= 0.97 * 20 * len(got)
+    assert found == 20 * len(got)
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def check_nearest(spark, x):
+    """The 20 nearest of every hundredth row of `x` are those of a comparison with all rows."""
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    got = {}
+    for r in nearest_neighbours(rows, F.col("vec_id") % 100 == 0, 20).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    x = x.astype(float)
+    right = 0
+    for q in range(0, len(x), 100):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        right += len(got[q] & set(np.argsort(-scores)[:20].tolist()))
+    assert right == 20 * len(got)
+
+
+def test_neighbours_in_a_large_group_of_close_vectors(spark):
+    """Made-up unit vectors with pairwise cosines of about 0.999."""
+    rng = np.random.default_rng(9)
+    x = rng.standard_normal(64) + 0.03 * rng.standard_normal((5000, 64))
+    check_nearest(spark, (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32))
