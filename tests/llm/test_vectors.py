@@ -93,3 +93,11 @@ def test_neighbours_in_a_large_group_of_close_vectors(spark):
     rng = np.random.default_rng(9)
     x = rng.standard_normal(64) + 0.03 * rng.standard_normal((5000, 64))
     check_nearest(spark, (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32))
+
+
+def test_neighbours_beside_one_large_component(spark):
+    """Made-up unit vectors, one of them with a component of 100."""
+    x = np.random.default_rng(10).standard_normal((3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7, 3] = 100
+    check_nearest(spark, x.astype(np.float32))
