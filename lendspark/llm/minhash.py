@@ -94,8 +94,8 @@ def _sets(shingle_words: int):
 
 
 def _floor(similarity: float) -> float:
-    """Share of equal minima that a pair of this similarity falls short of once in about 2,000 times."""
-    return similarity - 3.3 * (similarity * (1 - similarity) / MINIMA) ** 0.5
+    """Share of equal minima that a pair of this similarity falls short of once in about 300,000 times."""
+    return similarity - 4.8 * (similarity * (1 - similarity) / MINIMA) ** 0.5
 
 
 def _alike(least: float):

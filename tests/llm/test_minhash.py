@@ -1,12 +1,13 @@
 """Near-duplicate groups against a brute-force comparison of all pairs."""
 
+import math
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from lendspark.llm.minhash import drop_near_duplicates, near_duplicates
+from lendspark.llm.minhash import MINIMA, _floor, drop_near_duplicates, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -66,3 +67,9 @@ def test_odd_rows_and_clashing_columns(spark):
     assert left.columns == docs.columns
     assert sorted(r.component_id for r in left.collect()) == [1, 2, 4, 5]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_signatures_lose_no_more_pairs_than_bands():
+    least = math.ceil(_floor(0.8) * MINIMA)
+    lost = sum(math.comb(MINIMA, k) * 0.8 ** k * 0.2 ** (MINIMA - k) for k in range(least))
+    assert lost < 1 / 300_000
