@@ -20,8 +20,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group of near-duplicates, and one row of those that repeat its doc_id and text."""
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return (drop_near_duplicates(docs).withColumn("unnamed_row", unnamed)
+            .dropDuplicates(["doc_id", "text", "unnamed_row"]).select(*docs.columns))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
