@@ -30,6 +30,7 @@ SAMPLE_RECORDS = 1000
 SAMPLE_RECORD_BYTES = 32_768
 LEVEL = 6
 _RECORD_ID = "<urn:page:%d>"
+_UNNAMED_ID = "<urn:sha1:%s>"  # of url and payload digest
 
 
 def payload_digest(payload: bytes) -> str:
@@ -37,13 +38,19 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record_id(page_id: int | None, url: str | None, payload: bytes) -> str:
+    if page_id is not None:
+        return _RECORD_ID % page_id
+    return _UNNAMED_ID % payload_digest(f"{payload_digest(payload)} {url or ''}".encode())
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit record without the payload if it refers to another page's record."""
     kind = "response" if refers_to is None else "revisit"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + (payload if refers_to is None else b"")
     headers = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {_RECORD_ID % page_id}", f"WARC-Date: {date}",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {_record_id(page_id, url, payload)}", f"WARC-Date: {date}",
         f"WARC-Target-URI: {urllib.parse.quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(block)}"]
@@ -58,7 +65,7 @@ def parse_record(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
+    page = lambda name: int(fields[name][len("<urn:page:"):-1]) if fields.get(name, "").startswith("<urn:page:") else None
     revisit = fields["WARC-Type"] == "revisit"
     return {"page_id": page("WARC-Record-ID"), "url": urllib.parse.unquote(fields["WARC-Target-URI"]),
             "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
@@ -83,9 +90,10 @@ def write_archive(pages: DataFrame, folder: str) -> None:
 
     Of the pages with equal payloads the one with the smallest page_id is a
     response and the others are revisits that refer to it. NULL html is an empty
-    payload. Rows without page_id are left out.
+    payload. A page without page_id gets a record id made from its url and payload,
+    and is a revisit only of a page that has one.
     """
-    rows = pages.where("page_id is not null").select(
+    rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
     dictionary = build_dictionary(rows)

@@ -62,6 +62,14 @@ def test_archive_round_trip(spark, tmp_path):
     assert reader.read(8) == b"WARC/1.1"
 
 
+def test_pages_without_id_are_archived(spark, tmp_path):
+    pages = [(None, "u", "alone"), (None, "v", "shared"), (4, "w", "shared")]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive"))
+    got = {r.url: (r.page_id, r.refers_to, r.payload and bytes(r.payload))
+           for r in read_archive(spark, str(tmp_path / "archive")).collect()}
+    assert got == {"u": (None, None, b"alone"), "v": (None, 4, None), "w": (4, None, b"shared")}
+
+
 def test_empty_archive(spark, tmp_path):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert read_archive(spark, str(tmp_path / "none")).count() == 0
