@@ -21,7 +21,7 @@ from lendspark.sources.tables import read_table
 QUERIES = 10_000  # about so many in a block
 SLICES = 32
 STEP = 500  # vectors compared with a block at once
-_KEYS = ["block", "slice", "held"]
+_KEYS = ["length", "block", "slice", "held"]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -80,10 +80,10 @@ def _compared(keep: int):
     """(query, id): the `keep` nearest vectors of a slice for each query of a block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, nearest = None, _Nearest(keep)
-        for (block, part, held), rows in _runs(batches):
-            if (block, part) != at:
+        for (*group, held), rows in _runs(batches):
+            if group != at:
                 yield from nearest.result()
-                at, nearest = (block, part), _Nearest(keep)
+                at, nearest = group, _Nearest(keep)
             take = nearest.see if held else nearest.ask
             take(rows.column("id").to_numpy(), rows_of(rows.column("vector")).astype(np.float64))
         yield from nearest.result()
@@ -95,12 +95,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, keep: int) -> DataFr
     blocks = max(1, -(-queries.count() // QUERIES))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = vectors.join(queries, "id").select(
-        "id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), every(SLICES).alias("slice"),
-        F.lit(0).alias("held"))
+        "id", "vector", F.size("vector").alias("length"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
+        every(SLICES).alias("slice"), F.lit(0).alias("held"))
     held = vectors.select(
-        "id", "vector", every(blocks).alias("block"),
+        "id", "vector", F.size("vector").alias("length"), every(blocks).alias("block"),
         F.pmod(F.xxhash64("id", F.lit(1)), F.lit(SLICES)).cast("int").alias("slice"), F.lit(1).alias("held"))
-    return (asked.unionByName(held).repartition(SLICES * blocks, "block", "slice").sortWithinPartitions(*_KEYS, "id")
+    return (asked.unionByName(held).repartition(SLICES * blocks, *_KEYS[:-1]).sortWithinPartitions(*_KEYS, "id")
             .mapInArrow(_compared(keep), "query long, id long"))
 
 

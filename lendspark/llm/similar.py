@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendspark.llm.arrow import groups, list_array
 from lendspark.llm.components import connected_components
 from lendspark.llm.scratch import Scratch
-from lendspark.llm.vectors import distinct_vectors, rows_of, usable_vectors
+from lendspark.llm.vectors import distinct_vectors, equally_long, rows_of, usable_vectors
 from lendspark.sources.tables import read_table
 
 MISSED = 1e-4  # chance that a pair exactly at the threshold meets in no table
@@ -39,9 +39,7 @@ def table_shape(count: int, cosine: float) -> tuple[int, int]:
 def _hashed(planes: int, tables: int):
     """Adds `buckets`, the bucket of each vector in every table."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in equally_long(whole)):
             vectors = rows_of(batch.column("vector")).astype(np.float64)
             normals = np.random.default_rng(_seed).standard_normal((vectors.shape[1], tables * planes))
             sides = (vectors @ normals >= 0).reshape(len(vectors), tables, planes)
@@ -55,7 +53,7 @@ def _hashed(planes: int, tables: int):
 def _linked(cosine: float):
     """(id, links, least): linked rows of other vectors, counted once over all tables, and a link towards the smallest id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["index", "bucket", "i", "j"]):
+        for group in groups(batches, ["length", "index", "bucket", "i", "j"]):
             i, j, table = (group[c][0].as_py() for c in ("i", "j", "index"))
             ids, copies, block = (group[c].to_numpy() for c in ("id", "copies", "block"))
             vectors = rows_of(group["vector"]).astype(np.float64)
@@ -100,14 +98,14 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.9) -> DataFrame:
     planes, tables = table_shape(classes.count(), cosine)
     hashed = scratch.save(classes.mapInArrow(
         _hashed(planes, tables), "id long, vector array<float>, copies long, buckets array<long>"))
-    entries = hashed.select("*", F.posexplode("buckets").alias("index", "bucket"))
-    large = entries.groupBy("index", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    entries = hashed.select("*", F.size("vector").alias("length"), F.posexplode("buckets").alias("index", "bucket"))
+    large = entries.groupBy("length", "index", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1).cast("long"))
-    members = (entries.join(large, ["index", "bucket"], "left")
+    members = (entries.join(large, ["length", "index", "bucket"], "left")
                .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
                .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-    keys = ["index", "bucket", "i", "j"]
+    keys = ["length", "index", "bucket", "i", "j"]
     links = scratch.save(members.select(*keys, "id", "vector", "copies", "buckets", "block")
                          .repartition(*keys).sortWithinPartitions(*keys)
                          .mapInArrow(_linked(cosine), "id long, links long, least long"))

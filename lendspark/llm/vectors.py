@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,16 +15,14 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     """(id, vector) of the rows of `rows` (vec_id, embedding) whose vectors can be compared.
 
     Left out are vectors that are NULL, zero or hold a NULL, infinite or NaN
-    component, those whose length is not the table's most frequent, and rows
-    without vec_id.
+    component, and rows without vec_id. Vectors of different lengths can only be
+    compared with others of their own length.
     """
     vector = F.col("embedding").cast("array<double>")
     fit = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(
         vector, lambda x: x != 0)
-    good = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<float>").alias("vector"),
+    return rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<float>").alias("vector"),
                        fit.alias("fit")).where("fit and id is not null").drop("fit")
-    length = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("vector") == (length.n if length else 0))
 
 
 def distinct_vectors(vectors: DataFrame, members: int) -> DataFrame:
@@ -40,6 +41,13 @@ def distinct_vectors(vectors: DataFrame, members: int) -> DataFrame:
         F.slice(F.array_sort(F.collect_list("id")), 1, members).alias("members"))
 
 
+def equally_long(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch by the length of their `vector`."""
+    lengths = pc.list_value_length(batch.column("vector"))
+    for length in lengths.unique():
+        yield batch.filter(pc.equal(lengths, length))
+
+
 def rows_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long lists of numbers as a matrix."""
     if isinstance(column, pa.ChunkedArray):

@@ -101,3 +101,13 @@ def test_neighbours_beside_one_large_component(spark):
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     x[7, 3] = 100
     check_nearest(spark, x.astype(np.float32))
+
+
+def test_vectors_of_two_lengths(spark):
+    rows = spark.createDataFrame(
+        [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [1.0, 0.1, 0.0])],
+        "vec_id long, embedding array<float>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(rows).collect()} == {
+        1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4)}
+    got = nearest_neighbours(rows, F.col("vec_id").isin(1, 4)).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(1, 1, 2), (1, 2, 3), (4, 1, 5), (4, 2, 6)]
