@@ -213,6 +213,6 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in all documents: counts and a digest of what stands in plain writing, then all spans and the disguised ones' number."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
                         (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised"))

@@ -1,12 +1,13 @@
 """Personal data against the plain patterns, and disguised forms. All identifiers are made up."""
 
+import hashlib
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from lendspark.llm.personal import KINDS, find_disguised, find_personal_data, find_plain, mask_personal_data
+from lendspark.llm.personal import KINDS, document_personal_data, find_disguised, find_personal_data, find_plain, mask_personal_data
 
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -74,3 +75,11 @@ def test_rows(spark):
     masked = [tuple(r) for r in mask_personal_data(docs).collect()]
     assert masked == [(1, "é [EMAIL], [IP]"), (2, None), (3, ""), (None, "[EMAIL]"), (1, "é [EMAIL], [IP]"), (4, "plain")]
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_digests_of_documents(spark, tmp_path):
+    rows = [(1, "é a@b.c, 1.2.3.4 and jo [at] b.c"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: tuple(r)[1:] for r in document_personal_data(spark, str(tmp_path)).collect()}
+    digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    assert got == {1: (1, 1, 0, 0, digest("email:2:7,ip:9:16"), "email:2:7,ip:9:16,email:21:32", 1), 2: (0, 0, 0, 0, digest(""), "", 0)}
