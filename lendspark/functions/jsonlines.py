@@ -30,23 +30,27 @@ def once(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def one_object(text: Column, schema: T.StructType) -> Column:
     """The fields of a text that is exactly one JSON object; NULL for any other text.
 
     A field of the wrong type is NULL alone, except that a text field takes a
     number, boolean, list or object as its JSON text.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), F.sha1(text), F.lit('"}]'))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), _hash(text), F.lit('"}]'))
     rows = T.ArrayType(T.StructType([*schema.fields, T.StructField(_SEAL, T.StringType())]))
     return once(F.from_json(sealed, rows, JSON_OPTIONS), lambda parsed: F.when(
-        (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_SEAL] == F.sha1(text)), F.get(parsed, F.lit(0))))
+        (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_SEAL] == _hash(text)), F.get(parsed, F.lit(0))))
 
 
 def _one_value(text: Column) -> Column:
     """Whether a text is one JSON value of any kind; very deep lists count as none."""
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), F.sha1(text), F.lit('"]'))
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), _hash(text), F.lit('"]'))
     return once(F.from_json(sealed, T.ArrayType(T.StringType()), JSON_OPTIONS), lambda parsed: F.coalesce(
-        (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == F.sha1(text)), F.lit(False)))
+        (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == _hash(text)), F.lit(False)))
 
 
 def line_check(line: Column) -> Column:

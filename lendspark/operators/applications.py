@@ -100,3 +100,16 @@ def decision_history(clean: DataFrame) -> DataFrame:
     return (records.withColumn("changed", changed).where("changed")
             .select("application_id", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"),
                     "decision_status"))
+
+
+def largest_requests(raw: DataFrame, groups: list[str], count: int = 5) -> DataFrame:
+    """The `count` applications with the largest requested amount per group, each with its largest amount there.
+
+    Equal amounts go by application id. Every task keeps only its own first ones
+    of a group before the shuffle that ranks them.
+    """
+    amounts = (raw.where("application_id is not null and requested_amount is not null")
+               .groupBy(*groups, "application_id").agg(F.max("requested_amount").alias("requested_amount")))
+    order = Window.partitionBy(*groups).orderBy(F.desc("requested_amount"), "application_id")
+    return (amounts.withColumn("request_rank", F.row_number().over(order)).where(F.col("request_rank") <= count)
+            .select(*groups, "request_rank", "application_id", "requested_amount"))

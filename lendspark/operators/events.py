@@ -42,11 +42,20 @@ def drop_blank_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("raw_json").rlike(NON_BLANK))
 
 
-# Names of the event's text fields (top level, customer, scoring, documents).
-TEXT_FIELDS = ["application_id", "customer_id", "region", "risk_level", "type", "status",
-               "decision_status", "submitted_at"]
-# A name of a text field before a value that starts like a number, boolean, list or object.
-NON_TEXT_VALUE = r'"(' + "|".join(TEXT_FIELDS) + r')"[ \t\r\n]*:[ \t\r\n]*[-0-9tfNI\[{]'
+# How Spark's reader writes a number, boolean, list or object that it finds in a text field.
+NON_TEXT_VALUE = r"(?m)^(?:[\[{]|(?:true|false|NaN|[-+]?INF|[-+]?Infinity|[-+.0-9eE]+)$)"
+
+
+def _texts(value: Column, kind: T.StructType) -> list[Column]:
+    """All text fields below a parsed value, those in lists as lists."""
+    found = []
+    for f in kind.fields:
+        inner = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType
+        if isinstance(inner, T.StructType):
+            found += _texts(value[f.name], inner)
+        elif isinstance(inner, T.StringType):
+            found.append(value[f.name])
+    return found
 
 
 def _kinds_kept(kind: T.DataType) -> T.DataType:
@@ -74,7 +83,7 @@ def _with_parses(decoded: DataFrame) -> DataFrame:
     """Add `_lenient`, the parsed payload, and `event`, the same without text fields that hold other values.
 
     Spark's reader keeps a number or list in a text field as its text. The few
-    payloads where that may have happened are parsed again in a way that tells.
+    payloads with a text that may come from one are parsed again in a way that tells.
 
     The parse is the costly step, so it must run once per message. It is
     produced by a one-element `inline` generator: the optimizer does not push
@@ -88,8 +97,9 @@ def _with_parses(decoded: DataFrame) -> DataFrame:
     exact = _only_texts(one_object(raw, _kinds_kept(EVENT_SCHEMA)), EVENT_SCHEMA).cast(EVENT_SCHEMA)
     plain = F.when(F.col("_lenient").isNotNull(), F.struct(*[F.col("_lenient")[f.name].alias(f.name)
                                                               for f in EVENT_SCHEMA.fields])).cast(EVENT_SCHEMA)
+    doubtful = F.concat_ws("\n", *_texts(F.col("_lenient"), EVENT_SCHEMA)).rlike(NON_TEXT_VALUE)
     return parsed.select(*decoded.columns, F.inline(F.array(F.struct(
-        plain.alias("_lenient"), F.when(raw.rlike(NON_TEXT_VALUE), exact).otherwise(plain).alias("event")))))
+        plain.alias("_lenient"), F.when(doubtful, exact).otherwise(plain).alias("event")))))
 
 
 def with_event(decoded: DataFrame) -> DataFrame:

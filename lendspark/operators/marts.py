@@ -134,3 +134,19 @@ def review_workload_by_day(clean: DataFrame) -> DataFrame:
         .alias("review_hours"),
         F.sum("is_manual_review").cast("bigint").alias("manual_review_count"),
     )
+
+
+def approval_cube(clean: DataFrame, columns: list[str]) -> DataFrame:
+    """Counts and approval rate for every choice of `columns` to group by, down to one grand total.
+
+    The rows are counted once at the finest grain; only these counts are then
+    added up for the other levels. `all_<plural>` tells a subtotal, whose column is NULL,
+    from the group of rows without a value.
+    """
+    counts = clean.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"), F.sum("is_approved").alias("a"))
+    flags = [F.grouping(c).cast("boolean").alias(f"all_{c.split('_')[0]}s") for c in columns]
+    cube = counts.cube(*columns).agg(*flags, F.sum("n").alias("applications_count"), F.sum("a").alias("approved_count"))
+    # Without any row there is no grand total either.
+    return cube.where("applications_count is not null").select(
+        *columns, *[f"all_{c.split('_')[0]}s" for c in columns], "applications_count", "approved_count",
+        rate(F.col("approved_count"), F.col("applications_count")).alias("approval_rate"))

@@ -73,3 +73,14 @@ def time_format_violations(df: DataFrame, id_col: str, time_col: str) -> DataFra
 def exact_duplicates(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per distinct row over `columns` (NULLs equal), with its number of copies."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def copy_differences(source: DataFrame, copy: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows over `columns` that `source` and `copy` hold a different number of times, with both numbers.
+
+    NULL equals NULL and nothing else. Repeats are counted before the shuffle.
+    """
+    held = source.select(*columns, F.lit(1).alias("s"), F.lit(0).alias("c")).unionByName(
+        copy.select(*columns, F.lit(0).alias("s"), F.lit(1).alias("c")))
+    return (held.groupBy(*columns).agg(F.sum("s").alias("source_copies"), F.sum("c").alias("snapshot_copies"))
+            .where("source_copies != snapshot_copies"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.operators import applications as ops
-from lendspark.operators import approx, charts, customers, marts, ml, quality
+from lendspark.operators import approx, charts, customers, marts, ml, quality, timelines
 from lendspark.plans._inputs import cleaned, table
 from lendspark.schemas import APPLICATION_COLUMNS
 from lendspark.session import work_dir
@@ -118,6 +118,21 @@ def application_decision_history(spark: SparkSession, tables_dir: str) -> DataFr
     return ops.decision_history(cleaned(spark, tables_dir))
 
 
+def decision_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many applications stand in each decision status at the end of each day, to follow the review backlog."""
+    return timelines.backlog_by_day(ops.decision_history(cleaned(spark, tables_dir)))
+
+
+def approval_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval counts and rates by region, product and channel with all subtotals, for drill-down reports."""
+    return marts.approval_cube(cleaned(spark, tables_dir), ["region_code", "product_type", "channel"])
+
+
+def largest_requests_by_region_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five applications with the largest requested amount per region and product, for review by a credit officer."""
+    return ops.largest_requests(table(spark, tables_dir, "applications"), ["region_code", "product_type"])
+
+
 def review_workload_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewed applications, their processing hours and manual-review decisions per date."""
     return marts.review_workload_by_day(cleaned(spark, tables_dir))

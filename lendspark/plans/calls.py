@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import calls as ops
-from lendspark.operators import quality
-from lendspark.plans._inputs import table
+from lendspark.operators import quality, timelines
+from lendspark.plans._inputs import cleaned, table
 from lendspark.schemas import CALL_COLUMNS, CALL_SCHEMA
 from lendspark.session import work_dir
 
@@ -71,6 +71,16 @@ def answered_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataF
     return ops.answered_duration_percentiles(table(spark, tables_dir, "call_records"))
 
 
+def calls_with_region_approval_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each call with its region's approval rate on the last earlier day with applications, to relate calls to decisions."""
+    return timelines.with_region_approval_rate(table(spark, tables_dir, "call_records"), cleaned(spark, tables_dir))
+
+
+def applications_after_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications that each call's region received in the 24 hours after it, to estimate what calling brings in."""
+    return timelines.applications_after_calls(table(spark, tables_dir, "call_records"), cleaned(spark, tables_dir))
+
+
 def call_records_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct call rows with their number of copies."""
     return quality.exact_duplicates(table(spark, tables_dir, "call_records"), CALL_COLUMNS)

@@ -2,6 +2,7 @@
 
     python -m lendspark.plans.jobs batch --input <csv folder> --output <folder>
     python -m lendspark.plans.jobs stream --bootstrap-servers ... --topic ... --output ... --checkpoint ...
+    python -m lendspark.plans.jobs backfill --bootstrap-servers ... --topic ... --offsets 0:10:10000 1:10:10000 --output ...
     python -m lendspark.plans.jobs publish --input <jsonl folder> --bootstrap-servers ... --topic ...
     python -m lendspark.plans.jobs export --source <parquet folder> --target <csv folder>
     python -m lendspark.plans.jobs calls --input <csv folder> --table <folder> --snapshot <folder>
@@ -213,20 +214,21 @@ def run_export(spark: SparkSession, source: str, target: str, schema, single_fil
     return spark.read.parquet(f"{target}_report")
 
 
-def main(argv: list[str] | None = None) -> None:
-    """Command-line entry point for the jobs."""
-    from lendspark.session import build_session
-    from lendspark.sources.topics import kafka_options, read_topic
-    from lendspark.streaming.events import flatten_to_parquet
+def _offset_range(text: str) -> tuple[int, int, int]:
+    partition, start, end = map(int, text.split(":"))
+    return partition, start, end
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendspark.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
     b = sub.add_parser("batch")
     b.add_argument("--input", required=True)
     b.add_argument("--output", required=True)
     s = sub.add_parser("stream")
+    f = sub.add_parser("backfill", help="flatten a range of offsets again into a plain Parquet folder")
     p = sub.add_parser("publish")
-    for q in (s, p):
+    for q in (s, f, p):
         q.add_argument("--bootstrap-servers", required=True)
         q.add_argument("--topic", required=True)
         q.add_argument("--username")
@@ -236,6 +238,9 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--output", required=True)
     s.add_argument("--starting-offsets", default="earliest")
     s.add_argument("--max-offsets-per-trigger", type=int, default=200_000)
+    f.add_argument("--offsets", required=True, nargs="+", type=_offset_range, metavar="PARTITION:START:END",
+                   help="per partition its first offset and the one after its last")
+    f.add_argument("--output", required=True)
     p.add_argument("--input", required=True)
     p.add_argument("--report", required=True)
     e = sub.add_parser("export")
@@ -246,18 +251,27 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--input", required=True)
     c.add_argument("--table", required=True)
     c.add_argument("--snapshot", required=True)
-    args = parser.parse_args(argv)
+    return parser
 
-    spark = build_session(f"lendspark-{args.job}")
+
+def run_command(spark: SparkSession, argv: list[str] | None = None) -> None:
+    """Run the job that the command line names in an existing session."""
+    from lendspark.sources.topics import kafka_options, read_topic, read_topic_range
+    from lendspark.streaming.events import flatten_to_parquet
+
+    args = _parser().parse_args(argv)
+    if args.job in ("stream", "backfill", "publish"):
+        opts = kafka_options(args.bootstrap_servers, args.username, args.password, truststore=args.ssl_truststore)
     if args.job == "batch":
         run_batch(spark, args.input, args.output)
+    elif args.job == "backfill":
+        start, end = ({r[0]: r[i] for r in args.offsets} for i in (1, 2))
+        messages = read_topic_range(spark, opts, args.topic, start, end)
+        run_offset_backfill(messages, {p: (start[p], end[p]) for p in start}, args.output)
     elif args.job == "stream":
-        opts = kafka_options(args.bootstrap_servers, args.username, args.password, truststore=args.ssl_truststore)
         stream = read_topic(spark, opts, args.topic, args.starting_offsets, args.max_offsets_per_trigger)
         flatten_to_parquet(stream, args.output, args.checkpoint)
     elif args.job == "publish":
-        opts = kafka_options(args.bootstrap_servers, args.username, args.password,
-                             truststore=args.ssl_truststore)
         from lendspark.sources.text import read_lines
         result = run_publish(spark, read_lines(spark, args.input), report_dir=args.report,
                              kafka=opts, topic=args.topic)
@@ -270,7 +284,17 @@ def main(argv: list[str] | None = None) -> None:
         for name, df in (result.checks or {}).items():
             print(name)
             df.show(truncate=False)
-    spark.stop()
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command-line entry point: one job in its own session."""
+    from lendspark.session import build_session
+    _parser().parse_args(argv)  # wrong arguments end here, before a session starts
+    spark = build_session("lendspark")
+    try:
+        run_command(spark, argv)
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -145,3 +145,11 @@ def test_fixed_clock_for_processed_at(spark):
     clock = dt.datetime(2026, 5, 3, 0, 0, 0)
     rows = ops.flatten_loan_events(messages(spark, [event()]), processed_at(clock)).collect()
     assert [r.processed_at for r in rows] == [clock]
+
+
+def test_text_fields_with_other_values_are_null_however_their_names_are_written(spark):
+    values = ['{"application_id": 5, "decision_status": "5"}', r'{"\u0061pplication_id": 5, "decision_status": "true"}',
+              '{"application_id": "a", "customer": {"region": [1]}, "documents": [{"type": true, "status": "-1e5"}]}']
+    got = ops.flatten_loan_events(messages(spark, values)).orderBy("kafka_offset").collect()
+    assert [(r.application_id, r.decision_status, r.region_code, r.document_type, r.document_status) for r in got] == [
+        (None, "5", None, None, None), (None, "true", None, None, None), ("a", None, None, None, "-1e5")]
