@@ -1,7 +1,7 @@
 """Web archives of individually compressed records that share an embedded Zstandard dictionary.
 
 Every file starts with the dictionary in a skippable frame, then holds one
-frame per WARC record. Empty skippable frames separate the records, so a file
+frame per WARC record, or several where one would hold the separator. Empty skippable frames separate the records, so a file
 is plain Zstandard to any decoder and still splits between tasks. Spark's text
 source carries the bytes, which keeps the archive on whatever store and commit
 protocol the cluster uses.
@@ -79,10 +79,32 @@ def build_dictionary(pages: DataFrame) -> bytes:
     every = max(1, small.count() // SAMPLE_RECORDS)
     rows = small.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).limit(2 * SAMPLE_RECORDS).collect()
     records = [warc_record(r.page_id, r.url, r.html.encode(), None, "2000-01-01T00:00:00Z") for r in rows]
+    records = [r for r in records if SEPARATOR.encode() not in r]
+    header = warc_record(0, None, b"", None, "")
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except zstandard.ZstdError:  # too few records to train on: their own bytes serve as well
-        return b"".join([warc_record(0, None, b"", None, ""), *records])[-DICTIONARY_BYTES:]
+        trained = b"".join([header, *records])[-DICTIONARY_BYTES:]
+    return trained if SEPARATOR.encode() not in trained else header
+
+
+def packed_record(packer: zstandard.ZstdCompressor, record: bytes) -> bytes:
+    """The record in one frame, or in as many as it takes to keep the separator out of them."""
+    frame = packer.compress(record)
+    if SEPARATOR.encode() not in frame:
+        return frame
+    half = len(record) // 2
+    return packed_record(packer, record[:half]) + packed_record(packer, record[half:])
+
+
+def unpacked_record(unpacker: zstandard.ZstdDecompressor, frames: bytes) -> bytes:
+    """The content of consecutive frames."""
+    parts = []
+    while frames:
+        reader = unpacker.decompressobj()
+        parts.append(reader.decompress(frames))
+        frames = reader.unused_data
+    return b"".join(parts)
 
 
 def write_archive(pages: DataFrame, folder: str) -> None:
@@ -91,7 +113,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     Of the pages with equal payloads the one with the smallest page_id is a
     response and the others are revisits that refer to it. NULL html is an empty
     payload. A page without page_id gets a record id made from its url and payload,
-    and is a revisit only of a page that has one.
+    and is a revisit only of a page that has one. Rows that repeat both page_id and
+    html each get a record, with the same record id.
     """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
@@ -105,15 +128,14 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         frame = lambda values: pa.RecordBatch.from_arrays([pa.array(values, pa.binary())], ["frame"])
         raw = shared.value
         yield frame([DICTIONARY_MAGIC + len(raw).to_bytes(4, "little") + raw])
-        pack = [zstandard.ZstdCompressor(level, dict_data=zstandard.ZstdCompressionDict(raw)) for level in (LEVEL, 1, 12)]
+        packer = zstandard.ZstdCompressor(LEVEL, dict_data=zstandard.ZstdCompressionDict(raw))
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 frames = []
                 for r in batch.slice(start, 200).to_pylist():
                     refers_to = r["first"] if r["first"] != r["page_id"] else None
                     record = warc_record(r["page_id"], r["url"], r["html"].encode(), refers_to, date)
-                    tries = (p.compress(record) for p in pack)
-                    frames.append(next(f for f in tries if SEPARATOR.encode() not in f))
+                    frames.append(packed_record(packer, record))
                 yield frame(frames)
 
     records = rows.join(firsts.drop("n"), "digest", "left").select("page_id", "url", "html", "first")
@@ -137,7 +159,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                            ("payload", pa.binary())])
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
-                rows = [parse_record(unpack.decompress(f)) for f in batch.column(0).slice(start, 200).to_pylist()]
+                rows = [parse_record(unpacked_record(unpack, f)) for f in batch.column(0).slice(start, 200).to_pylist()]
                 yield pa.RecordBatch.from_pylist(rows, kinds)
 
     return frames.where(~leading).mapInArrow(run, schema)

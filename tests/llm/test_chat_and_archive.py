@@ -2,12 +2,13 @@
 
 import base64
 import hashlib
+import random
 
 import zstandard
 from pyspark.sql import functions as F
 
 from lendspark.llm.chat import canonical_turns, format_conversations, read_turns
-from lendspark.llm.warc import read_archive, write_archive
+from lendspark.llm.warc import SEPARATOR, read_archive, write_archive
 
 
 def test_layouts_become_turns(spark):
@@ -73,3 +74,15 @@ def test_pages_without_id_are_archived(spark, tmp_path):
 def test_empty_archive(spark, tmp_path):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert read_archive(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_pages_that_hold_the_separator(spark, tmp_path):
+    """Made-up pages with the bytes between two records in them, compressible or not."""
+    rng = random.Random(2)
+    noise = lambda n: "".join(chr(rng.randrange(33, 0x2000)) for _ in range(n))
+    few = [(1, "u", SEPARATOR), (2, "v", noise(40) + SEPARATOR + noise(40)), (3, "w", SEPARATOR * 500)]
+    many = few + [(10 + i, "x", f"<p>page {i} {SEPARATOR} {noise(30)}</p>") for i in range(300)]
+    for name, pages in (("few", few), ("many", many)):
+        folder = str(tmp_path / name)
+        write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+        assert {r.page_id: bytes(r.payload).decode() for r in read_archive(spark, folder).collect()} == {i: h for i, _, h in pages}
