@@ -73,10 +73,10 @@ def _sketch(shingle_words: int):
                 where[full] = np.arange(len(full))
                 taken = pa.array(where, mask=where < 0)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0), pa.array(counts),
+                    batch.column(0), batch.column(2), pa.array(counts),
                     pa.array([hashlib.md5(s.tobytes(), usedforsecurity=False).digest() for s in sets], pa.binary()),
                     list_array(keys.ravel(), np.full(len(keys), BANDS)).take(taken), sketch.take(taken),
-                ], ["id", "n_shingles", "set_key", "bands", "sketch"])
+                ], ["id", "text_key", "n_shingles", "set_key", "bands", "sketch"])
     return run
 
 
@@ -145,26 +145,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
             .where(F.col("both") * 100 >= F.col("either") * percent).select("u", "v"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of `docs` (columns doc_id and text).
-
-    Words are lower-cased in A to Z. Documents whose sets of word shingles
-    have a Jaccard similarity of at least `similarity` are linked;
-    component_id is the smallest doc_id reachable by links, and kept marks the
-    document of that id. Texts that are NULL, empty or blank have no shingles
-    and are linked with nothing; a text shorter than a shingle is one shingle.
-    A row without doc_id is linked with nothing, has a NULL component_id and is
-    kept. Rows that share a doc_id count as one document. Other columns are
-    ignored.
-    """
+def _compared(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """As `near_duplicates`, with `text_key`, the xxhash64 of each row's text."""
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    texts = texts.withColumn("text_key", F.xxhash64("text"))
     sketched = scratch.save(texts.mapInArrow(
-        _sketch(shingle_words), "id long, n_shingles long, set_key binary, bands array<long>, sketch binary"))
+        _sketch(shingle_words), "id long, text_key long, n_shingles long, set_key binary, bands array<long>, sketch binary"))
     linkable = sketched.where("id is not null and n_shingles > 0")
     classes = linkable.groupBy("set_key").agg(F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands"))
-    buckets = classes.select("rep", F.explode("bands").alias("bucket"))
+    shared_ids = classes.groupBy("rep").agg(F.count("*").alias("texts")).where("texts > 1")
+    buckets = classes.join(shared_ids, "rep", "left_anti").select("rep", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1")
     shared = scratch.save(buckets.join(hubs, "bucket").select("bucket", F.col("rep").alias("id"), "hub", "n"))
     involved = shared.select("id").distinct()
@@ -196,18 +188,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
 
     reps = classes.select("set_key", "rep").join(found.withColumnRenamed("id", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
-    rows = sketched.select("id", "n_shingles", F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0),
+    rows = sketched.select("id", "text_key", "n_shingles", F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0),
                                                       F.col("set_key")).alias("set_key"))
     component = F.coalesce("component", "id")
-    return rows.join(reps, "set_key", "left").select(
-        F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+    return scratch.keep_only(rows.join(reps, "set_key", "left").select(
+        F.col("id").alias("doc_id"), "text_key", "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for every row of `docs` (columns doc_id and text).
+
+    Words are lower-cased in A to Z. Documents whose sets of word shingles
+    have a Jaccard similarity of at least `similarity` are linked;
+    component_id is the smallest doc_id reachable by links, and kept marks the
+    document of that id. Texts that are NULL, empty or blank have no shingles
+    and are linked with nothing; a text shorter than a shingle is one shingle.
+    A row without doc_id is linked with nothing, has a NULL component_id and is
+    kept. Texts that share a doc_id but not their shingles are each compared with
+    equal shingle sets only. Other columns are ignored.
+    """
+    return _compared(docs, shingle_words, similarity).drop("text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """`docs` with one document of each group of near-duplicates, in its own columns."""
-    dropped = near_duplicates(docs, shingle_words, similarity).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """`docs` with one row of each group of near-duplicates, in its own columns.
+
+    Of rows that repeat a doc_id and text one stays, whatever their other columns hold. Rows without doc_id all stay.
+    """
+    rows = _compared(docs, shingle_words, similarity).where("doc_id is not null").groupBy("doc_id", "text_key").agg(
+        F.min("kept").alias("kept"), F.count("*").alias("copies"))
+    among = lambda some: (docs["doc_id"] == some["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == some["text_key"])
+    gone, repeated = rows.where("not kept or copies > 1"), rows.where("kept and copies > 1")
+    once = docs.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(gone, among(gone), "left_anti").unionByName(once)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def _locate(window: int):
                 if shards[a] != shard:
                     shard, copies, automaton = shards[a], set(), ahocorasick.Automaton()
                 if kinds[a] == 0:
-                    copies.update(part.column("doc_id").to_pylist())
+                    copies.update(zip(part.column("doc_id").to_pylist(), part.column("text_key").to_pylist()))
                 elif kinds[a] == 1:
                     for phrase in part.column("phrase").to_pylist():
                         automaton.add_word(_letters(np.frombuffer(phrase, np.uint16)), 0)
@@ -116,30 +116,37 @@ def _locate(window: int):
                         some = part.slice(c, d - c)
                         found = Windows(data, offsets[c:d + 1], window)
                         ends = [e for e, _ in automaton.iter(_letters(found.codes))] if len(automaton) else []
-                        copied = np.array([i in copies for i in some.column("doc_id").to_pylist()])
+                        names = zip(some.column("doc_id").to_pylist(), some.column("text_key").to_pylist())
+                        copied = np.array([name in copies for name in names])
                         near = found.around(np.array(ends, np.int64) - PHRASE + 1) & ~copied[found.doc]
                         start, doc = found.start[near], found.doc[near]
                         counts = np.bincount(doc, minlength=d - c)
                         hashes = found.words.windows(window)[start] if len(start) else np.zeros(0, np.uint64)
+                        seconds = found.words.second_windows(window)[start] if len(start) else np.zeros(0, np.int32)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.arange(row, row + d - c)), some.column("doc_id"), some.column("text"),
                              some.column("rest"), pa.array(np.diff(found.words.first)), pa.array(copied),
-                             list_array(hashes.view(np.int64), counts),
+                             list_array(hashes.view(np.int64), counts), list_array(seconds, counts),
                              list_array((start - found.words.first[doc]).astype(np.int32), counts)],
-                            ["row", "doc_id", "text", "rest", "n_words", "copied", "hashes", "starts"])
+                            ["row", "doc_id", "text", "rest", "n_words", "copied", "hashes", "seconds", "starts"])
                         row += d - c
     return run
 
 
 def _cut(window: int):
-    """Drops the words of the windows that start at the given words."""
+    """Drops the words of the windows with the given pairs of hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, starts in zip(batch.column("text"), batch.column("removed")):
+            columns = ("text", "hashes", "seconds", "starts", "removed")
+            for text, hashes, seconds, starts, gone in zip(*[batch.column(c) for c in columns]):
                 words = Words(*text_buffers(pa.array([text.as_py()], pa.string())))
                 edge = np.zeros(len(words.start) + 1, np.int64)
-                at = starts.values.to_numpy()
+                pair = np.dtype([("hash", np.int64), ("second", np.int32)])
+                held, removed_pairs = np.empty(len(starts), pair), np.empty(len(gone), pair)
+                held["hash"], held["second"] = hashes.values.to_numpy(), seconds.values.to_numpy()
+                removed_pairs["hash"], removed_pairs["second"] = (gone.values.field(n).to_numpy() for n in ("hash", "second"))
+                at = starts.values.to_numpy()[np.isin(held, removed_pairs)]
                 np.add.at(edge, at, 1)
                 np.add.at(edge, at + window, -1)
                 keep = np.cumsum(edge)[:-1] == 0
@@ -152,6 +159,17 @@ def _cut(window: int):
     return run
 
 
+def repeated_windows(windows: DataFrame) -> DataFrame:
+    """row and removed, the windows of a row that a document with a smaller doc_id holds too.
+
+    `windows` has row, doc_id and the two hashes of each distinct window. Windows are equal if both hashes are.
+    """
+    keys = ["hash", "second"]
+    repeated = windows.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return (windows.join(repeated, keys).where("doc_id > first")
+            .groupBy("row").agg(F.collect_list(F.struct(*keys)).alias("removed")))
+
+
 def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """`docs` without the passages that an earlier document holds, plus n_words and n_removed.
 
@@ -159,7 +177,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     also stands in a document with a smaller doc_id, judged on the texts as
     given. A text that loses words becomes its other words joined by single
     spaces; every other text stays as it is. Rows without doc_id are neither
-    compared nor changed. Rows that share a doc_id take nothing from each other.
+    compared nor changed. Rows that share a doc_id take nothing from each other, and
+    each of them loses only what its own text repeats.
     NULL texts stay NULL. Columns named n_words or n_removed are replaced.
     """
     spark = docs.sparkSession
@@ -169,14 +188,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.struct(*[F.col(c) for c in kept if c != "text"]).alias("rest")).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+        "shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).withColumn("text_key", F.xxhash64("text"))
     known = rows.where("doc_id is not null and text is not null")
 
-    keys = known.select("doc_id", "shard", F.xxhash64("text").alias("a"), F.crc32("text").alias("b"),
+    keys = known.select("doc_id", "shard", F.col("text_key").alias("a"), F.crc32("text").alias("b"),
                         F.octet_length("text").alias("c"))
     first = keys.groupBy("a", "b", "c").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = keys.join(first, ["a", "b", "c"]).where("doc_id > first").select("shard", "doc_id")
-    phrases = (known.select(F.xxhash64("text").alias("text_key"), "shard", "text")
+    copies = keys.join(first, ["a", "b", "c"]).where("doc_id > first").select("shard", "doc_id", F.col("a").alias("text_key"))
+    phrases = (known.select("text_key", "shard", "text")
                .mapInArrow(_phrases(window), "phrase binary, text_key long, shard int")
                .groupBy("phrase").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"),
                                       F.collect_set("shard").alias("shards"))
@@ -188,16 +207,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     schema = T.StructType([
         T.StructField("row", T.LongType()), *rows.schema.fields[:3], T.StructField("n_words", T.LongType()),
         T.StructField("copied", T.BooleanType()), T.StructField("hashes", T.ArrayType(T.LongType())),
+        T.StructField("seconds", T.ArrayType(T.IntegerType())),
         T.StructField("starts", T.ArrayType(T.IntegerType()))])
     located = scratch.save(routed.repartition("shard").sortWithinPartitions("shard", "kind")
                            .mapInArrow(_locate(window), schema))
 
-    windows = located.where("doc_id is not null and size(hashes) > 0").select(
-        "row", "doc_id", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select(
-        "row", "doc_id", F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start"))
-    repeated = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    removed = (windows.join(repeated.where("first < last"), "hash").where("doc_id > first")
-               .groupBy("row").agg(F.collect_list("start").alias("removed")))
+    distinct = F.array_distinct(F.arrays_zip(F.col("hashes").alias("hash"), F.col("seconds").alias("second")))
+    removed = repeated_windows(located.where("doc_id is not null and size(hashes) > 0").select(
+        "row", "doc_id", F.inline(distinct)).toDF("row", "doc_id", "hash", "second"))
 
     doubtful = located.where("size(hashes) > 0").join(removed, "row", "left")
     all_gone = F.col("copied") & (F.col("n_words") >= window)
@@ -205,7 +222,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         F.when(all_gone, "").otherwise(F.col("text")).alias("text"), "rest", "n_words",
         F.when(all_gone, F.col("n_words")).otherwise(0).alias("n_removed"))
     clean = doubtful.where("removed is null").select("text", "rest", "n_words", F.lit(0).cast("long").alias("n_removed"))
-    changed = doubtful.where("removed is not null").select("text", "rest", "n_words", "removed").mapInArrow(
+    changed = doubtful.where("removed is not null").select(
+        "text", "rest", "n_words", "hashes", "seconds", "starts", "removed").mapInArrow(
         _cut(window), settled.schema)
     return settled.unionByName(clean).unionByName(changed).select(
         *[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in kept], "n_words", "n_removed")

@@ -26,9 +26,19 @@ class Scratch:
         saved._scratch = self  # keeps the id from being reused while the table is known
         return saved
 
+    def keep_only(self, result: DataFrame) -> DataFrame:
+        """Save `result`, then delete all tables that `save` wrote before."""
+        earlier = list(self._made.values())
+        saved = self.save(result)
+        self._delete(earlier)
+        self._made = {k: path for k, path in self._made.items() if path not in earlier}
+        return saved
+
     def discard(self, *saved: DataFrame) -> None:
         """Delete tables that `save` wrote, once nothing reads them any more."""
-        jvm = self.spark._jvm
-        for df in saved:
-            path = jvm.org.apache.hadoop.fs.Path(self._made.pop(id(df)))
+        self._delete([self._made.pop(id(df)) for df in saved])
+
+    def _delete(self, paths: list[str]) -> None:
+        for name in paths:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

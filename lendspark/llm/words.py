@@ -116,8 +116,18 @@ class Words:
         n = len(self.hash) - size + 1
         if n <= 0:
             return np.zeros(0, np.uint64)
-        sums = polynomial_sums(self.hash)
-        return unscaled(sums[size:] - sums[:-size], np.arange(n))
+        return self._windows(self.hash, size)
+
+    def second_windows(self, size: int) -> np.ndarray:
+        """Other hashes of the same windows, as 32-bit numbers, to tell apart windows whose first ones agree."""
+        if len(self.hash) < size:
+            return np.zeros(0, np.int32)
+        return (self._windows(mix(self.hash + np.uint64(1)), size) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+    @staticmethod
+    def _windows(values: np.ndarray, size: int) -> np.ndarray:
+        sums = polynomial_sums(values)
+        return unscaled(sums[size:] - sums[:-size], np.arange(len(values) - size + 1))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:

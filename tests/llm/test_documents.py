@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lendspark.llm.passages import drop_repeated_passages
+from lendspark.llm.passages import drop_repeated_passages, repeated_windows
 from lendspark.llm.quality import drop_low_quality, fit_quality, quality_scores
 from lendspark.llm.sharding import shard_documents
 
@@ -41,6 +41,18 @@ def test_passages_of_rows_without_or_with_the_same_id(spark):
     assert got == [("4", 0), ("4", 0), ("5", 60), ("None", 0)]
 
 
+def test_only_the_copied_text_of_a_doc_id_goes(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in drop_repeated_passages(docs).collect()) == [(3, a), (5, ""), (5, b)]
+
+
+def test_windows_are_equal_only_if_both_hashes_are(spark):
+    windows = [(10, 1, 7, 1), (20, 2, 7, 2), (30, 3, 7, 1), (30, 3, 8, 1)]
+    got = repeated_windows(spark.createDataFrame(windows, "row long, doc_id long, hash long, second int")).collect()
+    assert [(r.row, [tuple(w) for w in r.removed]) for r in got] == [(30, [(7, 1)])]
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(4)
     words = [a + b for a in ("th", "er", "on", "an", "re") for b in ("e", "in", "at", "ou", "ly")]

@@ -65,7 +65,8 @@ def test_odd_rows_and_clashing_columns(spark):
         "doc_id long, text string, component_id int").withColumn("id", F.lit("x")).withColumn("bucket", F.lit(None))
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert sorted(r.component_id for r in left.collect()) == [1, 2, 4, 5]
+    rest = sorted(r.component_id for r in left.collect())
+    assert rest in ([1, 4, 5], [2, 4, 5])  # the first two rows repeat one document
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -73,3 +74,10 @@ def test_signatures_lose_no_more_pairs_than_bands():
     least = math.ceil(_floor(0.8) * MINIMA)
     lost = sum(math.comb(MINIMA, k) * 0.8 ** k * 0.2 ** (MINIMA - k) for k in range(least))
     assert lost < 1 / 300_000
+
+
+def test_texts_that_share_a_doc_id_are_kept(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (5, c), (6, b), (7, c + " end"), (5, b)], "doc_id long, text string")
+    left = drop_near_duplicates(docs)
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(3, a), (5, b), (5, c), (7, c + " end")]
