@@ -219,7 +219,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     rows = _compared(docs, shingle_words, similarity).where("doc_id is not null").groupBy("doc_id", "text_key").agg(
         F.min("kept").alias("kept"), F.count("*").alias("copies"))
     among = lambda some: (docs["doc_id"] == some["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == some["text_key"])
-    gone, repeated = rows.where("not kept or copies > 1"), rows.where("kept and copies > 1")
+    # Written, so that Spark knows how small they are before it decides whether to shuffle the texts.
+    gone = Scratch(docs.sparkSession, "dropped-duplicates").save(rows.where("not kept or copies > 1"))
+    repeated = gone.where("kept")
+    if repeated.isEmpty():
+        return docs.join(gone, among(gone), "left_anti")
     once = docs.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(gone, among(gone), "left_anti").unionByName(once)
 

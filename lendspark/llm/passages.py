@@ -123,12 +123,15 @@ def _locate(window: int):
                         counts = np.bincount(doc, minlength=d - c)
                         hashes = found.words.windows(window)[start] if len(start) else np.zeros(0, np.uint64)
                         seconds = found.words.second_windows(window)[start] if len(start) else np.zeros(0, np.int32)
+                        order = np.lexsort((seconds, hashes, doc))
+                        again = np.zeros(len(order), bool)
+                        again[order[1:]] = np.logical_and.reduce([v[order[1:]] == v[order[:-1]] for v in (doc, hashes, seconds)])
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.arange(row, row + d - c)), some.column("doc_id"), some.column("text"),
                              some.column("rest"), pa.array(np.diff(found.words.first)), pa.array(copied),
-                             list_array(hashes.view(np.int64), counts), list_array(seconds, counts),
+                             list_array(hashes.view(np.int64), counts), list_array(seconds, counts), list_array(again.astype(np.int8), counts),
                              list_array((start - found.words.first[doc]).astype(np.int32), counts)],
-                            ["row", "doc_id", "text", "rest", "n_words", "copied", "hashes", "seconds", "starts"])
+                            ["row", "doc_id", "text", "rest", "n_words", "copied", "hashes", "seconds", "again", "starts"])
                         row += d - c
     return run
 
@@ -207,14 +210,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     schema = T.StructType([
         T.StructField("row", T.LongType()), *rows.schema.fields[:3], T.StructField("n_words", T.LongType()),
         T.StructField("copied", T.BooleanType()), T.StructField("hashes", T.ArrayType(T.LongType())),
-        T.StructField("seconds", T.ArrayType(T.IntegerType())),
+        T.StructField("seconds", T.ArrayType(T.IntegerType())), T.StructField("again", T.ArrayType(T.ByteType())),
         T.StructField("starts", T.ArrayType(T.IntegerType()))])
     located = scratch.save(routed.repartition("shard").sortWithinPartitions("shard", "kind")
                            .mapInArrow(_locate(window), schema))
 
-    distinct = F.array_distinct(F.arrays_zip(F.col("hashes").alias("hash"), F.col("seconds").alias("second")))
-    removed = repeated_windows(located.where("doc_id is not null and size(hashes) > 0").select(
-        "row", "doc_id", F.inline(distinct)).toDF("row", "doc_id", "hash", "second"))
+    windows = located.where("doc_id is not null and size(hashes) > 0").select(
+        "row", "doc_id", F.inline(F.arrays_zip("hashes", "seconds", "again"))).toDF("row", "doc_id", "hash", "second", "again")
+    removed = repeated_windows(windows.where("again = 0").drop("again"))
 
     doubtful = located.where("size(hashes) > 0").join(removed, "row", "left")
     all_gone = F.col("copied") & (F.col("n_words") >= window)
