@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendspark.functions.numeric import rate
+
 
 def applications_by_customer(clean: DataFrame) -> DataFrame:
     """Rows, distinct ids, approvals, requested total and first and last time per customer."""
@@ -41,3 +43,16 @@ def top_customers_by_requested_amount(raw: DataFrame, n: int = 100) -> DataFrame
                   F.count(F.lit(1)).alias("applications_count")))
     return ranked_top(totals, [F.col("requested_amount_total").desc(), F.col("customer_id").asc()],
                       n, "amount_rank")
+
+
+def return_cohorts(clean: DataFrame) -> DataFrame:
+    """Per month of first application and later month: customers of that cohort who applied again, and their share."""
+    months = clean.where("customer_id is not null and event_month is not null").select("customer_id", "event_month").distinct()
+    first = F.min("event_month").over(Window.partitionBy("customer_id"))
+    active = months.withColumn("cohort_month", first).groupBy("cohort_month", "event_month").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("event_month") == F.col("cohort_month"), F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "event_month", "cohort_size", "active_customers",
+        rate(F.col("active_customers"), F.col("cohort_size")).alias("return_rate"))

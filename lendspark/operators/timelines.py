@@ -106,3 +106,55 @@ def backlog_by_day(periods: DataFrame) -> DataFrame:
     until = F.coalesce(F.date_sub("until", 1), F.greatest(last, F.col("day")))
     return (levels.select("decision_status", "applications_count", F.explode(F.sequence("day", until)).alias("event_date"))
             .join(days, "event_date", "left_semi").select("event_date", "decision_status", "applications_count"))
+
+
+def loan_stacking(clean: DataFrame, days: int = 7) -> DataFrame:
+    """Each application with the number and amount of the others that its customer filed in the `days` before.
+
+    Rows with the same customer and application id are one application, filed at their
+    earliest time. Those filed in the same second do not count for each other. Amounts are
+    added as decimals, to the millionth, so the difference of two totals is exact.
+    """
+    names = [f"prior_applications_{days}d", f"prior_amount_{days}d"]
+    named = clean.where("application_id is not null and customer_id is not null and event_timestamp is not null")
+    first = F.min(F.struct("event_timestamp", (-F.col("requested_amount")).alias("below"))).alias("first")
+    filed = named.groupBy("customer_id", "application_id").agg(first).select(
+        "customer_id", "application_id", F.col("first.event_timestamp").alias("applied_at"),
+        (0.0 - F.col("first.below")).alias("requested_amount"), F.unix_seconds("first.event_timestamp").alias("filed"))
+    steps = filed.groupBy("customer_id", F.col("filed").alias("at")).agg(
+        F.count(F.lit(1)).alias(names[0]), F.sum(F.col("requested_amount").try_cast("decimal(28,6)")).alias(names[1]))
+    ends = F.inline(F.array(F.struct((F.col("filed") - 1).alias("at"), F.lit(1).alias("sign")),
+                            F.struct((F.col("filed") - days * DAY - 1).alias("at"), F.lit(-1).alias("sign"))))
+    asks = filed.select("customer_id", "filed").distinct().select("*", ends)
+    totals = as_of(asks, steps, "customer_id", names, span=6 * 3600, totals=True)
+    prior = totals.groupBy("customer_id", "filed").agg(
+        F.sum(F.col("sign") * F.col(names[0])).alias(names[0]), F.sum(F.col("sign") * F.col(names[1])).cast("double").alias(names[1]))
+    return filed.join(prior, ["customer_id", "filed"]).select(
+        "customer_id", "application_id", "applied_at", "requested_amount", *names)
+
+
+HOUR = 3600
+
+
+def hourly_activity(clean: DataFrame) -> DataFrame:
+    """First and last time, rows and requested amount per customer and hour of the clock."""
+    return (clean.where("customer_id is not null and event_timestamp is not null")
+            .groupBy("customer_id", F.floor(F.unix_seconds("event_timestamp") / HOUR).alias("hour"))
+            .agg(F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end"),
+                 F.count(F.lit(1)).alias("applications_count"), F.sum("requested_amount").alias("requested_amount_total")))
+
+
+def sessions(activity: DataFrame) -> DataFrame:
+    """Customer sessions, which end with a pause of more than one hour, from any number of `hourly_activity` tables together.
+
+    Rows of one clock hour are never further apart than the pause, so they always share a session. Only
+    one row per customer and hour is therefore left to put in order, however busy the customer.
+    """
+    totals = [F.sum(c).alias(c) for c in ("applications_count", "requested_amount_total")]
+    span = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
+    by_time = Window.partitionBy("customer_id").orderBy("hour")
+    pause = F.unix_seconds("session_start") - F.unix_seconds(F.lag("session_end").over(by_time))
+    return (activity.groupBy("customer_id", "hour").agg(*span, *totals)
+            .withColumn("begins", F.when(pause > HOUR, 1).otherwise(0))
+            .withColumn("session", F.sum("begins").over(by_time))
+            .groupBy("customer_id", "session").agg(*span, *totals).drop("session"))

@@ -133,6 +133,16 @@ def largest_requests_by_region_product(spark: SparkSession, tables_dir: str) ->
     return ops.largest_requests(table(spark, tables_dir, "applications"), ["region_code", "product_type"])
 
 
+def loan_stacking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each application with the others its customer filed in the seven days before, to detect loan stacking."""
+    return timelines.loan_stacking(cleaned(spark, tables_dir))
+
+
+def customer_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers who first applied in one month apply again in each later month."""
+    return customers.return_cohorts(cleaned(spark, tables_dir))
+
+
 def review_workload_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewed applications, their processing hours and manual-review decisions per date."""
     return marts.review_workload_by_day(cleaned(spark, tables_dir))

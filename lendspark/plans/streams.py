@@ -10,12 +10,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendspark.operators.applications import clean_applications
 from lendspark.plans._inputs import cleaned
-from lendspark.schemas import CLEAN_SCHEMA, FLAT_EVENT_SCHEMA
+from lendspark.schemas import APPLICATION_SCHEMA, CLEAN_SCHEMA, FLAT_EVENT_SCHEMA
 from lendspark.session import use_utc, work_dir
 from lendspark.sources.parquet import read_committed_parts, read_date_range, write_partitioned
 from lendspark.sources.topics import stream_archive
 from lendspark.streaming import events as stream_jobs
+from lendspark.streaming.sessions import read_sessions, sessions_to_table
 from lendspark.streaming.sinks import read_changelog
 
 MESSAGES_FILE = "loan_messages.parquet"
@@ -89,6 +91,15 @@ def stream_watermarked_window_counts(spark: SparkSession, tables_dir: str) -> Da
     return spark.read.parquet(output)
 
 
+def stream_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the applications into the sessions table; return each customer's sessions, to spot bursts of requests."""
+    use_utc(spark)
+    output, checkpoint = _folders(spark, "customer-sessions")
+    rows = spark.readStream.schema(APPLICATION_SCHEMA).option("pathGlobFilter", "applications.parquet").parquet(tables_dir)
+    sessions_to_table(clean_applications(rows), output, checkpoint)
+    return read_sessions(spark, output)
+
+
 def _detail_parquet(spark: SparkSession, tables_dir: str, folder: str) -> str:
     path = f"{folder}/applications_cleaned"
     cleaned(spark, tables_dir).write.mode("overwrite").parquet(path)

@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from lendspark.plans import applications, calls, events, reference_sql, reference_sql_names
+from lendspark.plans import applications, calls, events, streams, reference_sql, reference_sql_names
 from tests.compare import diff_multisets, duck_rows
 from tests.conftest import sf_dir
 
 REPORTS = {}
-for module in (applications, calls, events):
+for module in (applications, calls, events, streams):
     for name in dir(module):
         if not name.startswith("_"):
             REPORTS.setdefault(name, getattr(module, name))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lendspark.operators.applications import clean_applications, decision_history, largest_requests
 from lendspark.operators.marts import approval_cube
 from lendspark.operators.quality import copy_differences
-from lendspark.operators.timelines import applications_after_calls, as_of, backlog_by_day, with_region_approval_rate
+from lendspark.operators.timelines import applications_after_calls, as_of, backlog_by_day, loan_stacking, with_region_approval_rate
+from lendspark.streaming.sessions import read_sessions, sessions_to_table
+from lendspark.schemas import APPLICATION_SCHEMA
 from tests import rows
 
 
@@ -100,3 +102,26 @@ def test_differences_count_copies(spark):
     got = {tuple(r) for r in copy_differences(source, copy, ["x", "y"]).collect()}
     assert got == {("a", 1, 2, 1), (None, 1, 1, 0), ("", 1, 1, 2), ("c", 2, 0, 1)}
     assert copy_differences(source, source, ["x", "y"]).count() == 0
+
+
+def test_stacking_counts_the_seven_days_before(spark):
+    raw = rows.applications(spark, *[dict(application_id=i, event_time=t, requested_amount=a) for i, t, a in [
+        ("a", "2026-05-01 10:00:00", 0.1), ("a", "2026-05-01 10:00:00", 0.3), ("a", "2026-05-06 10:00:00", 9.0),
+        ("b", "2026-05-08 10:00:00", 5.0), ("c", "2026-05-08 10:00:00", None), ("d", "2026-05-08 10:00:01", 1.0)]])
+    got = {r.application_id: tuple(r)[3:] for r in loan_stacking(clean_applications(raw)).collect()}
+    assert got == {"a": (0.3, 0, 0.0), "b": (5.0, 1, 0.3), "c": (0.0, 1, 0.3), "d": (1.0, 2, 5.0)}
+
+
+def test_late_rows_join_sessions_across_restarts(spark, tmp_path):
+    landing, output, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+
+    def arrive(*times):
+        rows.applications(spark, *[dict(event_time=f"2026-05-01 {t}") for t in times]).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(APPLICATION_SCHEMA).parquet(landing)
+        sessions_to_table(clean_applications(stream), output, checkpoint)
+        found = read_sessions(spark, output).orderBy("session_start").collect()
+        return [(f"{r.session_start:%H:%M:%S}", f"{r.session_end:%H:%M:%S}", r.applications_count) for r in found]
+
+    assert arrive("10:00:00", "12:00:00", "12:59:59") == [("10:00:00", "10:00:00", 1), ("12:00:00", "12:59:59", 2)]
+    assert arrive("14:00:00") == [("10:00:00", "10:00:00", 1), ("12:00:00", "12:59:59", 2), ("14:00:00", "14:00:00", 1)]
+    assert arrive("11:00:00", "13:59:59") == [("10:00:00", "14:00:00", 6)]
