@@ -159,7 +159,7 @@ def _compared(docs: DataFrame, shingle_words: int, similarity: float) -> DataFra
     buckets = classes.join(shared_ids, "rep", "left_anti").select("rep", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1")
     shared = scratch.save(buckets.join(hubs, "bucket").select("bucket", F.col("rep").alias("id"), "hub", "n"))
-    involved = shared.select("id").distinct()
+    involved = scratch.save(shared.select("id").distinct())  # written, so that Spark knows its size before joining texts
     sets = scratch.save(texts.join(involved, "id").mapInArrow(_sets(shingle_words), "id long, shingles array<long>"))
     sketches = scratch.save(linkable.join(involved, "id").select("id", "bands", "sketch"))
 

@@ -67,7 +67,10 @@ class NeighbourVote:
         self.labels = labels.astype(np.float32)
 
     def _weighted(self, counts: np.ndarray) -> np.ndarray:
-        return self._unit(np.sqrt(counts) * self.weights)
+        rows = np.sqrt(counts)
+        rows *= self.weights
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        return rows
 
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
@@ -107,8 +110,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
               .mapInArrow(_counts_of(1), "label int, counts binary")).toArrow()
     if not sample.num_rows:
         return None
-    counts = np.concatenate([matrix(c, np.float32, BUCKETS) for c in sample["counts"].chunks])
-    return NeighbourVote(counts, sample["label"].to_numpy())
+    labels_of_rows = sample["label"].to_numpy()
+    counts, start = np.empty((sample.num_rows, BUCKETS), np.float32), 0
+    for chunk in sample["counts"].chunks:  # copied piece by piece, to hold the sample in memory no more than twice
+        counts[start:start + len(chunk)] = matrix(chunk, np.float32, BUCKETS)
+        start += len(chunk)
+    del sample, chunk
+    return NeighbourVote(counts, labels_of_rows)
 
 
 def quality_scores(docs: DataFrame, model: NeighbourVote | None) -> DataFrame:
