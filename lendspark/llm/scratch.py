@@ -20,7 +20,7 @@ class Scratch:
         """Compute `df` once and return it as read back from its files."""
         path = f"{self.folder}/{self._count}"
         self._count += 1
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self._made[id(saved)] = path
         saved._scratch = self  # keeps the id from being reused while the table is known
