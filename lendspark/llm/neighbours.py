@@ -1,12 +1,16 @@
-"""Exact nearest neighbours by inner product.
-
-Queries are dealt into blocks and all vectors into slices. Every task streams
-one slice past one block and keeps only the nearest of each query, so what
-leaves a task does not grow with the slice.
+"""Nearest neighbours by inner product: a neighbour graph built by NN-descent, and greedy search along it.
+
+A first graph comes from random trees: vectors that end in one leaf are
+compared with each other. Then neighbours of neighbours are introduced to each
+other, round by round, until the graph hardly changes. A search starts from
+the query's own neighbours and moves on to theirs as long as nearer ones turn
+up. All comparisons use the original vectors in double precision, in groups of
+bounded size, so the work of a round grows in proportion to the vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,103 +18,219 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendspark.llm.arrow import groups
 from lendspark.llm.scratch import Scratch
-from lendspark.llm.vectors import distinct_vectors, rows_of, usable_vectors
+from lendspark.llm.vectors import distinct_vectors, equally_long, rows_of, usable_vectors
 from lendspark.sources.tables import read_table
 
-QUERIES = 10_000  # about so many in a block
-SLICES = 32
-STEP = 500  # vectors compared with a block at once
-_KEYS = ["length", "block", "slice", "held"]
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Consecutive rows that agree in _KEYS, at most STEP at a time, with the values of these."""
-    for batch in batches:
-        keys = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in _KEYS], axis=1)
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-        for a, b in zip(cuts, cuts[1:]):
-            for start in range(a, b, STEP):
-                yield tuple(keys[start].tolist()), batch.slice(start, min(STEP, b - start))
-
-
-class _Nearest:
-    """The `keep` nearest vectors of each query among those seen, equally near ones by id."""
-
-    def __init__(self, keep: int):
-        self.keep = keep
-        self.ids: list[np.ndarray] = []
-        self.vectors: list[np.ndarray] = []
-        self.queries = None
-
-    def ask(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self.ids.append(ids)
-        self.vectors.append(vectors)
-
-    def see(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Compare vectors whose ids are larger than all seen before."""
-        if not self.ids:
-            return
-        if self.queries is None:
-            self.queries = np.concatenate(self.vectors)
-            self.row, self.score, self.id = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
-            self.worst = np.full(len(self.queries), -np.inf)
-        near = self.queries @ vectors.T
-        better = near > self.worst[:, None]
-        if len(ids) > self.keep and np.isinf(self.worst).any():
-            better &= near >= np.partition(near, -self.keep, axis=1)[:, -self.keep, None]
-        row, column = np.nonzero(better)
-        if not len(row):
-            return
-        row, score = np.concatenate([self.row, row]), np.concatenate([self.score, near[row, column]])
-        id = np.concatenate([self.id, ids[column]])
-        order = np.lexsort((id, -score, row))
-        row, score, id = row[order], score[order], id[order]
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        self.worst[row[place == self.keep - 1]] = score[place == self.keep - 1]
-        first = place < self.keep
-        self.row, self.score, self.id = row[first], score[first], id[first]
-
-    def result(self) -> Iterator[pa.RecordBatch]:
-        if self.queries is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(self.ids)[self.row]), pa.array(self.id)], ["query", "id"])
-
-
-def _compared(keep: int):
-    """(query, id): the `keep` nearest vectors of a slice for each query of a block."""
+DEGREE = 32  # neighbours that the graph keeps for each vector
+BEAM = 64  # nearest vectors that a search keeps for each query
+TREES = 8
+LEAF = 1000  # vectors compared with each other at once
+SAMPLE = 20_000  # vectors that the trees are fitted on; all are indexed
+CIRCLE = 100  # about so many neighbours of one vector are introduced to each other at once
+SETTLED = 0.02  # share of new entries below which a round is the last
+ROUNDS = 12
+_seed = 5
+_edges = "id long, other long, score double, fresh boolean"
+
+
+def _batch(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+
+def _fitted(sample: list[np.ndarray], depth: int) -> dict[int, list[tuple[np.ndarray, np.ndarray]]]:
+    """Per vector length and tree: a direction for each level, and where each node of the tree is cut (its median)."""
+    trees = {}
+    for length in {len(v) for v in sample}:
+        vectors = np.stack([v for v in sample if len(v) == length]).astype(np.float64)
+        rng = np.random.default_rng(_seed)
+        trees[length] = []
+        for _ in range(TREES if depth else 1):
+            directions = rng.standard_normal((depth, length))
+            cuts, node = np.zeros(2 ** depth), np.ones(len(vectors), np.int64)
+            for level in range(depth):
+                along = vectors @ directions[level]
+                order = np.lexsort((along, node))
+                nodes, first, size = np.unique(node[order], return_index=True, return_counts=True)
+                cuts[nodes] = along[order][first + size // 2]
+                node = 2 * node + (along >= cuts[node])
+            trees[length].append((directions, cuts))
+    return trees
+
+
+def _leaves(trees: dict[int, list[tuple[np.ndarray, np.ndarray]]], depth: int):
+    """(center, id, vector): every vector once for each tree, with a number for its leaf there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in equally_long(whole)):
+            vectors = rows_of(batch.column("vector")).astype(np.float64)
+            length = vectors.shape[1]
+            unknown = [(np.zeros((0, length)), np.zeros(1))]  # of a length that the sample lacks
+            for tree, (directions, cuts) in enumerate(trees.get(length, unknown)):
+                node = np.ones(len(vectors), np.int64)
+                for direction in directions:
+                    node = 2 * node + (vectors @ direction >= cuts[node])
+                center = ((length * TREES + tree) << (depth + 1)) + node
+                yield pa.RecordBatch.from_arrays([pa.array(center), batch.column("id"), batch.column("vector")],
+                                                 ["center", "id", "vector"])
+    return run
+
+
+def _introduced(keep: int):
+    """Edges from rows that ask to rows that are held in the same group, where these are nearer than `worst`; at most `keep` a row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [], 0
+        for group in groups(batches, ["center", "part"]):
+            ids, worst = group["id"].to_numpy(), group["worst"].to_numpy()
+            asks, held = group["asks"].to_numpy(), group["held"].to_numpy()
+            vectors = rows_of(group["vector"]).astype(np.float64)
+            near = vectors[asks] @ vectors[held].T
+            near[ids[asks][:, None] == ids[held]] = -np.inf
+            better = near > worst[asks][:, None]
+            if near.shape[1] > keep:
+                chosen = np.zeros_like(better)
+                np.put_along_axis(chosen, np.argpartition(-near, keep - 1, axis=1)[:, :keep], True, axis=1)
+                better &= chosen
+            x, y = np.nonzero(better)
+            found.append((ids[asks][x], ids[held][y], near[x, y]))
+            waiting += len(x)
+            if waiting > 50_000:
+                yield _edge_batch(found)
+                found, waiting = [], 0
+        if found:
+            yield _edge_batch(found)
+    return run
+
+
+def _edge_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    ids, others, scores = (np.concatenate(c) for c in zip(*found))
+    return _batch([ids, others, scores, np.ones(len(ids), bool)], ["id", "other", "score", "fresh"])
+
+
+def _nearest(keep: int):
+    """The `keep` best edges of each id, repeated ones once; rows come sorted by id."""
+    def best(columns: list[np.ndarray]) -> pa.RecordBatch:
+        ids, others, scores, fresh = columns
+        order = np.lexsort((fresh, others, ids))
+        ids, others, scores, fresh = (c[order] for c in columns)
+        once = np.ones(len(ids), bool)
+        once[1:] = (ids[1:] != ids[:-1]) | (others[1:] != others[:-1])
+        ids, others, scores, fresh = (c[once] for c in (ids, others, scores, fresh))
+        order = np.lexsort((others, -scores, ids))
+        first = order[np.arange(len(ids)) - np.searchsorted(ids, ids) < keep]  # ids are in order already
+        return _batch([c[first] for c in (ids, others, scores, fresh)], ["id", "other", "score", "fresh"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, nearest = None, _Nearest(keep)
-        for (*group, held), rows in _runs(batches):
-            if group != at:
-                yield from nearest.result()
-                at, nearest = group, _Nearest(keep)
-            take = nearest.see if held else nearest.ask
-            take(rows.column("id").to_numpy(), rows_of(rows.column("vector")).astype(np.float64))
-        yield from nearest.result()
+        held = None
+        for batch in batches:
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            held = columns if held is None else [np.concatenate(pair) for pair in zip(held, columns)]
+            last = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
+            if last:
+                yield best([c[:last] for c in held])
+                held = [c[last:] for c in held]
+        if held is not None and len(held[0]):
+            yield best(held)
     return run
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
-    """(query, id): for each id of `queries` at least the `keep` nearest of the distinct `vectors` (id, vector), itself among them."""
-    blocks = max(1, -(-queries.count() // QUERIES))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = vectors.join(queries, "id").select(
-        "id", "vector", F.size("vector").alias("length"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
-        every(SLICES).alias("slice"), F.lit(0).alias("held"))
-    held = vectors.select(
-        "id", "vector", F.size("vector").alias("length"), every(blocks).alias("block"),
-        F.pmod(F.xxhash64("id", F.lit(1)), F.lit(SLICES)).cast("int").alias("slice"), F.lit(1).alias("held"))
-    return (asked.unionByName(held).repartition(SLICES * blocks, *_KEYS[:-1]).sortWithinPartitions(*_KEYS, "id")
-            .mapInArrow(_compared(keep), "query long, id long"))
+def _compared(rows: DataFrame, keep: int) -> DataFrame:
+    keys = ["center", "part"]
+    return (rows.select(*keys, "id", "vector", "worst", "asks", "held").repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(_introduced(keep), _edges))
+
+
+def _merged(edges: DataFrame, keep: int) -> DataFrame:
+    return edges.select("id", "other", "score", "fresh").repartition("id").sortWithinPartitions("id").mapInArrow(
+        _nearest(keep), _edges)
+
+
+def _worst(edges: DataFrame, keep: int) -> DataFrame:
+    """(id, worst): the score that another vector has to pass to enter the edges of `id`."""
+    return edges.groupBy("id").agg(F.when(F.count("*") >= keep, F.min("score")).otherwise(float("-inf")).alias("worst"))
+
+
+def _settled(edges: DataFrame) -> bool:
+    return (edges.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) < SETTLED
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """(center, id, fresh): the neighbours of each vector and the vectors that it is a neighbour of."""
+    back = edges.select(F.col("other").alias("center"), "id", "fresh")
+    return edges.select(F.col("id").alias("center"), F.col("other").alias("id"), "fresh").union(back).groupBy(
+        "center", "id").agg(F.max("fresh").alias("fresh"))
+
+
+def neighbour_graph(vectors: DataFrame, degree: int, scratch: Scratch) -> DataFrame:
+    """(id, other, score, fresh): about the `degree` nearest others of each of the distinct `vectors` (id, vector).
+
+    A vector that is a neighbour of very many has its circle dealt into parts
+    anew in every round, so no task gathers it whole.
+    """
+    depth = max(0, math.ceil(math.log2(max(vectors.count(), 1) / LEAF)))
+    depth = min(depth, int(math.log2(SAMPLE / 16)))
+    sample = vectors.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()["vector"] if depth else []
+    trees = _fitted([v.values.to_numpy() for v in sample], depth)
+    leaves = scratch.save(vectors.select("id", "vector").mapInArrow(
+        _leaves(trees, depth), "center long, id long, vector array<float>"))
+    parts = leaves.groupBy("center").agg(F.ceil(F.count("*") / (2 * LEAF)).alias("parts"))
+    everyone = dict(asks=F.lit(True), held=F.lit(True))
+    met = leaves.join(parts, "center").withColumns(
+        {"part": F.pmod(F.xxhash64("id"), "parts"), "worst": F.lit(float("-inf")), **everyone})
+    graph = scratch.save(_merged(_compared(met, degree // 2 if depth else degree), degree))
+    scratch.discard(leaves)
+    for turn in range(ROUNDS if depth else 0):
+        circles = _both_ways(graph)
+        parts = circles.groupBy("center").agg(
+            F.ceil(F.count("*") / CIRCLE).alias("parts"), F.max("fresh").alias("changed")).where("changed")
+        members = (circles.join(parts, "center").withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), "parts"))
+                   .select("center", "part", "id").join(vectors.join(_worst(graph, degree), "id"), "id")
+                   .withColumns(everyone))
+        better = scratch.save(_merged(
+            _compared(members, degree).union(graph.withColumn("fresh", F.lit(False))), degree))
+        scratch.discard(graph)
+        graph = better
+        if _settled(graph):
+            break
+    return graph
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, keep: int, scratch: Scratch) -> DataFrame:
+    """(query, id): for each id of `queries` about the `keep` nearest of the distinct `vectors` (id, vector), and itself."""
+    graph = neighbour_graph(vectors, max(DEGREE, keep), scratch)
+    beam_size = max(BEAM, keep)
+    circles = scratch.save(_both_ways(graph).withColumn("part", F.lit(0)))
+    parts = circles.groupBy("center").agg(F.ceil(F.count("*") / LEAF).alias("parts"))
+    beam = scratch.save(graph.join(queries, "id").withColumn("fresh", F.lit(True)).select("id", "other", "score", "fresh"))
+    for _ in range(ROUNDS):
+        ahead = beam.where("fresh").select(F.col("other").alias("center"), "id").join(parts, "center")
+        asking = (ahead.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+                  .join(vectors.join(_worst(beam, beam_size), "id"), "id")
+                  .select("center", "part", "id", "vector", "worst", F.lit(True).alias("asks"), F.lit(False).alias("held")))
+        asked = ahead.select("center", "parts").distinct()
+        known = (circles.select("center", "id").join(asked, "center").join(vectors, "id")
+                 .select("center", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id", "vector",
+                         F.lit(0.0).alias("worst"), F.lit(False).alias("asks"), F.lit(True).alias("held")))
+        nearer = scratch.save(_merged(
+            _compared(asking.union(known), beam_size).union(beam.withColumn("fresh", F.lit(False))), beam_size))
+        scratch.discard(beam)
+        beam = nearer
+        if _settled(beam):
+            break
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "other"))
+    found = beam.withColumn("place", place).where(F.col("place") <= keep)
+    return found.select(F.col("id").alias("query"), F.col("other").alias("id")).union(
+        queries.select(F.col("id").alias("query"), "id"))
 
 
 def nearest_neighbours(rows: DataFrame, queries: Column, count: int = 20) -> DataFrame:
-    """query_id, rank, vec_id and score: the `count` nearest others of the rows that `queries` selects.
+    """query_id, rank, vec_id and score: the `count` nearest others found for the rows that `queries` selects.
 
     `rows` has vec_id and embedding; other columns can only be used in `queries`.
     Nearness is the inner product of the original vectors in double precision,
-    ties go to the smaller vec_id. Every query is compared with all vectors, equal
-    ones once. Vectors that cannot be compared (see `usable_vectors`) are neither
+    ties go to the smaller vec_id. The search is approximate above about `LEAF`
+    distinct vectors and complete below. Equal vectors are compared once and all
+    found. Vectors that cannot be compared (see `usable_vectors`) are neither
     queries nor results.
     """
     scratch = Scratch(rows.sparkSession, "neighbours")
@@ -118,7 +238,7 @@ def nearest_neighbours(rows: DataFrame, queries: Column, count: int = 20) -> Dat
     classes = scratch.save(distinct_vectors(valid, count + 1))
     asked = scratch.save(usable_vectors(rows.where(queries)).distinct().join(
         classes.select("vector", F.col("id").alias("query")), "vector").select("query", F.col("id").alias("query_id")))
-    pairs = nearest_vectors(classes.select("id", "vector"), asked.select(F.col("query").alias("id")).distinct(), count + 1)
+    pairs = nearest_vectors(classes.select("id", "vector"), asked.select(F.col("query").alias("id")).distinct(), count, scratch)
     vectors = classes.select("id", F.col("vector").cast("array<double>").alias("b"), "members")
     wanted = classes.select(F.col("id").alias("query"), F.col("vector").cast("array<double>").alias("a"))
     product = F.aggregate(F.zip_with("a", "b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)

@@ -74,7 +74,7 @@ def test_neighbours_with_ties(spark, table):
 
 
 def check_nearest(spark, x):
-    """The 20 nearest of every hundredth row of `x` are those of a comparison with all rows."""
+    """At least 90 % of the 20 nearest rows of every hundredth row of `x`, by a comparison with all rows, are found."""
     rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
     got = {}
     for r in nearest_neighbours(rows, F.col("vec_id") % 100 == 0, 20).collect():
@@ -85,7 +85,12 @@ def check_nearest(spark, x):
         scores = x @ x[q]
         scores[q] = -np.inf
         right += len(got[q] & set(np.argsort(-scores)[:20].tolist()))
-    assert right == 20 * len(got)
+    assert set(map(len, got.values())) == {20} and len(got) == len(range(0, len(x), 100))
+    assert right >= 0.9 * 20 * len(got)
+
+
+def test_neighbours_among_random_vectors(spark):
+    check_nearest(spark, np.random.default_rng(12).standard_normal((6000, 64)).astype(np.float32))
 
 
 def test_neighbours_in_a_large_group_of_close_vectors(spark):
