@@ -23,8 +23,8 @@ from lendspark.llm.scratch import Scratch
 from lendspark.llm.vectors import distinct_vectors, equally_long, rows_of, usable_vectors
 from lendspark.sources.tables import read_table
 
-DEGREE = 32  # neighbours that the graph keeps for each vector
-BEAM = 64  # nearest vectors that a search keeps for each query
+DEGREE = 40  # neighbours that the graph keeps for each vector
+BEAM = 200  # nearest vectors that a search keeps for each query
 TREES = 8
 LEAF = 1000  # vectors compared with each other at once
 SAMPLE = 20_000  # vectors that the trees are fitted on; all are indexed
