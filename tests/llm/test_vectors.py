@@ -56,6 +56,15 @@ def test_pairs_at_the_threshold_are_found_in_tables_of_any_size(spark):
         assert found.count() >= 998
 
 
+def test_groups_of_short_vectors(spark):
+    """Learned rotations of two dimensions are all alike, so further tables have to find the pairs that these miss."""
+    x = np.random.default_rng(13).standard_normal((4000, 2)).astype(np.float32)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    x = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    links = int((x @ x.T >= 0.9).sum()) - len(x)
+    assert 0.999 * links <= similar_vectors(rows).agg(F.sum("n_links")).first()[0] <= links
+
+
 def test_neighbours_with_ties(spark, table):
     x = np.array(made_up_vectors()[0], float)
     got = {}
