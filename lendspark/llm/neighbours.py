@@ -25,11 +25,12 @@ from lendspark.sources.tables import read_table
 
 DEGREE = 40  # neighbours that the graph keeps for each vector
 BEAM = 200  # nearest vectors that a search keeps for each query
-TREES = 8
+TREES = 4
 LEAF = 1000  # vectors compared with each other at once
 SAMPLE = 20_000  # vectors that the trees are fitted on; all are indexed
 CIRCLE = 100  # about so many neighbours of one vector are introduced to each other at once
-SETTLED = 0.02  # share of new entries below which a round is the last
+CHUNK = 5000  # about so many circles go to a task together, with each vector in them once
+SETTLED = 0.03  # share of new entries below which a round is the last
 ROUNDS = 12
 _seed = 5
 _edges = "id long, other long, score double, fresh boolean"
@@ -76,50 +77,58 @@ def _leaves(trees: dict[int, list[tuple[np.ndarray, np.ndarray]]], depth: int):
     return run
 
 
+def _best(columns: list[np.ndarray], keep: int) -> pa.RecordBatch:
+    """The `keep` best edges of each id, repeated ones once, in order of the ids."""
+    ids, others, scores, fresh = columns
+    order = np.lexsort((fresh, others, ids))
+    ids, others, scores, fresh = (c[order] for c in columns)
+    once = np.ones(len(ids), bool)
+    once[1:] = (ids[1:] != ids[:-1]) | (others[1:] != others[:-1])
+    ids, others, scores, fresh = (c[once] for c in (ids, others, scores, fresh))
+    order = np.lexsort((others, -scores, ids))
+    first = order[np.arange(len(ids)) - np.searchsorted(ids, ids) < keep]  # ids are in order already
+    return _batch([c[first] for c in (ids, others, scores, fresh)], ["id", "other", "score", "fresh"])
+
+
 def _introduced(keep: int):
-    """Edges from rows that ask to rows that are held in the same group, where these are nearer than `worst`; at most `keep` a row."""
+    """Edges from rows that ask to rows that are held in the same circle, where these are nearer than `worst`."""
+    def edges(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        ids, others, scores = (np.concatenate(c) for c in zip(*found))
+        return _best([ids, others, scores, np.ones(len(ids), bool)], keep)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, waiting = [], 0
-        for group in groups(batches, ["center", "part"]):
-            ids, worst = group["id"].to_numpy(), group["worst"].to_numpy()
-            asks, held = group["asks"].to_numpy(), group["held"].to_numpy()
-            vectors = rows_of(group["vector"]).astype(np.float64)
-            near = vectors[asks] @ vectors[held].T
-            near[ids[asks][:, None] == ids[held]] = -np.inf
-            better = near > worst[asks][:, None]
-            if near.shape[1] > keep:
-                chosen = np.zeros_like(better)
-                np.put_along_axis(chosen, np.argpartition(-near, keep - 1, axis=1)[:, :keep], True, axis=1)
-                better &= chosen
-            x, y = np.nonzero(better)
-            found.append((ids[asks][x], ids[held][y], near[x, y]))
-            waiting += len(x)
-            if waiting > 50_000:
-                yield _edge_batch(found)
-                found, waiting = [], 0
-        if found:
-            yield _edge_batch(found)
+        for group in groups(batches, ["length", "chunk"]):
+            ids, worst, asks, held = (group[c].to_numpy() for c in ("id", "worst", "asks", "held"))
+            vectors = rows_of(group["vector"])
+            circles = group["circles"].combine_chunks()
+            row = np.repeat(np.arange(len(ids)), circles.value_lengths().to_numpy())
+            center, part = (c.to_numpy() for c in circles.flatten().flatten())
+            order = np.lexsort((part, center))
+            row, center, part = row[order], center[order], part[order]
+            cuts = np.flatnonzero((center[1:] != center[:-1]) | (part[1:] != part[:-1])) + 1
+            found, waiting = [], 0
+            for circle in np.split(row, cuts):
+                a, h = circle[asks[circle]], circle[held[circle]]
+                near = vectors[a].astype(np.float64) @ vectors[h].astype(np.float64).T
+                near[ids[a][:, None] == ids[h]] = -np.inf
+                better = near > worst[a][:, None]
+                if better.sum(axis=1).max(initial=0) > keep:
+                    chosen = np.zeros_like(better)
+                    np.put_along_axis(chosen, np.argpartition(-near, keep - 1, axis=1)[:, :keep], True, axis=1)
+                    better &= chosen
+                x, y = np.nonzero(better)
+                found.append((ids[a[x]], ids[h[y]], near[x, y]))
+                waiting += len(x)
+                if waiting > 1_000_000:
+                    yield edges(found)
+                    found, waiting = [], 0
+            if waiting:
+                yield edges(found)
     return run
 
 
-def _edge_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    ids, others, scores = (np.concatenate(c) for c in zip(*found))
-    return _batch([ids, others, scores, np.ones(len(ids), bool)], ["id", "other", "score", "fresh"])
-
-
 def _nearest(keep: int):
-    """The `keep` best edges of each id, repeated ones once; rows come sorted by id."""
-    def best(columns: list[np.ndarray]) -> pa.RecordBatch:
-        ids, others, scores, fresh = columns
-        order = np.lexsort((fresh, others, ids))
-        ids, others, scores, fresh = (c[order] for c in columns)
-        once = np.ones(len(ids), bool)
-        once[1:] = (ids[1:] != ids[:-1]) | (others[1:] != others[:-1])
-        ids, others, scores, fresh = (c[once] for c in (ids, others, scores, fresh))
-        order = np.lexsort((others, -scores, ids))
-        first = order[np.arange(len(ids)) - np.searchsorted(ids, ids) < keep]  # ids are in order already
-        return _batch([c[first] for c in (ids, others, scores, fresh)], ["id", "other", "score", "fresh"])
-
+    """The `keep` best edges of each id; rows come sorted by id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -127,17 +136,27 @@ def _nearest(keep: int):
             held = columns if held is None else [np.concatenate(pair) for pair in zip(held, columns)]
             last = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
             if last:
-                yield best([c[:last] for c in held])
+                yield _best([c[:last] for c in held], keep)
                 held = [c[last:] for c in held]
         if held is not None and len(held[0]):
-            yield best(held)
+            yield _best(held, keep)
     return run
 
 
 def _compared(rows: DataFrame, keep: int) -> DataFrame:
-    keys = ["center", "part"]
-    return (rows.select(*keys, "id", "vector", "worst", "asks", "held").repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(_introduced(keep), _edges))
+    """Edges found among `rows` (chunk, id, vector, worst, asks, held, circles), at most `keep` for a row in each circle."""
+    keys = ["length", "chunk"]
+    return (rows.select(F.size("vector").alias("length"), "chunk", "id", "vector", "worst", "asks", "held", "circles")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_introduced(keep), _edges))
+
+
+def _chunked(circles: DataFrame, vectors: DataFrame, chunks: int, asks: bool, held: bool) -> DataFrame:
+    """Rows for `_compared`: each vector (id, vector, worst) once for all its `circles` (center, part, id) in a chunk."""
+    chunk = F.pmod(F.xxhash64("center", "part"), F.lit(chunks))
+    return (circles.withColumn("chunk", chunk).repartition("id").groupBy("id", "chunk")
+            .agg(F.collect_list(F.struct("center", F.col("part").cast("long").alias("part"))).alias("circles"))
+            .join(vectors, "id").withColumns({"asks": F.lit(asks), "held": F.lit(held)})
+            .select("chunk", "id", "vector", "worst", "asks", "held", "circles"))
 
 
 def _merged(edges: DataFrame, keep: int) -> DataFrame:
@@ -157,8 +176,8 @@ def _settled(edges: DataFrame) -> bool:
 def _both_ways(edges: DataFrame) -> DataFrame:
     """(center, id, fresh): the neighbours of each vector and the vectors that it is a neighbour of."""
     back = edges.select(F.col("other").alias("center"), "id", "fresh")
-    return edges.select(F.col("id").alias("center"), F.col("other").alias("id"), "fresh").union(back).groupBy(
-        "center", "id").agg(F.max("fresh").alias("fresh"))
+    return edges.select(F.col("id").alias("center"), F.col("other").alias("id"), "fresh").union(back).repartition(
+        "center").groupBy("center", "id").agg(F.max("fresh").alias("fresh"))
 
 
 def neighbour_graph(vectors: DataFrame, degree: int, scratch: Scratch) -> DataFrame:
@@ -167,25 +186,24 @@ def neighbour_graph(vectors: DataFrame, degree: int, scratch: Scratch) -> DataFr
     A vector that is a neighbour of very many has its circle dealt into parts
     anew in every round, so no task gathers it whole.
     """
-    depth = max(0, math.ceil(math.log2(max(vectors.count(), 1) / LEAF)))
+    count = vectors.count()
+    depth = max(0, math.ceil(math.log2(max(count, 1) / LEAF)))
     depth = min(depth, int(math.log2(SAMPLE / 16)))
     sample = vectors.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()["vector"] if depth else []
     trees = _fitted([v.values.to_numpy() for v in sample], depth)
-    leaves = scratch.save(vectors.select("id", "vector").mapInArrow(
-        _leaves(trees, depth), "center long, id long, vector array<float>"))
+    leaves = vectors.select("id", "vector").mapInArrow(_leaves(trees, depth), "center long, id long, vector array<float>")
     parts = leaves.groupBy("center").agg(F.ceil(F.count("*") / (2 * LEAF)).alias("parts"))
-    everyone = dict(asks=F.lit(True), held=F.lit(True))
-    met = leaves.join(parts, "center").withColumns(
-        {"part": F.pmod(F.xxhash64("id"), "parts"), "worst": F.lit(float("-inf")), **everyone})
+    met = leaves.join(parts, "center").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).select(
+        F.xxhash64("center", "part").alias("chunk"), "id", "vector", F.lit(float("-inf")).alias("worst"),
+        F.lit(True).alias("asks"), F.lit(True).alias("held"), F.array(F.struct("center", "part")).alias("circles"))
     graph = scratch.save(_merged(_compared(met, degree // 2 if depth else degree), degree))
-    scratch.discard(leaves)
     for turn in range(ROUNDS if depth else 0):
         circles = _both_ways(graph)
         parts = circles.groupBy("center").agg(
             F.ceil(F.count("*") / CIRCLE).alias("parts"), F.max("fresh").alias("changed")).where("changed")
-        members = (circles.join(parts, "center").withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), "parts"))
-                   .select("center", "part", "id").join(vectors.join(_worst(graph, degree), "id"), "id")
-                   .withColumns(everyone))
+        dealt = circles.join(parts, "center").select(
+            "center", F.pmod(F.xxhash64("id", F.lit(turn)), "parts").alias("part"), "id")
+        members = _chunked(dealt, vectors.join(_worst(graph, degree), "id"), -(-count // CHUNK), True, True)
         better = scratch.save(_merged(
             _compared(members, degree).union(graph.withColumn("fresh", F.lit(False))), degree))
         scratch.discard(graph)
@@ -199,18 +217,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, keep: int, scratch:
     """(query, id): for each id of `queries` about the `keep` nearest of the distinct `vectors` (id, vector), and itself."""
     graph = neighbour_graph(vectors, max(DEGREE, keep), scratch)
     beam_size = max(BEAM, keep)
-    circles = scratch.save(_both_ways(graph).withColumn("part", F.lit(0)))
+    circles = scratch.save(_both_ways(graph))
+    chunks = -(-vectors.count() // CHUNK) or 1
     parts = circles.groupBy("center").agg(F.ceil(F.count("*") / LEAF).alias("parts"))
     beam = scratch.save(graph.join(queries, "id").withColumn("fresh", F.lit(True)).select("id", "other", "score", "fresh"))
     for _ in range(ROUNDS):
         ahead = beam.where("fresh").select(F.col("other").alias("center"), "id").join(parts, "center")
-        asking = (ahead.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-                  .join(vectors.join(_worst(beam, beam_size), "id"), "id")
-                  .select("center", "part", "id", "vector", "worst", F.lit(True).alias("asks"), F.lit(False).alias("held")))
-        asked = ahead.select("center", "parts").distinct()
-        known = (circles.select("center", "id").join(asked, "center").join(vectors, "id")
-                 .select("center", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id", "vector",
-                         F.lit(0.0).alias("worst"), F.lit(False).alias("asks"), F.lit(True).alias("held")))
+        everywhere = ahead.select("center", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "id")
+        asking = _chunked(everywhere, vectors.join(_worst(beam, beam_size), "id"), chunks, True, False)
+        dealt = circles.join(ahead.select("center", "parts").distinct(), "center").select(
+            "center", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id")
+        known = _chunked(dealt, vectors.withColumn("worst", F.lit(0.0)), chunks, False, True)
         nearer = scratch.save(_merged(
             _compared(asking.union(known), beam_size).union(beam.withColumn("fresh", F.lit(False))), beam_size))
         scratch.discard(beam)

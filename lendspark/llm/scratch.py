@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.session import work_dir
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Tables written for one run under the folder of `spark.checkpoint.dir`."""
 
@@ -17,10 +20,15 @@ class Scratch:
         self._count = 0
 
     def save(self, df: DataFrame) -> DataFrame:
-        """Compute `df` once and return it as read back from its files."""
+        """Compute `df` once and return it as read back from its files; Spark deletes what it shuffled for it."""
         path = f"{self.folder}/{self._count}"
         self._count += 1
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(_CLEANUP)
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self._made[id(saved)] = path
         saved._scratch = self  # keeps the id from being reused while the table is known
