@@ -76,14 +76,39 @@ def decision_status_profile(raw: DataFrame) -> DataFrame:
                     F.lower(trimmed).alias("normalized")))
 
 
+def score_from(points: int) -> Column:
+    """Lower end of the credit score's band of so many points."""
+    score = F.col("credit_score").cast("bigint")
+    return (score - F.pmod(score, F.lit(points))).alias("score_from")
+
+
 def approval_by_score_band(clean: DataFrame, points: int = 50) -> DataFrame:
     """Applications, approvals and approval rate per product and band of so many credit-score points."""
-    score = F.col("credit_score").cast("bigint")
-    return (clean.groupBy((score - F.pmod(score, F.lit(points))).alias("score_from"), "product_type")
+    return (clean.groupBy(score_from(points), "product_type")
             .agg(F.count(F.lit(1)).alias("applications_count"), F.sum("is_approved").alias("approved_count"))
             .withColumn("approval_rate", rate(F.col("approved_count"), F.col("applications_count"))))
 
 
+def credit_score_drift(clean: DataFrame, reference_month: str, points: int = 50) -> DataFrame:
+    """Population stability index of the credit scores of each month against the reference month.
+
+    One is added to the rows of every band, so that no share is 0. The bands of all months are
+    put into one list, which holds a number per band that any score falls into.
+    """
+    counts = (clean.where("event_month is not null and credit_score is not null")
+              .groupBy("event_month", score_from(points)).agg(F.count(F.lit(1)).alias("n")))
+    bands = counts.agg(F.collect_set("score_from")).scalar()
+    months = counts.groupBy("event_month").agg(F.sum("n").alias("applications_count"))
+    share = (F.coalesce("n", F.lit(0)) + 1) / (F.col("applications_count") + F.col("bands"))
+    shares = (months.select("*", F.size(bands).alias("bands"), F.explode(bands).alias("score_from"))
+              .join(counts, ["event_month", "score_from"], "left").withColumn("share", share))
+    reference = shares.where(F.col("event_month") == reference_month).select("score_from", F.col("share").alias("expected"))
+    expected = F.coalesce("expected", 1 / F.col("bands"))  # a reference month without rows
+    return (shares.join(reference, "score_from", "left").groupBy("event_month")
+            .agg(F.first("applications_count").alias("applications_count"),
+                 F.sum((F.col("share") - expected) * F.ln(F.col("share") / expected)).alias("stability_index")))
+
+
 def decision_history(clean: DataFrame) -> DataFrame:
     """Periods in which each application kept one decision status; the current one has no end.
 

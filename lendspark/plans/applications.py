@@ -143,6 +143,15 @@ def customer_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.return_cohorts(cleaned(spark, tables_dir))
 
 
+# The month that later credit scores are compared with.
+REFERENCE_MONTH = "2026-05"
+
+
+def credit_score_drift(spark: SparkSession, tables_dir: str, reference_month: str = REFERENCE_MONTH) -> DataFrame:
+    """Monthly population stability index of credit scores, to check that score-based rules still fit."""
+    return ops.credit_score_drift(cleaned(spark, tables_dir), reference_month)
+
+
 def review_workload_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewed applications, their processing hours and manual-review decisions per date."""
     return marts.review_workload_by_day(cleaned(spark, tables_dir))
@@ -199,3 +208,9 @@ def applications_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed application rows from a table of raw CSV lines, cells bound by position."""
     from lendspark.sources.csv import parse_csv_lines
     return parse_csv_lines(table(spark, tables_dir, "application_csv"))
+
+
+def applications_csv_lost_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled cells per file and column that the typed scan loses, so that senders can mend their files."""
+    from lendspark.sources.csv import lost_cells
+    return lost_cells(table(spark, tables_dir, "application_csv"))

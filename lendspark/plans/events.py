@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendspark.operators import approx, charts
 from lendspark.operators import events as ops
+from lendspark.operators.fields import field_profile
 from lendspark.operators.latency import arrival_delays, delay_percentiles
 from lendspark.operators.regions import region_activity_summary as region_summary
 from lendspark.plans._inputs import flat_events, message_rows, table
@@ -105,3 +106,8 @@ def event_risk_level_mismatches(spark: SparkSession, tables_dir: str) -> DataFra
 def document_verification_by_application(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document statuses of each application's latest event and whether all are verified."""
     return ops.document_verification(message_rows(spark, tables_dir))
+
+
+def loan_event_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field in the raw loan events with its JSON types, to notice those that the event schema drops."""
+    return field_profile(table(spark, tables_dir, "loan_messages"))

@@ -3,6 +3,7 @@
     python -m lendspark.plans.jobs batch --input <csv folder> --output <folder>
     python -m lendspark.plans.jobs stream --bootstrap-servers ... --topic ... --output ... --checkpoint ...
     python -m lendspark.plans.jobs backfill --bootstrap-servers ... --topic ... --offsets 0:10:10000 1:10:10000 --output ...
+    python -m lendspark.plans.jobs archive --bootstrap-servers ... --topic ... --output ...
     python -m lendspark.plans.jobs publish --input <jsonl folder> --bootstrap-servers ... --topic ...
     python -m lendspark.plans.jobs export --source <parquet folder> --target <csv folder>
     python -m lendspark.plans.jobs calls --input <csv folder> --table <folder> --snapshot <folder>
@@ -227,8 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--output", required=True)
     s = sub.add_parser("stream")
     f = sub.add_parser("backfill", help="flatten a range of offsets again into a plain Parquet folder")
+    a = sub.add_parser("archive", help="add the topic's messages to an archive of it, each once")
     p = sub.add_parser("publish")
-    for q in (s, f, p):
+    for q in (s, f, a, p):
         q.add_argument("--bootstrap-servers", required=True)
         q.add_argument("--topic", required=True)
         q.add_argument("--username")
@@ -241,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--offsets", required=True, nargs="+", type=_offset_range, metavar="PARTITION:START:END",
                    help="per partition its first offset and the one after its last")
     f.add_argument("--output", required=True)
+    a.add_argument("--output", required=True)
     p.add_argument("--input", required=True)
     p.add_argument("--report", required=True)
     e = sub.add_parser("export")
@@ -256,11 +259,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def run_command(spark: SparkSession, argv: list[str] | None = None) -> None:
     """Run the job that the command line names in an existing session."""
-    from lendspark.sources.topics import kafka_options, read_topic, read_topic_range
+    from lendspark.sources.topics import kafka_options, read_topic, read_topic_range, read_whole_topic
     from lendspark.streaming.events import flatten_to_parquet
 
     args = _parser().parse_args(argv)
-    if args.job in ("stream", "backfill", "publish"):
+    if args.job in ("stream", "backfill", "archive", "publish"):
         opts = kafka_options(args.bootstrap_servers, args.username, args.password, truststore=args.ssl_truststore)
     if args.job == "batch":
         run_batch(spark, args.input, args.output)
@@ -268,6 +271,9 @@ def run_command(spark: SparkSession, argv: list[str] | None = None) -> None:
         start, end = ({r[0]: r[i] for r in args.offsets} for i in (1, 2))
         messages = read_topic_range(spark, opts, args.topic, start, end)
         run_offset_backfill(messages, {p: (start[p], end[p]) for p in start}, args.output)
+    elif args.job == "archive":
+        from lendspark.plans.topic_archive import archive_messages
+        archive_messages(read_whole_topic(spark, opts, args.topic), args.output)
     elif args.job == "stream":
         stream = read_topic(spark, opts, args.topic, args.starting_offsets, args.max_offsets_per_trigger)
         flatten_to_parquet(stream, args.output, args.checkpoint)

@@ -17,6 +17,7 @@ from lendspark.session import use_utc, work_dir
 from lendspark.sources.parquet import read_committed_parts, read_date_range, write_partitioned
 from lendspark.sources.topics import stream_archive
 from lendspark.streaming import events as stream_jobs
+from lendspark.streaming.reviews import overdue_reviews_to_parquet
 from lendspark.streaming.sessions import read_sessions, sessions_to_table
 from lendspark.streaming.sinks import read_changelog
 
@@ -28,6 +29,12 @@ def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_archive(spark, tables_dir, MESSAGES_FILE)
 
 
+def _applications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    rows = spark.readStream.schema(APPLICATION_SCHEMA).option("pathGlobFilter", "applications.parquet").parquet(tables_dir)
+    return clean_applications(rows)
+
+
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     base = work_dir(spark, name)
     return f"{base}/output", f"{base}/checkpoint"
@@ -93,13 +100,18 @@ def stream_watermarked_window_counts(spark: SparkSession, tables_dir: str) -> Da
 
 def stream_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the applications into the sessions table; return each customer's sessions, to spot bursts of requests."""
-    use_utc(spark)
     output, checkpoint = _folders(spark, "customer-sessions")
-    rows = spark.readStream.schema(APPLICATION_SCHEMA).option("pathGlobFilter", "applications.parquet").parquet(tables_dir)
-    sessions_to_table(clean_applications(rows), output, checkpoint)
+    sessions_to_table(_applications_stream(spark, tables_dir), output, checkpoint)
     return read_sessions(spark, output)
 
 
+def stream_overdue_review_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the applications into the review alerts; return those in manual review for 72 hours without a decision."""
+    output, checkpoint = _folders(spark, "overdue-reviews")
+    overdue_reviews_to_parquet(_applications_stream(spark, tables_dir), output, checkpoint)
+    return spark.read.parquet(output)
+
+
 def _detail_parquet(spark: SparkSession, tables_dir: str, folder: str) -> str:
     path = f"{folder}/applications_cleaned"
     cleaned(spark, tables_dir).write.mode("overwrite").parquet(path)
