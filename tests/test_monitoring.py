@@ -47,6 +47,7 @@ def test_score_drift_is_zero_for_the_reference_month(spark):
 
 
 def test_fields_of_any_depth_are_counted_once_per_message(spark):
+    # Made up for the test, the broken texts included.
     texts = ['{"a": 1, "b": [{"c": null}, {"c": "x"}, {"c": "y"}, []]}', '{"a": "1", "b": [], "n": {"m": {"k": true}}}',
              '{"a": 2.5e400, "\\ud800": ' + "9" * 5000 + "}", "[1]", "1", '{"a": 1', '{"a": 1} x', "", None, b"\xff{}", b'{"a": "\xff"}']
     got = {(r.field_path, r.json_type): r.messages_count for r in field_profile(messages(spark, texts)).collect()}

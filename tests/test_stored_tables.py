@@ -74,6 +74,7 @@ def test_only_marts_that_differ_are_rebuilt(spark, tmp_path):
 
 def test_the_archive_outlives_the_topic(spark, tmp_path):
     archive, output = str(tmp_path / "archive"), str(tmp_path / "flat")
+    # Made up for the test, the broken values included.
     old = messages(spark, [event("a"), None, b"", b"\xff"], timestamp=dt.datetime(2026, 5, 1, 23, 59, 59))
     kept = messages(spark, [event("a"), "{"], first_offset=4, timestamp=dt.datetime(2026, 5, 2))
     new = messages(spark, [event("b")], partition=1, timestamp=dt.datetime(2026, 5, 3))
