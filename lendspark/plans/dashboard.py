@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 
 from lendspark.plans._inputs import cleaned
 from lendspark.plans.jobs import run_export
-from lendspark.schemas import CLEAN_SCHEMA, FLAT_EVENT_SCHEMA
+from lendspark.schemas import CLEAN_SCHEMA, FLAT_EVENT_SCHEMA, MESSAGE_SCHEMA
 from lendspark.session import work_dir
 from lendspark.sources.csv import read_csv_export
 from lendspark.sources.parquet import write_parquet
-from lendspark.sources.topics import stream_archive
+from lendspark.sources.tables import stream_table
 from lendspark.streaming.events import flatten_to_parquet
 
 
@@ -44,6 +44,7 @@ def dashboard_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export cleaned applications and flat loan events as one CSV file each; return the report per column."""
     base = work_dir(spark, "dashboard-files")
     write_parquet(cleaned(spark, tables_dir), f"{base}/applications")
-    flatten_to_parquet(stream_archive(spark, tables_dir, "loan_messages.parquet"), f"{base}/events", f"{base}/checkpoint")
+    messages = stream_table(spark, tables_dir, "loan_messages", MESSAGE_SCHEMA)
+    flatten_to_parquet(messages, f"{base}/events", f"{base}/checkpoint")
     return export_files(spark, {"batch_applications": (f"{base}/applications", CLEAN_SCHEMA),
                                 "streaming_loan_events": (f"{base}/events", FLAT_EVENT_SCHEMA)}, f"{base}/csv")
