@@ -1,7 +1,7 @@
 """Streaming and export reports: each runs its job into fresh folders and reads the result back.
 
 The loan-event table is replayed as a stream from its Parquet archive with
-`stream_archive`, the same plan a Kafka subscription would feed.
+`stream_table`, the same plan a Kafka subscription would feed.
 """
 
 from __future__ import annotations
@@ -12,21 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators.applications import clean_applications
 from lendspark.plans._inputs import cleaned
-from lendspark.schemas import APPLICATION_SCHEMA, CLEAN_SCHEMA, FLAT_EVENT_SCHEMA
+from lendspark.schemas import APPLICATION_SCHEMA, CLEAN_SCHEMA, FLAT_EVENT_SCHEMA, MESSAGE_SCHEMA
 from lendspark.session import use_utc, work_dir
 from lendspark.sources.parquet import read_committed_parts, read_date_range, write_partitioned
-from lendspark.sources.topics import stream_archive
+from lendspark.sources.tables import stream_table
 from lendspark.streaming import events as stream_jobs
 from lendspark.streaming.reviews import overdue_reviews_to_parquet
 from lendspark.streaming.sessions import read_sessions, sessions_to_table
 from lendspark.streaming.sinks import read_changelog
 
-MESSAGES_FILE = "loan_messages.parquet"
-
 
 def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return stream_archive(spark, tables_dir, MESSAGES_FILE)
+    return stream_table(spark, tables_dir, "loan_messages", MESSAGE_SCHEMA)
 
 
 def _applications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from lendspark.plans import dashboard
+from lendspark.plans import dashboard, streams
 from tests.compare import diff_multisets
 from tests.rows import applications, event, messages
 
 REPORTS = [
     dashboard.dashboard_csv_files,
+    streams.loan_events_stream_job,
 ]
 
 
