@@ -10,6 +10,7 @@ from tests.rows import applications, event, messages
 REPORTS = [
     dashboard.dashboard_csv_files,
     streams.loan_events_stream_job,
+    streams.flat_events_csv_export,
 ]
 
 
