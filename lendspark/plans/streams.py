@@ -29,8 +29,7 @@ def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _applications_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    rows = spark.readStream.schema(APPLICATION_SCHEMA).option("pathGlobFilter", "applications.parquet").parquet(tables_dir)
-    return clean_applications(rows)
+    return clean_applications(stream_table(spark, tables_dir, "applications", APPLICATION_SCHEMA))
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:

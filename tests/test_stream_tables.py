@@ -11,6 +11,7 @@ REPORTS = [
     dashboard.dashboard_csv_files,
     streams.loan_events_stream_job,
     streams.flat_events_csv_export,
+    streams.stream_customer_sessions,
 ]
 
 
