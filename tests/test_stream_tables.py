@@ -12,6 +12,7 @@ REPORTS = [
     streams.loan_events_stream_job,
     streams.flat_events_csv_export,
     streams.stream_customer_sessions,
+    streams.stream_decision_counts_hourly,
 ]
 
 
