@@ -13,6 +13,7 @@ REPORTS = [
     streams.flat_events_csv_export,
     streams.stream_customer_sessions,
     streams.stream_decision_counts_hourly,
+    streams.stream_dedup_by_application,
 ]
 
 
