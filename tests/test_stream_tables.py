@@ -14,6 +14,7 @@ REPORTS = [
     streams.stream_customer_sessions,
     streams.stream_decision_counts_hourly,
     streams.stream_dedup_by_application,
+    streams.stream_document_status_counts,
 ]
 
 
