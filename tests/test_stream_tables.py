@@ -15,6 +15,7 @@ REPORTS = [
     streams.stream_decision_counts_hourly,
     streams.stream_dedup_by_application,
     streams.stream_document_status_counts,
+    streams.stream_late_event_alerts,
 ]
 
 
