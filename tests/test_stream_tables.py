@@ -17,6 +17,7 @@ REPORTS = [
     streams.stream_document_status_counts,
     streams.stream_late_event_alerts,
     streams.stream_running_totals_by_region,
+    streams.stream_upsert_latest_events,
 ]
 
 
