@@ -18,6 +18,7 @@ REPORTS = [
     streams.stream_late_event_alerts,
     streams.stream_running_totals_by_region,
     streams.stream_upsert_latest_events,
+    streams.stream_watermarked_window_counts,
 ]
 
 
