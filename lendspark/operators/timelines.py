@@ -108,29 +108,48 @@ def backlog_by_day(periods: DataFrame) -> DataFrame:
             .join(days, "event_date", "left_semi").select("event_date", "decision_status", "applications_count"))
 
 
+# Rows that one task of `loan_stacking` handles at about most; Spark would size tasks by compressed bytes, which say little about memory.
+TASK_ROWS = 250_000
+
+
 def loan_stacking(clean: DataFrame, days: int = 7) -> DataFrame:
     """Each application with the number and amount of the others that its customer filed in the `days` before.
 
     Rows with the same customer and application id are one application, filed at their
     earliest time. Those filed in the same second do not count for each other. Amounts are
     added as decimals, to the millionth, so the difference of two totals is exact.
+
+    Time is cut into periods of `days`. What counts lies in an application's own period before it, or in the
+    period before that from the same point on. So each application is placed in both, and a
+    running total there answers it; a task sees one period of a customer, never all of them.
     """
-    names = [f"prior_applications_{days}d", f"prior_amount_{days}d"]
+    length = days * DAY
+    parts = max(clean.sparkSession.sparkContext.defaultParallelism, 2 * clean.count() // TASK_ROWS)
+    application = ["customer_id", "application_id"]
     named = clean.where("application_id is not null and customer_id is not null and event_timestamp is not null")
     first = F.min(F.struct("event_timestamp", (-F.col("requested_amount")).alias("below"))).alias("first")
-    filed = named.groupBy("customer_id", "application_id").agg(first).select(
-        "customer_id", "application_id", F.col("first.event_timestamp").alias("applied_at"),
-        (0.0 - F.col("first.below")).alias("requested_amount"), F.unix_seconds("first.event_timestamp").alias("filed"))
-    steps = filed.groupBy("customer_id", F.col("filed").alias("at")).agg(
-        F.count(F.lit(1)).alias(names[0]), F.sum(F.col("requested_amount").try_cast("decimal(28,6)")).alias(names[1]))
-    ends = F.inline(F.array(F.struct((F.col("filed") - 1).alias("at"), F.lit(1).alias("sign")),
-                            F.struct((F.col("filed") - days * DAY - 1).alias("at"), F.lit(-1).alias("sign"))))
-    asks = filed.select("customer_id", "filed").distinct().select("*", ends)
-    totals = as_of(asks, steps, "customer_id", names, span=6 * 3600, totals=True)
-    prior = totals.groupBy("customer_id", "filed").agg(
-        F.sum(F.col("sign") * F.col(names[0])).alias(names[0]), F.sum(F.col("sign") * F.col(names[1])).cast("double").alias(names[1]))
-    return filed.join(prior, ["customer_id", "filed"]).select(
-        "customer_id", "application_id", "applied_at", "requested_amount", *names)
+    filed = (named.select(*application, "event_timestamp", "requested_amount").repartition(parts, *application)
+             .groupBy(*application).agg(first)
+             .select(*application, F.col("first.event_timestamp").alias("applied_at"),
+                     (0.0 - F.col("first.below")).alias("requested_amount")))
+    at = F.unix_seconds("applied_at")
+    places = F.inline(F.array(F.struct(at.alias("at"), F.lit(True).alias("own")),
+                              F.struct((at - length).alias("at"), F.lit(False).alias("own"))))
+    placed = filed.select("*", places).withColumn("period", F.floor(F.col("at") / length)).repartition(
+        parts, "customer_id", "period")
+    by_time = Window.partitionBy("customer_id", "period").orderBy("at")
+    earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
+    whole = by_time.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {f"prior_applications_{days}d": F.sum(F.when(F.col("own"), 1).otherwise(0)),
+              f"prior_amount_{days}d": F.sum(F.when(F.col("own"), F.col("requested_amount").try_cast("decimal(28,6)")))}
+    found = placed.select(*filed.columns, "own", *[
+        c for name, total in totals.items() for c in (F.coalesce(total.over(earlier), F.lit(0)).alias(f"{name}_before"),
+                                                      F.coalesce(total.over(whole), F.lit(0)).alias(f"{name}_all"))])
+    answers = [F.when(F.col("own"), F.col(f"{name}_before")).otherwise(F.col(f"{name}_all") - F.col(f"{name}_before")).alias(name)
+               for name in totals]
+    count, amount = totals
+    return found.select(*filed.columns, *answers).repartition(parts, *application).groupBy(*filed.columns).agg(
+        F.sum(count).alias(count), F.sum(amount).cast("double").alias(amount))
 
 
 HOUR = 3600

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendspark.operators.applications import clean_applications, decision_history, largest_requests
 from lendspark.operators.marts import approval_cube
 from lendspark.operators.quality import copy_differences
+from lendspark.operators import timelines
 from lendspark.operators.timelines import applications_after_calls, as_of, backlog_by_day, loan_stacking, with_region_approval_rate
 from lendspark.streaming.sessions import read_sessions, sessions_to_table
 from lendspark.schemas import APPLICATION_SCHEMA
@@ -112,6 +113,17 @@ def test_stacking_counts_the_seven_days_before(spark):
     assert got == {"a": (0.3, 0, 0.0), "b": (5.0, 1, 0.3), "c": (0.0, 1, 0.3), "d": (1.0, 2, 5.0)}
 
 
+def test_stacking_deals_a_busy_customer_over_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "TASK_ROWS", 10)
+    start, hours = dt.datetime(2026, 5, 1), [i * i % 977 for i in range(200)]
+    raw = rows.applications(spark, *[dict(application_id=str(i), event_time=str(start + dt.timedelta(hours=h)), requested_amount=float(i))
+                                     for i, h in enumerate(hours)])
+    found = loan_stacking(clean_applications(raw))
+    assert found.rdd.getNumPartitions() == 40
+    before = {str(i): [float(j) for j, other in enumerate(hours) if h - 168 <= other < h] for i, h in enumerate(hours)}
+    assert {r.application_id: tuple(r)[4:] for r in found.collect()} == {i: (len(a), sum(a)) for i, a in before.items()}
+
+
 def test_late_rows_join_sessions_across_restarts(spark, tmp_path):
     landing, output, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
 
