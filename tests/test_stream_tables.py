@@ -16,6 +16,7 @@ REPORTS = [
     streams.stream_dedup_by_application,
     streams.stream_document_status_counts,
     streams.stream_late_event_alerts,
+    streams.stream_overdue_review_alerts,
     streams.stream_running_totals_by_region,
     streams.stream_upsert_latest_events,
     streams.stream_watermarked_window_counts,
