@@ -8,7 +8,7 @@ from lendspark.operators.applications import clean_applications, credit_score_dr
 from lendspark.operators.fields import field_profile
 from lendspark.schemas import APPLICATION_COLUMNS, APPLICATION_SCHEMA, LINE_SCHEMA
 from lendspark.sources.csv import CSV_READ_OPTIONS, lost_cells
-from lendspark.streaming.reviews import overdue_reviews_to_parquet
+from lendspark.streaming.reviews import PARTS, overdue_reviews_to_parquet
 from tests.rows import applications, messages
 
 
@@ -35,6 +35,22 @@ def test_alerts_come_once_and_waits_survive_restarts(spark, tmp_path):
         [*due, ("new", "05 10:00:00", "08 10:00:00")])
 
 
+def test_many_waiting_applications_share_few_states(spark, tmp_path):
+    landing, output, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    row = applications(spark, {"event_time": "2026-05-01 10:00:00", "decision_status": "manual_review"})
+    waiting = row.drop("application_id").crossJoin(spark.range(3 * PARTS).select(F.col("id").cast("string").alias("application_id")))
+    decided = waiting.where("application_id % 3 = 0").withColumns(
+        {"event_time": F.lit("2026-05-02 10:00:00"), "decision_status": F.lit("approved")})
+    last = applications(spark, {"application_id": "last", "event_time": "2026-05-09 10:00:00"})
+    for arrival in (waiting, decided, last):
+        arrival.select(*APPLICATION_COLUMNS).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(APPLICATION_SCHEMA).parquet(landing)
+        query = overdue_reviews_to_parquet(clean_applications(stream), output, checkpoint)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= PARTS
+    alerts = sorted(int(r.application_id) for r in spark.read.parquet(output).collect())
+    assert alerts == [i for i in range(3 * PARTS) if i % 3]
+
+
 def test_score_drift_is_zero_for_the_reference_month(spark):
     rows = [dict(event_time=f"2026-0{m}-01 10:00:00", credit_score=s) for m, s in [
         (5, 700), (5, 749), (5, 600), (6, 500), (6, 700), (7, 700), (7, 600), (7, None)]]
