@@ -5,7 +5,9 @@ compared with each other. Then neighbours of neighbours are introduced to each
 other, round by round, until the graph hardly changes. A search starts from
 the query's own neighbours and moves on to theirs as long as nearer ones turn
 up. All comparisons use the original vectors in double precision, in groups of
-bounded size, so the work of a round grows in proportion to the vectors.
+bounded size, so the work of a round grows in proportion to the vectors. Large
+leaves leave few rounds to do, and a vector is sent no more often in a round
+than there are cores, as long as these can hold the vectors they need.
 """
 
 from __future__ import annotations
@@ -25,11 +27,12 @@ from lendspark.sources.tables import read_table
 
 DEGREE = 40  # neighbours that the graph keeps for each vector
 BEAM = 200  # nearest vectors that a search keeps for each query
-TREES = 4
-LEAF = 1000  # vectors compared with each other at once
+TREES = 8
+LEAF = 4000  # vectors of a leaf, compared with each other
+BLOCK = 500  # rows of such a comparison that are held at once
 SAMPLE = 20_000  # vectors that the trees are fitted on; all are indexed
 CIRCLE = 100  # about so many neighbours of one vector are introduced to each other at once
-CHUNK = 5000  # about so many circles go to a task together, with each vector in them once
+CHUNK = 20_000  # at most about so many circles go to a task together, with each vector in them once
 SETTLED = 0.03  # share of new entries below which a round is the last
 ROUNDS = 12
 _seed = 5
@@ -96,6 +99,12 @@ def _introduced(keep: int):
         ids, others, scores = (np.concatenate(c) for c in zip(*found))
         return _best([ids, others, scores, np.ones(len(ids), bool)], keep)
 
+    def meetings(circles: list[np.ndarray], asks: np.ndarray, held: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for circle in circles:
+            asking, known = circle[asks[circle]], circle[held[circle]]
+            for start in range(0, len(asking), BLOCK):
+                yield asking[start:start + BLOCK], known
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["length", "chunk"]):
             ids, worst, asks, held = (group[c].to_numpy() for c in ("id", "worst", "asks", "held"))
@@ -107,8 +116,7 @@ def _introduced(keep: int):
             row, center, part = row[order], center[order], part[order]
             cuts = np.flatnonzero((center[1:] != center[:-1]) | (part[1:] != part[:-1])) + 1
             found, waiting = [], 0
-            for circle in np.split(row, cuts):
-                a, h = circle[asks[circle]], circle[held[circle]]
+            for a, h in meetings(np.split(row, cuts), asks, held):
                 near = vectors[a].astype(np.float64) @ vectors[h].astype(np.float64).T
                 near[ids[a][:, None] == ids[h]] = -np.inf
                 better = near > worst[a][:, None]
@@ -159,6 +167,15 @@ def _chunked(circles: DataFrame, vectors: DataFrame, chunks: int, asks: bool, he
             .select("chunk", "id", "vector", "worst", "asks", "held", "circles"))
 
 
+def _chunks(vectors: DataFrame, count: int) -> int:
+    """Into how many chunks the circles of `count` vectors go: one for each core, more only where these would be too large.
+
+    A vector is sent to every chunk that has one of its circles, so further
+    chunks would multiply the rows sent and not speed up the comparisons.
+    """
+    return max(vectors.sparkSession.sparkContext.defaultParallelism, -(-count // CHUNK))
+
+
 def _merged(edges: DataFrame, keep: int) -> DataFrame:
     return edges.select("id", "other", "score", "fresh").repartition("id").sortWithinPartitions("id").mapInArrow(
         _nearest(keep), _edges)
@@ -203,7 +220,7 @@ def neighbour_graph(vectors: DataFrame, degree: int, scratch: Scratch) -> DataFr
             F.ceil(F.count("*") / CIRCLE).alias("parts"), F.max("fresh").alias("changed")).where("changed")
         dealt = circles.join(parts, "center").select(
             "center", F.pmod(F.xxhash64("id", F.lit(turn)), "parts").alias("part"), "id")
-        members = _chunked(dealt, vectors.join(_worst(graph, degree), "id"), -(-count // CHUNK), True, True)
+        members = _chunked(dealt, vectors.join(_worst(graph, degree), "id"), _chunks(vectors, count), True, True)
         better = scratch.save(_merged(
             _compared(members, degree).union(graph.withColumn("fresh", F.lit(False))), degree))
         scratch.discard(graph)
@@ -218,7 +235,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, keep: int, scratch:
     graph = neighbour_graph(vectors, max(DEGREE, keep), scratch)
     beam_size = max(BEAM, keep)
     circles = scratch.save(_both_ways(graph))
-    chunks = -(-vectors.count() // CHUNK) or 1
+    chunks = _chunks(vectors, vectors.count())
     parts = circles.groupBy("center").agg(F.ceil(F.count("*") / LEAF).alias("parts"))
     beam = scratch.save(graph.join(queries, "id").withColumn("fresh", F.lit(True)).select("id", "other", "score", "fresh"))
     for _ in range(ROUNDS):

@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lendspark.llm import neighbours
 from lendspark.llm.neighbours import nearest_neighbours
+from lendspark.llm.scratch import Scratch
 from lendspark.llm.similar import similar_vectors
 
 
@@ -117,6 +119,35 @@ def test_neighbours_beside_one_large_component(spark):
     check_nearest(spark, x.astype(np.float32))
 
 
+def test_neighbours_in_several_leaves_beside_one_large_component(spark):
+    """Made-up unit vectors, too many to be compared at once, one of them with a component of 100."""
+    x = np.random.default_rng(11).standard_normal((9000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7, 3] = 100
+    check_nearest(spark, x.astype(np.float32))
+
+
+def test_rows_sent_for_a_vector_do_not_grow_with_the_table(spark, monkeypatch):
+    """Made-up vectors: a round of the graph sends each about as often among 18,000 as among 4,500."""
+    sent = []
+    compared = neighbours._compared
+
+    def counted(rows, keep):
+        sent.append(rows.count())
+        return compared(rows, keep)
+
+    monkeypatch.setattr(neighbours, "_compared", counted)
+    monkeypatch.setattr(neighbours, "ROUNDS", 1)
+    most = []
+    for count in (4_500, 18_000):
+        x = np.random.default_rng(14).standard_normal((count, 8)).astype(np.float32)
+        rows = spark.createDataFrame(pa.table({"id": np.arange(count), "vector": list(x)}))
+        sent.clear()
+        neighbours.neighbour_graph(rows, 40, Scratch(spark, "graph"))
+        most.append(sent[1] / count)  # the first rows are those of the trees
+    assert most[1] <= 1.2 * most[0]
+
+
 def test_vectors_of_two_lengths(spark):
     rows = spark.createDataFrame(
         [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [1.0, 0.1, 0.0])],
